@@ -26,11 +26,13 @@ MAX_TIMEZONE, MAX_GROUP, MAX_DESCRIPTION = 100, 1000, 5000
 
 
 def _path(path: str) -> str:
-    """JSON path with every segment bracket-quoted, so keys like ``1h`` work."""
+    """JSON path from dotted segments; digits index arrays, keys like ``1h`` are bracket-quoted."""
     out = "$"
     for part in path.split("."):
         if part.isdigit():
             out += f"[{part}]"
+        elif part.isidentifier():
+            out += "." + part
         else:
             out += "['" + part + "']"
     return out
@@ -38,12 +40,12 @@ def _path(path: str) -> str:
 
 def vget(v: str, path: str, type_: str = "variant") -> str:
     """SQL text of ``variant_get`` on a column or lambda variable."""
-    return f"variant_get({v}, '{_path(path)}', '{type_}')"
+    return f'variant_get({v}, "{_path(path)}", \'{type_}\')'
 
 
 def tvget(v: str, path: str, type_: str) -> str:
     """SQL text of ``try_variant_get`` (NULL instead of a cast error)."""
-    return f"try_variant_get({v}, '{_path(path)}', '{type_}')"
+    return f'try_variant_get({v}, "{_path(path)}", \'{type_}\')'
 
 
 def absent(v: str, path: str) -> str:

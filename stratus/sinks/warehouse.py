@@ -60,6 +60,20 @@ def audit_columns(df: DataFrame, loaded_at) -> DataFrame:
     })
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Staging rows with their partition column, grouped so each date is written by few tasks.
+
+    The ``rebalance`` hint lets AQE coalesce small dates into one file and split
+    a date that holds a large share of the rows across several tasks, instead
+    of every task writing a small file for every date.
+    """
+    return (
+        rows.select(*STAGING_COLUMNS)
+        .withColumn("reading_date", reading_date("date_time"))
+        .hint("rebalance", "reading_date")
+    )
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -108,16 +122,22 @@ class Warehouse:
 
     # ----- staging -----------------------------------------------------------------
     def read_staging(self) -> DataFrame:
-        """The staging table: attached history plus every committed append."""
+        """The staging table: attached history plus every committed append.
+
+        Columns are the 28 staging columns plus the ``reading_date`` partition
+        column, so filters on it prune partitions of the appended part.
+        """
         parts = []
         if self.history is not None:
-            parts.append(self.history.select(*STAGING_COLUMNS))
+            parts.append(self.history.select(*STAGING_COLUMNS).withColumn("reading_date", reading_date("date_time")))
         if path_exists(self.spark, self.staging_path):
             appended = self.spark.read.parquet(self.staging_path)
             if "weather_dtl_id" in appended.columns:
-                parts.append(appended.select(*STAGING_COLUMNS))
+                parts.append(appended.select(*STAGING_COLUMNS, "reading_date"))
         if not parts:
-            schema = T.StructType([T.StructField(n, t, True) for n, t in STAGING_FIELDS])
+            schema = T.StructType(
+                [T.StructField(n, t, True) for n, t in STAGING_FIELDS] + [T.StructField("reading_date", T.DateType(), True)]
+            )
             return self.spark.createDataFrame([], schema)
         out = parts[0]
         for p in parts[1:]:
@@ -127,8 +147,7 @@ class Warehouse:
     def append_staging(self, rows: DataFrame) -> None:
         """Append readings in one write job, partitioned by UTC reading date."""
         (
-            rows.select(*STAGING_COLUMNS)
-            .withColumn("reading_date", reading_date("date_time"))
+            _by_date(rows)
             .write.mode("append")
             .partitionBy("reading_date")
             .parquet(self.staging_path)
@@ -141,8 +160,7 @@ class Warehouse:
         table) only after this returns, so the old table stays intact on failure.
         """
         (
-            rows.select(*STAGING_COLUMNS)
-            .withColumn("reading_date", reading_date("date_time"))
+            _by_date(rows)
             .write.mode("errorifexists")
             .partitionBy("reading_date")
             .parquet(target)

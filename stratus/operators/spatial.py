@@ -87,3 +87,61 @@ def nearest_point(queries: DataFrame, candidates: DataFrame, qid: str,
     for r in results[1:]:
         out = out.unionByName(r)
     return out.select(qid, "latitude", "longitude", "distance_km")
+
+
+def proximity_components(points: DataFrame, link_km: float = 25.0, max_rounds: int = 200) -> DataFrame:
+    """Connected components of points linked by great-circle distance at most ``link_km``.
+
+    Points are bucketed into cubes whose diagonal is one link long, so all
+    points of a cube are linked to each other without being compared.  Only
+    points of different cubes at most two cube steps apart are compared (a
+    link can span at most that many), giving links between cubes.  Components
+    of the cube graph are found by propagating the smallest point (latitude,
+    then longitude) along links until no label changes; every round is
+    checkpointed to keep lineage short.
+
+    Returns ``latitude, longitude, component_latitude, component_longitude,
+    component_size``.
+    """
+    chord = 2 * math.sin(link_km / (2 * EARTH_RADIUS_KM))
+    side = chord / math.sqrt(3)
+    nodes = _cube(points.select("latitude", "longitude").distinct(), "latitude", "longitude", side, "_c")
+    nodes = nodes.withColumn("_cell", F.struct("_cx", "_cy", "_cz")).checkpoint()
+    cells = nodes.groupBy("_cell").agg(F.min(F.struct("latitude", "longitude")).alias("_label"))
+
+    steps = F.array(*[F.lit(v) for v in range(-2, 3)])
+    probe = nodes.select(
+        F.col("latitude").alias("_plat"), F.col("longitude").alias("_plon"), F.col("_cell").alias("_from"),
+        F.explode(steps).alias("_dx"), "_cx", "_cy", "_cz",
+    ).select("*", F.explode(steps).alias("_dy")).select("*", F.explode(steps).alias("_dz")).select(
+        "_plat", "_plon", "_from",
+        F.struct((F.col("_cx") + F.col("_dx")).alias("_cx"), (F.col("_cy") + F.col("_dy")).alias("_cy"),
+                 (F.col("_cz") + F.col("_dz")).alias("_cz")).alias("_cell"),
+    ).where(F.col("_cell") > F.col("_from"))
+    pairs = probe.join(nodes.select("latitude", "longitude", "_cell"), "_cell")
+    links = pairs.where(
+        haversine_km(F.col("_plat"), F.col("_plon"), F.col("latitude"), F.col("longitude")) <= F.lit(link_km)
+    ).select(F.col("_from").alias("_a"), F.col("_cell").alias("_b")).distinct().checkpoint()
+    both = links.unionByName(links.select(F.col("_b").alias("_a"), F.col("_a").alias("_b")))
+
+    labels = cells.checkpoint()
+    for _ in range(max_rounds):
+        offered = both.join(labels.withColumnRenamed("_cell", "_a"), "_a").groupBy(
+            F.col("_b").alias("_cell")).agg(F.min("_label").alias("_offer"))
+        updated = labels.join(offered, "_cell", "left").select(
+            "_cell", F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias("_new"),
+            "_label",
+        ).checkpoint()
+        changed = updated.where(F.col("_new") != F.col("_label")).limit(1).count()
+        labels = updated.select("_cell", F.col("_new").alias("_label"))
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError("proximity components did not converge")
+    labelled = nodes.join(labels, "_cell")
+    sizes = labelled.groupBy("_label").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "_label").select(
+        "latitude", "longitude",
+        F.col("_label.latitude").alias("component_latitude"), F.col("_label.longitude").alias("component_longitude"),
+        "component_size",
+    )

@@ -85,3 +85,42 @@ def test_estimates_within_bounds(spark):
             target = math.ceil(q * len(vals))
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(vals) + 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_proximity_components_brute_force(spark, scale):
+    """Union-find over every pair of points, in plain Python, on the small set of grid points."""
+    from stratus.functions.geo import EARTH_RADIUS_KM
+
+    got = {(r.latitude, r.longitude): (r.component_latitude, r.component_longitude, r.component_size)
+           for r in PL.point_proximity_components(spark, tables(scale)).collect()}
+    pts = sorted({(r[0], r[1]) for r in duck(scale).sql(
+        "SELECT DISTINCT latitude, longitude FROM weather_readings WHERE latitude IS NOT NULL AND longitude IS NOT NULL"
+    ).fetchall()})
+    parent = {p: p for p in pts}
+
+    def find(p):
+        while parent[p] != p:
+            parent[p] = parent[parent[p]]
+            p = parent[p]
+        return p
+
+    def dist(a, b):
+        p1, p2 = math.radians(a[0]), math.radians(b[0])
+        dl = math.radians(b[1]) - math.radians(a[1])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(h)))
+
+    for i, a in enumerate(pts):
+        for b in pts[i + 1:]:
+            if dist((float(a[0]), float(a[1])), (float(b[0]), float(b[1]))) <= 25.0:
+                parent[find(a)] = find(b)
+    comps = {}
+    for p in pts:
+        comps.setdefault(find(p), []).append(p)
+    want = {}
+    for members in comps.values():
+        head = min(members)
+        for p in members:
+            want[p] = (head[0], head[1], len(members))
+    assert got == want

@@ -1,10 +1,17 @@
-"""Expressions over weather-service JSON bodies held as VARIANT.
-
-A body is parsed once with ``try_parse_json``.  VARIANT keeps numbers exactly as
-written (so 275.005 rounds to 275.01, not to the nearest double) and tells an
-absent key (SQL NULL) from an explicit JSON ``null`` (a variant null), which the
-payload rules need: an absent ``wind_gust`` means 0 while an explicit null stays
-NULL.
+"""Expressions over weather-service JSON bodies.
+
+A body is parsed once with ``try_parse_json`` and cast once, with
+``try_variant_get``, to a struct holding exactly the keys the model reads, each
+leaf kept as VARIANT.  That single cast replaces dozens of per-field lookups,
+and it keeps the distinctions the payload rules need:
+
+* an absent key is a SQL NULL field, while an explicit JSON ``null`` is a
+  variant null (``is_variant_null``), so an absent ``wind_gust`` can mean 0
+  while an explicit null stays NULL;
+* numbers keep the digits as written (275.005 rounds to 275.01, not to the
+  nearest double), and a literal with a decimal point or exponent is stored as
+  DECIMAL or DOUBLE rather than as an integer type;
+* a body that is not a JSON object casts to NULL.
 """
 
 from __future__ import annotations
@@ -24,87 +31,64 @@ HOURLY_INTEGERS = ["pressure", "humidity", "clouds", "visibility", "wind_deg"]
 # Longest allowed text of the stored text fields.
 MAX_TIMEZONE, MAX_GROUP, MAX_DESCRIPTION = 100, 1000, 5000
 
+_HOURLY_FIELDS = HOURLY_REQUIRED[:-1] + ["wind_gust", "weather", "rain", "snow"]
+DOC_TYPE = (
+    "struct<lat variant, lon variant, timezone variant, timezone_offset variant, "
+    "current struct<sunrise variant, sunset variant>, "
+    "hourly array<struct<" + ", ".join(f"{k} variant" for k in _HOURLY_FIELDS) + ">>>"
+)
+WEATHER_TYPE = "array<struct<id variant, main variant, description variant>>"
 
-def _path(path: str) -> str:
-    """JSON path from dotted segments; digits index arrays, keys like ``1h`` are bracket-quoted."""
-    out = "$"
-    for part in path.split("."):
-        if part.isdigit():
-            out += f"[{part}]"
-        elif part.isidentifier():
-            out += "." + part
-        else:
-            out += "['" + part + "']"
-    return out
-
-
-def vget(v: str, path: str, type_: str = "variant") -> str:
-    """SQL text of ``variant_get`` on a column or lambda variable."""
-    return f'variant_get({v}, "{_path(path)}", \'{type_}\')'
 
+def parse_document(body: Column | str) -> Column:
+    """The typed document of a body: NULL when the body is not a JSON object."""
+    b = F.col(body) if isinstance(body, str) else body
+    return F.try_variant_get(F.try_parse_json(b), "$", DOC_TYPE)
 
-def tvget(v: str, path: str, type_: str) -> str:
-    """SQL text of ``try_variant_get`` (NULL instead of a cast error)."""
-    return f'try_variant_get({v}, "{_path(path)}", \'{type_}\')'
 
+def weather_list(h: str) -> str:
+    """SQL: the element's ``weather`` as a typed array (NULL if absent, null or not an array)."""
+    return f"try_variant_get({h}.weather, '$', '{WEATHER_TYPE}')"
 
-def absent(v: str, path: str) -> str:
-    """The key is missing (an explicit null is present)."""
-    return f"({vget(v, path)} IS NULL)"
 
+def first_weather(h: str) -> str:
+    return f"get({weather_list(h)}, 0)"
 
-def is_null_value(v: str, path: str) -> str:
-    """The key is present with an explicit JSON null."""
-    return f"coalesce(is_variant_null({vget(v, path)}), false)"
 
+def is_vnull(expr: str) -> str:
+    """SQL: the value is present and an explicit JSON null."""
+    return f"coalesce(is_variant_null({expr}), false)"
 
-def written_non_integer(v: str, path: str) -> str:
-    """A number written with a decimal point or an exponent.
 
-    VARIANT stores integer literals as integer types and any literal with a
-    point or exponent as DECIMAL or DOUBLE.
-    """
-    t = f"schema_of_variant({vget(v, path)})"
+def non_integer(expr: str) -> str:
+    """SQL: a number written with a decimal point or an exponent."""
+    t = f"schema_of_variant({expr})"
     return f"coalesce({t} LIKE 'DECIMAL%' OR {t} IN ('DOUBLE', 'FLOAT'), false)"
 
 
-def text_longer(v: str, path: str, limit: int) -> str:
-    return f"coalesce(length({tvget(v, path, 'string')}) > {limit}, false)"
+def longer_than(expr: str, limit: int) -> str:
+    return f"coalesce(length(try_variant_get({expr}, '$', 'string')) > {limit}, false)"
 
 
-def parsed(body: Column | str) -> Column:
-    """Parse a body to VARIANT; NULL for text that is not JSON."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+def one_hour_value(expr: str) -> str:
+    """SQL: the ``1h`` member of a ``rain`` or ``snow`` object, as VARIANT."""
+    return f"try_variant_get({expr}, \"$['1h']\", 'variant')"
 
 
-def is_object(v: str) -> Column:
-    return F.expr(f"coalesce(try_variant_get({v}, '$', 'map<string,variant>') IS NOT NULL, false)")
+def as_measure(expr: str) -> Column:
+    """A decimal measure rounded half away from zero to 2 places, from the number as written."""
+    return F.expr(f"CAST({expr} AS DECIMAL(18,2))")
 
 
-def measure(v: str, path: str) -> Column:
-    """A decimal measure rounded half away from zero to 2 places (NULL stays NULL)."""
-    return F.expr(f"CAST({vget(v, path, 'decimal(38,10)')} AS DECIMAL(18,2))")
+def measure_or_zero(expr: str) -> Column:
+    """As :func:`as_measure`, but 0 when the value is absent."""
+    return F.expr(f"CASE WHEN {expr} IS NULL THEN CAST(0 AS DECIMAL(18,2)) ELSE CAST({expr} AS DECIMAL(18,2)) END")
 
 
-def measure_or_zero(v: str, path: str, parent: str | None = None) -> Column:
-    """As :func:`measure`, but 0 when the key (or its parent object) is absent."""
-    cond = absent(v, path)
-    if parent is not None:
-        cond = f"({absent(v, parent)} OR {cond})"
+def one_hour_or_zero(parent: str) -> Column:
+    """Last-hour volume: 0 when the object or its ``1h`` key is absent; an explicit null stays NULL."""
+    inner = one_hour_value(parent)
     return F.expr(
-        f"CASE WHEN {cond} THEN CAST(0 AS DECIMAL(18,2)) "
-        f"ELSE CAST({vget(v, path, 'decimal(38,10)')} AS DECIMAL(18,2)) END"
+        f"CASE WHEN {parent} IS NULL OR {inner} IS NULL THEN CAST(0 AS DECIMAL(18,2)) "
+        f"ELSE CAST({inner} AS DECIMAL(18,2)) END"
     )
-
-
-def integer(v: str, path: str) -> Column:
-    return F.expr(vget(v, path, "int"))
-
-
-def bigint(v: str, path: str) -> Column:
-    return F.expr(vget(v, path, "bigint"))
-
-
-def text(v: str, path: str) -> Column:
-    return F.expr(vget(v, path, "string"))

@@ -26,7 +26,7 @@ from stratus.operators.places import name_by_request
 from stratus.schemas import NATURAL_KEY, READING_COLUMNS, STAGING_COLUMNS
 from stratus.sinks.warehouse import audit_columns
 
-RESPONSE_COLUMNS = ["response_id", "run_id", "location_id", "request_latitude", "request_longitude", "fetched_at", "v"]
+RESPONSE_COLUMNS = ["response_id", "run_id", "location_id", "request_latitude", "request_longitude", "fetched_at", "doc"]
 
 
 def incoming_readings(raw: DataFrame, places: DataFrame | None, runs_must_be_valid: bool = True) -> DataFrame:

@@ -20,30 +20,20 @@ from stratus.functions.time import epoch_to_utc
 # Rejection codes, in the sorted order they are reported in.
 REASON_CODES = ["empty_weather", "missing_key", "not_integer", "null_key", "too_long"]
 
-_TOP_REQUIRED = ["lat", "lon", "timezone", "timezone_offset", "current.sunrise", "current.sunset"]
-
-
-def _hourly(v: str = "v") -> str:
-    return P.tvget(v, "hourly", "array<variant>")
-
 
 def _element_flags() -> str:
-    """SQL lambda body giving, for one hourly element ``h``, a struct of failed checks."""
-    h = "h"
-    weather = P.tvget(h, "weather", "array<variant>")
-    first_weather_missing = " OR ".join(P.absent(h, f"weather.0.{k}") for k in P.WEATHER_REQUIRED)
-    missing = " OR ".join(P.absent(h, k) for k in P.HOURLY_REQUIRED)
-    missing = (
-        f"({missing}) OR (NOT {P.absent(h, 'weather')} AND coalesce(size({weather}), 1) <> 0 "
-        f"AND ({first_weather_missing}))"
-    )
-    nulls = " OR ".join(P.is_null_value(h, k) for k in ["dt", "rain", "snow"])
-    empty = f"coalesce(size({weather}) = 0, false)"
-    not_int = " OR ".join(P.written_non_integer(h, k) for k in P.HOURLY_INTEGERS + ["weather.0.id"])
-    too_long = (
-        f"{P.text_longer(h, 'weather.0.main', P.MAX_GROUP)} OR "
-        f"{P.text_longer(h, 'weather.0.description', P.MAX_DESCRIPTION)}"
-    )
+    """SQL lambda body giving, for one element ``e`` (hourly ``e.h`` with its typed weather
+    list ``e.w``), a struct of failed checks."""
+    h, w = "e.h", "e.w"
+    w0 = f"get({w}, 0)"
+    missing = " OR ".join(f"{h}.{k} IS NULL" for k in P.HOURLY_REQUIRED)
+    first_missing = " OR ".join(f"{w0}.{k} IS NULL" for k in P.WEATHER_REQUIRED)
+    missing = f"({missing}) OR ({h}.weather IS NOT NULL AND coalesce(size({w}), 1) <> 0 AND ({first_missing}))"
+    nulls = " OR ".join(P.is_vnull(f"{h}.{k}") for k in ["dt", "rain", "snow"])
+    empty = f"coalesce(size({w}) = 0, false)"
+    not_int = " OR ".join(P.non_integer(f"{h}.{k}") for k in P.HOURLY_INTEGERS)
+    not_int += " OR " + P.non_integer(f"{w0}.id")
+    too_long = f"{P.longer_than(w0 + '.main', P.MAX_GROUP)} OR {P.longer_than(w0 + '.description', P.MAX_DESCRIPTION)}"
     return (
         f"named_struct('missing', {missing}, 'nulls', {nulls}, 'empty', {empty}, "
         f"'not_int', {not_int}, 'too_long', {too_long})"
@@ -51,31 +41,31 @@ def _element_flags() -> str:
 
 
 def with_payload_reasons(raw: DataFrame, body: str = "body", status: str = "status") -> DataFrame:
-    """Add ``v`` (the parsed body) and ``reasons`` (failed check codes) to each row.
+    """Add ``doc`` (the typed body) and ``reasons`` (failed check codes) to each row.
 
     ``['status']`` when the status is not 200; else ``['json']`` when the body
     is not a JSON object; else the sorted codes of failed checks.  An empty
     ``hourly`` array is valid.  This is a narrow transformation.
     """
-    df = raw.withColumn("v", P.parsed(body))
-    top_missing = " OR ".join(P.absent("v", k) for k in _TOP_REQUIRED)
-    flags = f"transform({_hourly()}, h -> {_element_flags()})"
-    df = df.withColumn("_flags", F.expr(flags))
+    df = raw.withColumn("doc", P.parse_document(body))
+    elements = f"transform(doc.hourly, h -> named_struct('h', h, 'w', {P.weather_list('h')}))"
+    df = df.withColumn("_flags", F.expr(f"transform({elements}, e -> {_element_flags()})"))
 
     def any_flag(name: str) -> str:
         return f"coalesce(exists(_flags, f -> f.{name}), false)"
 
-    missing = f"({top_missing}) OR {_hourly()} IS NULL OR {any_flag('missing')}"
-    nulls = " OR ".join(P.is_null_value("v", k) for k in ["lat", "lon", "current.sunrise", "current.sunset"])
-    nulls = f"({nulls}) OR {any_flag('nulls')}"
+    top = ["doc.lat", "doc.lon", "doc.timezone", "doc.timezone_offset", "doc.current.sunrise", "doc.current.sunset"]
+    missing = " OR ".join(f"{k} IS NULL" for k in top) + f" OR doc.hourly IS NULL OR {any_flag('missing')}"
+    nulls = " OR ".join(P.is_vnull(k) for k in ["doc.lat", "doc.lon", "doc.current.sunrise", "doc.current.sunset"])
+    nulls = f"{nulls} OR {any_flag('nulls')}"
     empty = any_flag("empty")
-    not_int = f"{P.written_non_integer('v', 'timezone_offset')} OR {any_flag('not_int')}"
-    too_long = f"{P.text_longer('v', 'timezone', P.MAX_TIMEZONE)} OR {any_flag('too_long')}"
+    not_int = f"{P.non_integer('doc.timezone_offset')} OR {any_flag('not_int')}"
+    too_long = f"{P.longer_than('doc.timezone', P.MAX_TIMEZONE)} OR {any_flag('too_long')}"
     checks = [("empty_weather", empty), ("missing_key", missing), ("not_integer", not_int),
               ("null_key", nulls), ("too_long", too_long)]
     codes = ", ".join(f"CASE WHEN {cond} THEN '{code}' END" for code, cond in checks)
     reasons = F.when(F.col(status) != 200, F.array(F.lit("status"))).when(
-        ~P.is_object("v"), F.array(F.lit("json"))
+        F.col("doc").isNull(), F.array(F.lit("json"))
     ).otherwise(F.expr(f"filter(array({codes}), x -> x IS NOT NULL)"))
     return df.withColumn("reasons", reasons).drop("_flags")
 
@@ -107,9 +97,9 @@ def validate_payloads(raw: DataFrame) -> DataFrame:
 
 
 def flatten_hourly(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One typed row per element of ``hourly`` of each (valid) parsed response.
+    """One typed row per element of ``hourly`` of each (valid) response.
 
-    ``responses`` must carry ``v``, the parsed body.  Header fields repeat on
+    ``responses`` must carry ``doc``, the typed body.  Header fields repeat on
     every element.  Decimals round half away from zero to 2 places from the
     number as written.  An absent ``wind_gust``, ``rain`` or ``snow`` (or one
     without ``1h``) gives 0; an explicit null gives NULL.  The condition is
@@ -119,38 +109,37 @@ def flatten_hourly(responses: DataFrame, keep: list[str] | None = None) -> DataF
     keep = keep or []
     exploded = responses.select(
         *keep,
-        F.expr(f"CAST({P.vget('v', 'lat', 'decimal(38,10)')} AS DECIMAL(10,7))").alias("latitude"),
-        F.expr(f"CAST({P.vget('v', 'lon', 'decimal(38,10)')} AS DECIMAL(10,7))").alias("longitude"),
-        P.text("v", "timezone").alias("timezone"),
-        P.integer("v", "timezone_offset").alias("timezone_offset"),
-        P.bigint("v", "current.sunrise").alias("_sunrise"),
-        P.bigint("v", "current.sunset").alias("_sunset"),
-        F.posexplode(F.expr(_hourly())).alias("hourly_pos", "h"),
-    )
-    h = "h"
+        F.expr("CAST(doc.lat AS DECIMAL(10,7))").alias("latitude"),
+        F.expr("CAST(doc.lon AS DECIMAL(10,7))").alias("longitude"),
+        F.expr("CAST(doc.timezone AS STRING)").alias("timezone"),
+        F.expr("CAST(doc.timezone_offset AS INT)").alias("timezone_offset"),
+        F.expr("CAST(doc.current.sunrise AS BIGINT)").alias("_sunrise"),
+        F.expr("CAST(doc.current.sunset AS BIGINT)").alias("_sunset"),
+        F.posexplode("doc.hourly").alias("hourly_pos", "h"),
+    ).withColumn("_w0", F.expr(P.first_weather("h")))
     return exploded.select(
         *keep,
         "latitude", "longitude", "timezone", "timezone_offset",
-        P.bigint(h, "dt").alias("unixtimestamp"),
-        epoch_to_utc(P.bigint(h, "dt")).alias("date_time"),
+        F.expr("CAST(h.dt AS BIGINT)").alias("unixtimestamp"),
+        epoch_to_utc(F.expr("CAST(h.dt AS BIGINT)")).alias("date_time"),
         epoch_to_utc("_sunrise").alias("sunrise"),
         epoch_to_utc("_sunset").alias("sunset"),
-        P.measure(h, "temp").alias("temperature"),
-        P.measure(h, "feels_like").alias("temp_feels_like"),
-        P.integer(h, "pressure").alias("atm_pressure_hpa"),
-        P.integer(h, "humidity").alias("humidity_percent"),
-        P.measure(h, "dew_point").alias("dew_point"),
-        P.measure(h, "uvi").alias("uv_index"),
-        P.integer(h, "clouds").alias("clouds_percent"),
-        P.integer(h, "visibility").alias("visibility_meters"),
-        P.measure(h, "wind_speed").alias("wind_speed"),
-        P.integer(h, "wind_deg").alias("wind_deg"),
-        P.measure_or_zero(h, "wind_gust").alias("wind_gust"),
-        P.integer(h, "weather.0.id").alias("condition_id"),
-        P.text(h, "weather.0.main").alias("weather_group"),
-        P.text(h, "weather.0.description").alias("description"),
-        P.measure_or_zero(h, "rain.1h", parent="rain").alias("rain_volume_mm"),
-        P.measure_or_zero(h, "snow.1h", parent="snow").alias("snow_volume_mm"),
+        P.as_measure("h.temp").alias("temperature"),
+        P.as_measure("h.feels_like").alias("temp_feels_like"),
+        F.expr("CAST(h.pressure AS INT)").alias("atm_pressure_hpa"),
+        F.expr("CAST(h.humidity AS INT)").alias("humidity_percent"),
+        P.as_measure("h.dew_point").alias("dew_point"),
+        P.as_measure("h.uvi").alias("uv_index"),
+        F.expr("CAST(h.clouds AS INT)").alias("clouds_percent"),
+        F.expr("CAST(h.visibility AS INT)").alias("visibility_meters"),
+        P.as_measure("h.wind_speed").alias("wind_speed"),
+        F.expr("CAST(h.wind_deg AS INT)").alias("wind_deg"),
+        P.measure_or_zero("h.wind_gust").alias("wind_gust"),
+        F.expr("CAST(_w0.id AS INT)").alias("condition_id"),
+        F.expr("CAST(_w0.main AS STRING)").alias("weather_group"),
+        F.expr("CAST(_w0.description AS STRING)").alias("description"),
+        P.one_hour_or_zero("h.rain").alias("rain_volume_mm"),
+        P.one_hour_or_zero("h.snow").alias("snow_volume_mm"),
         "hourly_pos",
     )
 
@@ -167,7 +156,7 @@ FLATTENED_COLUMNS = [
 def valid_responses(raw: DataFrame, runs_must_be_valid: bool = False) -> DataFrame:
     """Distinct parsed responses that pass validation (optionally: whose whole run does).
 
-    Carries every ``raw_responses`` column except ``body``, plus ``v`` and
+    Carries every ``raw_responses`` column except ``body``, plus ``doc`` and
     ``reasons``.  The run check is a join against a one-row-per-run table.
     """
     checked = distinct_responses(with_payload_reasons(raw).drop("body"))
@@ -185,7 +174,7 @@ def flatten_hourly_readings(raw: DataFrame) -> DataFrame:
 
 def quarantine_rejected_runs(raw: DataFrame) -> DataFrame:
     """Every response of each rejected run, with its own reasons (empty if it was valid)."""
-    checked = distinct_responses(with_payload_reasons(raw).drop("v"))
+    checked = distinct_responses(with_payload_reasons(raw).drop("doc"))
     bad_runs = run_validity(checked).where(~F.col("run_valid")).select("run_id")
     return checked.join(bad_runs, "run_id", "left_semi").select(
         "response_id", "run_id", "location_id", "status", "body", "fetched_at", "reasons"
@@ -198,7 +187,7 @@ def retry_rejected_requests(raw: DataFrame) -> DataFrame:
     ``retry_reason`` is 'status' when any response for the request came back
     with a non-200 status, else 'payload'.
     """
-    checked = distinct_responses(with_payload_reasons(raw).drop("v", "body"))
+    checked = distinct_responses(with_payload_reasons(raw).drop("doc", "body"))
     bad_runs = run_validity(checked).where(~F.col("run_valid")).select("run_id")
     return (
         checked.join(bad_runs, "run_id", "left_semi")
@@ -259,8 +248,8 @@ def coordinate_snap_drift(raw: DataFrame) -> DataFrame:
     )
     resp = ok.select(
         "response_id", "request_latitude", "request_longitude",
-        F.expr(f"CAST({P.vget('v', 'lat', 'decimal(38,10)')} AS DECIMAL(10,7))").alias("response_latitude"),
-        F.expr(f"CAST({P.vget('v', 'lon', 'decimal(38,10)')} AS DECIMAL(10,7))").alias("response_longitude"),
+        F.expr("CAST(doc.lat AS DECIMAL(10,7))").alias("response_latitude"),
+        F.expr("CAST(doc.lon AS DECIMAL(10,7))").alias("response_longitude"),
     )
     return resp.withColumn(
         "distance_km",

@@ -3,9 +3,11 @@
 The staging table of a job is a :class:`~stratus.sinks.warehouse.Warehouse`
 whose older history is the ``weather_readings`` table of the tables folder,
 attached read-only; appended rows go to the warehouse's partitioned staging
-folder in one write job.  Batches are checkpointed to the shared folder once
+folder in one write job.  Batches are written to the shared folder once
 parsed, which cuts lineage (a lost executor recomputes from the checkpoint,
 not from the raw bodies) and lets the batch's time range prune the history.
+Materialising means writing a table under the shared folder and reading it
+back, which also computes the plan only once.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from stratus.operators.keys import new_rows_anti_join as _keys_anti
 from stratus.operators.payloads import distinct_responses, flatten_hourly, valid_responses, with_payload_reasons
 from stratus.plans.reports import DEFAULT_LOADED_AT
 from stratus.schemas import NATURAL_KEY, STAGING_COLUMNS
-from stratus.session import scratch_path, shared_dir
+from stratus.session import materialize, scratch_path, shared_dir
 from stratus.sinks.warehouse import Warehouse
 from stratus.sources.tables import load_table
 
@@ -60,14 +62,16 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, places: Dat
         raw = raw.join(done, "run_id", "left_anti")
     if runs is not None:
         raw = raw.where(runs)
-    rows = I.incoming_readings(raw, places).checkpoint()
+    rows = materialize(I.incoming_readings(raw, places), "ingest-batch")
     bounds = rows.agg(F.min("unixtimestamp").alias("lo"), F.max("unixtimestamp").alias("hi")).first()
     existing = wh.read_staging()
     if bounds["lo"] is None:
         appended = spark.createDataFrame([], existing.select(*STAGING_COLUMNS).schema)
     else:
         keys = I.staged_in_range(existing, bounds["lo"], bounds["hi"])
-        appended = I.new_staging_rows(rows, existing, next_id(existing), loaded_at, existing_keys=keys).checkpoint()
+        appended = materialize(
+            I.new_staging_rows(rows, existing, next_id(existing), loaded_at, existing_keys=keys), "ingest-appended"
+        )
         wh.append_staging(appended)
     rows.select("run_id").distinct().write.mode("append").parquet(f"{wh.root}/{LEDGER}")
     return appended

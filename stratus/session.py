@@ -37,18 +37,20 @@ def local_session(app_name: str = "stratus", cores: str = "*", shuffle_partition
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  Otherwise a new
-    private folder is created and registered as the checkpoint folder, which is
-    only appropriate for single-machine runs.
+    Uses ``spark.checkpoint.dir`` when the cluster names one (Spark applies it
+    when the context starts).  Otherwise a new private folder is created and
+    registered with ``SparkContext.setCheckpointDir``, which is only
+    appropriate for single-machine runs.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="stratus-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    private = tempfile.mkdtemp(prefix="stratus-")
+    spark.sparkContext.setCheckpointDir(private)
+    return private
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -78,3 +80,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the shared folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing the plan) and computes the plan once; ``checkpoint()`` would
+    compute it a second time to write it unless it were cached first.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

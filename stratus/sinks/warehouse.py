@@ -60,18 +60,29 @@ def audit_columns(df: DataFrame, loaded_at) -> DataFrame:
     })
 
 
-def _by_date(rows: DataFrame) -> DataFrame:
-    """Staging rows with their partition column, grouped so each date is written by few tasks.
+# Rows per output file a date is split into when it is large.
+ROWS_PER_FILE = 2_000_000
 
-    The ``rebalance`` hint lets AQE coalesce small dates into one file and split
-    a date that holds a large share of the rows across several tasks, instead
-    of every task writing a small file for every date.
+
+def _by_date(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Staging rows with their partition column, laid out for a partitioned write.
+
+    Each date is cut into ``ceil(rows / rows_per_file)`` slices by a hash of
+    the row's key, and rows are repartitioned on (date, slice): a small date
+    is written as one file by one task, while a date holding a large share of
+    the batch is spread over many tasks.  The per-date counts are one row per
+    date, so they are broadcast.  ``rows`` should be materialised, since it is
+    read twice (for the counts and for the write).
     """
-    return (
-        rows.select(*STAGING_COLUMNS)
-        .withColumn("reading_date", reading_date("date_time"))
-        .hint("rebalance", "reading_date")
+    dated = rows.select(*STAGING_COLUMNS).withColumn("reading_date", reading_date("date_time"))
+    slices = dated.groupBy("reading_date").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_slices")
+    )
+    salted = dated.join(F.broadcast(slices), "reading_date").withColumn(
+        "_slice", F.pmod(F.xxhash64("latitude", "longitude", "unixtimestamp", "weather_dtl_id"), F.col("_slices"))
     )
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted.repartition(parts, "reading_date", "_slice").drop("_slices", "_slice")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -33,7 +33,7 @@ def route_payloads(stream: DataFrame, checkpoint: str, accepted: str, rejected:
                             read_batches(spark, rejected, before=batch_id)) if s is not None]
         for s in seen:
             first = first.join(s.select("response_id"), "response_id", "left_anti")
-        checked = with_payload_reasons(first).drop("v").withColumn("valid", F.size("reasons") == 0).persist()
+        checked = with_payload_reasons(first).drop("doc").withColumn("valid", F.size("reasons") == 0).persist()
         write_batch(checked.where("valid").drop("reasons"), accepted, batch_id)
         write_batch(checked.where("NOT valid"), rejected, batch_id)
         checked.unpersist()

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stratus.functions.numeric import exact_mean, exact_sum
 from stratus.functions.text import normalize_group
+from stratus.functions.unicode import folded_name
 from stratus.functions.time import local_date, reading_date
 from stratus.operators import series as S
 
@@ -250,26 +250,13 @@ def late_load_audit(readings: DataFrame, late_after_seconds: int = 172800) -> Da
     )
 
 
-def _normalize_name_udf():
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf(T.StringType())
-    def normalize_name(s: pd.Series) -> pd.Series:
-        import unicodedata
-
-        return s.map(lambda x: unicodedata.normalize("NFC", x.strip()).casefold() if isinstance(x, str) else x)
-
-    return normalize_name
-
-
 def location_name_conflicts(readings: DataFrame) -> DataFrame:
     """Grid points stored under several names, with how many remain after normalising them.
 
     Only the distinct (point, name) pairs reach the Python normaliser.
     """
     names = readings.where(F.col("location").isNotNull()).select(*POINT, "location").distinct()
-    names = names.withColumn("_norm", _normalize_name_udf()(F.col("location")))
+    names = names.withColumn("_norm", folded_name(F.col("location")))
     grouped = names.groupBy(*POINT).agg(
         F.array_sort(F.collect_list("location")).alias("names"),
         F.count_distinct(F.when(F.col("_norm") != "unknown", F.col("_norm"))).cast("int").alias("normalized_count"),

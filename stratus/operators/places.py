@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions.geo import valid_coordinates
+from stratus.functions.unicode import nfc
 
 REQUEST_KEY = ["request_latitude", "request_longitude"]
 UNKNOWN_PLACE = "unknown"
@@ -28,31 +29,9 @@ def latest_places(places: DataFrame) -> DataFrame:
 
 def clean_city(c):
     """Trim, collapse inner white space and apply Unicode NFC; keep case; NULL when blank."""
-    t = F.trim(F.regexp_replace(c, r"\s+", " "))
-    t = F.regexp_replace(t, r"^\s+|\s+$", "")
-    return F.when(t.isNull() | (t == ""), F.lit(None).cast(T.StringType())).otherwise(_nfc(t))
-
-
-def _nfc(c):
-    """Unicode NFC normalisation.
-
-    Spark has no built-in normaliser, so this is a vectorised pandas UDF; it is
-    only applied to the small ``places`` dimension.
-    """
-    return _make_nfc_udf()(c)
-
-
-def _make_nfc_udf():
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf(T.StringType())
-    def nfc(s: pd.Series) -> pd.Series:
-        import unicodedata
-
-        return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else x)
-
-    return nfc
+    t = F.regexp_replace(c, r"(?U)\s+", " ")
+    t = F.regexp_replace(t, r"(?U)^\s+|\s+$", "")
+    return F.when(t.isNull() | (t == ""), F.lit(None).cast(T.StringType())).otherwise(nfc(t))
 
 
 def places_latest_resolution(places: DataFrame) -> DataFrame:

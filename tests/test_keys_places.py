@@ -124,3 +124,41 @@ def test_proximity_components_brute_force(spark, scale):
         for p in members:
             want[p] = (head[0], head[1], len(members))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_places_latest_resolution_brute_force(spark, scale):
+    import re
+    import unicodedata
+
+    rows = duck(scale).sql("SELECT place_id, request_latitude, request_longitude, city, resolved_at FROM places").fetchall()
+    latest = {}
+    for pid, la, lo, city, at in rows:
+        if (la, lo) not in latest or (at, pid) > latest[(la, lo)][0]:
+            latest[(la, lo)] = ((at, pid), city)
+    want = {}
+    for key, ((at, _), city) in latest.items():
+        if city is not None:
+            city = unicodedata.normalize("NFC", re.sub(r"\s+", " ", city).strip()) or None
+        want[key] = (city, at)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in PL.places_latest_resolution(spark, tables(scale)).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_location_name_conflicts_brute_force(spark, scale):
+    import unicodedata
+
+    from stratus.plans import climate
+
+    names = {}
+    for la, lo, loc in duck(scale).sql(
+            "SELECT DISTINCT latitude, longitude, location FROM weather_readings WHERE location IS NOT NULL").fetchall():
+        names.setdefault((la, lo), set()).add(loc)
+    want = {}
+    for key, ns in names.items():
+        if len(ns) > 1:
+            norm = {unicodedata.normalize("NFC", n.strip()).casefold() for n in ns} - {"unknown"}
+            want[key] = (sorted(ns, key=lambda x: [ord(ch) for ch in x]), len(norm))
+    got = {(r[0], r[1]): (list(r[2]), r[3]) for r in climate.location_name_conflicts(spark, tables(scale)).collect()}
+    assert got == want

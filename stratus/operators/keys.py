@@ -53,7 +53,7 @@ def assign_ids(df: DataFrame, order: list[str], start, id_col: str = "weather_dt
     funnels all rows through one task, a hot value of the first ordering
     column is bounded by what shares its hash block, and the assignment
     depends only on the rows and ``order``, not on the partitioning.
-    ``start`` may be a literal or a one-row DataFrame with a ``start`` column.
+    ``start`` is the first id (see :func:`next_id`).
     """
     blocked = df.withColumn("_block", F.pmod(F.xxhash64(F.col(order[0])), F.lit(blocks)))
     within = Window.partitionBy("_block").orderBy(*order)
@@ -63,10 +63,7 @@ def assign_ids(df: DataFrame, order: list[str], start, id_col: str = "weather_dt
         "_block",
         (F.sum("_count").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
-    if isinstance(start, DataFrame):
-        offsets = offsets.crossJoin(F.broadcast(start.select(F.col("start").alias("_start")).limit(1)))
-    else:
-        offsets = offsets.withColumn("_start", F.lit(start).cast("bigint"))
+    offsets = offsets.withColumn("_start", F.lit(int(start)).cast("bigint"))
     return (
         numbered.join(F.broadcast(offsets), "_block")
         .withColumn(id_col, (F.col("_start") + F.col("_offset") + F.col("_n") - 1).cast("bigint"))
@@ -74,34 +71,39 @@ def assign_ids(df: DataFrame, order: list[str], start, id_col: str = "weather_dt
     )
 
 
-def next_id(existing: DataFrame, id_col: str = "weather_dtl_id") -> DataFrame:
-    """One-row DataFrame holding ``start`` = largest stored id + 1 (1 for an empty table)."""
-    return existing.agg((F.coalesce(F.max(id_col), F.lit(0)) + 1).cast("bigint").alias("start"))
+def next_id(existing: DataFrame, id_col: str = "weather_dtl_id") -> int:
+    """The largest stored id + 1 (1 for an empty table): one aggregate over the id column."""
+    return int(existing.agg((F.coalesce(F.max(id_col), F.lit(0)) + 1).cast("bigint")).first()[0])
 
 
 def duplicate_key_audit(df: DataFrame) -> DataFrame:
     """Every natural key stored more than once, with its id range and whether the copies agree.
 
     ``identical`` compares every column except the id and load time, treating
-    two NULLs as equal: the copies are identical when their count of distinct
-    value-tuples is one.
+    two NULLs as equal: each row is reduced to two independent 64-bit hashes of
+    those columns (NULL encoded apart from every value), and the copies agree
+    when both hashes are the same on all of them.  Every aggregate is
+    fixed-width, so the whole audit runs as hash aggregation with map-side
+    partial aggregation.
     """
     compared = [c for c in STAGING_COLUMNS if c not in ("weather_dtl_id", "created_at") and c not in NATURAL_KEY]
-    row_hash = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000N")) for c in compared],
-                          *[F.col(c).isNull() for c in compared])
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000N")) for c in compared] + [
+        F.col(c).isNull() for c in compared]
+    h1 = F.xxhash64(*cells)
+    h2 = F.xxhash64(F.lit("second"), *reversed(cells))
     per_key = df.groupBy(*NATURAL_KEY).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.min("weather_dtl_id").alias("min_id"),
         F.max("weather_dtl_id").alias("max_id"),
-        F.min(F.struct(*compared)).alias("_lo"),
-        F.max(F.struct(*compared)).alias("_hi"),
-        F.min(row_hash).alias("_hlo"),
-        F.max(row_hash).alias("_hhi"),
-        F.count_distinct(F.coalesce(F.col("temperature").cast("string"), F.lit("null"))).alias("distinct_temperatures"),
+        F.min(h1).alias("_a1"), F.max(h1).alias("_b1"),
+        F.min(h2).alias("_a2"), F.max(h2).alias("_b2"),
+        F.count_distinct("temperature").alias("_temps"),
+        F.max(F.col("temperature").isNull().cast("int")).alias("_has_null"),
     )
-    identical = F.expr("_lo <=> _hi") & (F.col("_hlo") == F.col("_hhi"))
+    identical = (F.col("_a1") == F.col("_b1")) & (F.col("_a2") == F.col("_b2"))
     return per_key.where(F.col("row_count") >= 2).select(
-        *NATURAL_KEY, "row_count", "min_id", "max_id", identical.alias("identical"), "distinct_temperatures"
+        *NATURAL_KEY, "row_count", "min_id", "max_id", identical.alias("identical"),
+        (F.col("_temps") + F.col("_has_null")).alias("distinct_temperatures"),
     )
 
 

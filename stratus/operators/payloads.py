@@ -11,7 +11,7 @@ the exchanges that remove repeated deliveries and combine responses by run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import payload as P
@@ -71,8 +71,29 @@ def with_payload_reasons(raw: DataFrame, body: str = "body", status: str = "stat
 
 
 def distinct_responses(df: DataFrame) -> DataFrame:
-    """One row per ``response_id``; repeated deliveries are identical copies."""
-    return df.dropDuplicates(["response_id"])
+    """One row per ``response_id``.
+
+    Repeated deliveries of a response are identical rows, so a plain
+    ``distinct`` removes them: a hash aggregation with map-side partial
+    aggregation.
+    """
+    return df.distinct()
+
+
+def checked_responses(raw: DataFrame) -> DataFrame:
+    """Distinct responses, parsed, with their ``reasons`` and their run's ``run_valid``.
+
+    The raw rows are hash-partitioned by ``run_id`` once; the ``distinct`` that
+    removes repeated deliveries and the window that combines a run's
+    responses both reuse that partitioning, so the whole check costs one
+    exchange of the raw rows and parses each body once.  A run holds a few
+    responses, so no window partition grows with the data.
+    """
+    deduped = distinct_responses(raw.repartition("run_id"))
+    checked = with_payload_reasons(deduped)
+    return checked.withColumn(
+        "run_valid", F.bool_and(F.size("reasons") == 0).over(Window.partitionBy("run_id"))
+    )
 
 
 def run_validity(responses: DataFrame) -> DataFrame:
@@ -82,17 +103,8 @@ def run_validity(responses: DataFrame) -> DataFrame:
 
 def validate_payloads(raw: DataFrame) -> DataFrame:
     """One row per response: ``response_id, run_id, valid, run_valid, reasons``."""
-    checked = distinct_responses(
-        with_payload_reasons(raw).select("response_id", "run_id", "reasons")
-    )
-    runs = run_validity(checked)
-    return (
-        checked.join(runs, "run_id")
-        .select(
-            "response_id", "run_id",
-            (F.size("reasons") == 0).alias("valid"),
-            "run_valid", "reasons",
-        )
+    return checked_responses(raw).select(
+        "response_id", "run_id", (F.size("reasons") == 0).alias("valid"), "run_valid", "reasons",
     )
 
 
@@ -156,13 +168,12 @@ FLATTENED_COLUMNS = [
 def valid_responses(raw: DataFrame, runs_must_be_valid: bool = False) -> DataFrame:
     """Distinct parsed responses that pass validation (optionally: whose whole run does).
 
-    Carries every ``raw_responses`` column except ``body``, plus ``doc`` and
-    ``reasons``.  The run check is a join against a one-row-per-run table.
+    Carries every ``raw_responses`` column except ``body``, plus ``doc``,
+    ``reasons`` and ``run_valid``.
     """
-    checked = distinct_responses(with_payload_reasons(raw).drop("body"))
+    checked = checked_responses(raw).drop("body")
     if runs_must_be_valid:
-        good_runs = run_validity(checked).where("run_valid").select("run_id")
-        checked = checked.join(good_runs, "run_id", "left_semi")
+        checked = checked.where("run_valid")
     return checked.where(F.size("reasons") == 0)
 
 
@@ -174,9 +185,8 @@ def flatten_hourly_readings(raw: DataFrame) -> DataFrame:
 
 def quarantine_rejected_runs(raw: DataFrame) -> DataFrame:
     """Every response of each rejected run, with its own reasons (empty if it was valid)."""
-    checked = distinct_responses(with_payload_reasons(raw).drop("doc"))
-    bad_runs = run_validity(checked).where(~F.col("run_valid")).select("run_id")
-    return checked.join(bad_runs, "run_id", "left_semi").select(
+    checked = checked_responses(raw).drop("doc")
+    return checked.where(~F.col("run_valid")).select(
         "response_id", "run_id", "location_id", "status", "body", "fetched_at", "reasons"
     )
 
@@ -187,10 +197,9 @@ def retry_rejected_requests(raw: DataFrame) -> DataFrame:
     ``retry_reason`` is 'status' when any response for the request came back
     with a non-200 status, else 'payload'.
     """
-    checked = distinct_responses(with_payload_reasons(raw).drop("doc", "body"))
-    bad_runs = run_validity(checked).where(~F.col("run_valid")).select("run_id")
+    checked = checked_responses(raw).drop("doc", "body")
     return (
-        checked.join(bad_runs, "run_id", "left_semi")
+        checked.where(~F.col("run_valid"))
         .groupBy("run_id", "days_back")
         .agg(
             F.first("location_id").alias("location_id"),
@@ -209,11 +218,8 @@ def retry_rejected_requests(raw: DataFrame) -> DataFrame:
 
 def payload_rejection_summary(raw: DataFrame) -> DataFrame:
     """Rejected responses per landing year, month and reason, with the runs affected."""
-    checked = with_payload_reasons(raw).select("response_id", "run_id", "fetched_at", "reasons")
-    per_response = checked.groupBy("response_id").agg(
-        F.first("run_id").alias("run_id"),
-        F.min("fetched_at").alias("first_fetched"),
-        F.first("reasons").alias("reasons"),
+    per_response = checked_responses(raw).select(
+        "response_id", "run_id", F.col("fetched_at").alias("first_fetched"), "reasons"
     )
     return (
         per_response.select(

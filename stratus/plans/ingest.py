@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stratus.operators import ingest as I
 from stratus.operators.keys import assign_ids, first_loaded_per_key, next_id
 from stratus.operators.keys import new_rows_anti_join as _keys_anti
-from stratus.operators.payloads import distinct_responses, flatten_hourly, valid_responses, with_payload_reasons
+from stratus.operators.payloads import checked_responses, flatten_hourly, valid_responses
 from stratus.plans.reports import DEFAULT_LOADED_AT
 from stratus.schemas import NATURAL_KEY, STAGING_COLUMNS
 from stratus.session import materialize, scratch_path, shared_dir
@@ -139,18 +139,17 @@ def assign_staging_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_load_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: loadable or not, hourly rows carried and rows that would be new."""
     raw, history, _ = _tables(spark, tables_dir)
-    checked = distinct_responses(with_payload_reasons(raw).drop("body"))
+    checked = checked_responses(raw).drop("body")
     runs = checked.groupBy("run_id").agg(
         F.first("location_id").alias("location_id"),
         F.count(F.lit(1)).alias("responses"),
-        F.bool_and(F.size("reasons") == 0).alias("run_valid"),
+        F.bool_and("run_valid").alias("run_valid"),
+        F.sum(F.when(F.col("run_valid"), F.size("doc.hourly")).otherwise(0)).cast("bigint").alias("hourly_rows"),
     )
-    good = checked.join(runs.where("run_valid").select("run_id"), "run_id", "left_semi")
-    flat = flatten_hourly(good, keep=["run_id"])
-    hourly = flat.groupBy("run_id").agg(F.count(F.lit(1)).alias("hourly_rows"))
+    flat = flatten_hourly(checked.where("run_valid"), keep=["run_id"])
     new = _keys_anti(flat, history).groupBy("run_id").agg(F.count(F.lit(1)).alias("new_rows"))
     return (
-        runs.join(hourly, "run_id", "left").join(new, "run_id", "left")
+        runs.join(new, "run_id", "left")
         .fillna(0, subset=["hourly_rows", "new_rows"])
         .select("run_id", "location_id", "responses", "run_valid", "hourly_rows", "new_rows")
     )

@@ -47,7 +47,10 @@ def with_payload_reasons(raw: DataFrame, body: str = "body", status: str = "stat
     is not a JSON object; else the sorted codes of failed checks.  An empty
     ``hourly`` array is valid.  This is a narrow transformation.
     """
-    df = raw.withColumn("doc", P.parse_document(body))
+    # The parse sits in a one-row generator: filters on columns derived from
+    # ``doc`` cannot be pushed below a generator, so they never re-inline
+    # (and re-run) the parse for each reference.
+    df = raw.select("*", F.explode(F.array(P.parse_document(body))).alias("doc"))
     elements = f"transform(doc.hourly, h -> named_struct('h', h, 'w', {P.weather_list('h')}))"
     df = df.withColumn("_flags", F.expr(f"transform({elements}, e -> {_element_flags()})"))
 
@@ -67,7 +70,7 @@ def with_payload_reasons(raw: DataFrame, body: str = "body", status: str = "stat
     reasons = F.when(F.col(status) != 200, F.array(F.lit("status"))).when(
         F.col("doc").isNull(), F.array(F.lit("json"))
     ).otherwise(F.expr(f"filter(array({codes}), x -> x IS NOT NULL)"))
-    return df.withColumn("reasons", reasons).drop("_flags")
+    return df.select("*", F.explode(F.array(reasons)).alias("reasons")).drop("_flags")
 
 
 def distinct_responses(df: DataFrame) -> DataFrame:
@@ -80,15 +83,17 @@ def distinct_responses(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def checked_responses(raw: DataFrame) -> DataFrame:
-    """Distinct responses, parsed, with their ``reasons`` and their run's ``run_valid``.
+def checked_responses(raw: DataFrame, by_run: bool = True) -> DataFrame:
+    """Distinct responses, parsed, with their ``reasons`` (and their run's ``run_valid``).
 
-    The raw rows are hash-partitioned by ``run_id`` once; the ``distinct`` that
-    removes repeated deliveries and the window that combines a run's
-    responses both reuse that partitioning, so the whole check costs one
-    exchange of the raw rows and parses each body once.  A run holds a few
+    With ``by_run``, the raw rows are hash-partitioned by ``run_id`` once; the
+    ``distinct`` that removes repeated deliveries and the window that combines
+    a run's responses both reuse that partitioning, so the whole check costs
+    one exchange of the raw rows and parses each body once.  A run holds a few
     responses, so no window partition grows with the data.
     """
+    if not by_run:
+        return with_payload_reasons(distinct_responses(raw))
     deduped = distinct_responses(raw.repartition("run_id"))
     checked = with_payload_reasons(deduped)
     return checked.withColumn(
@@ -169,9 +174,9 @@ def valid_responses(raw: DataFrame, runs_must_be_valid: bool = False) -> DataFra
     """Distinct parsed responses that pass validation (optionally: whose whole run does).
 
     Carries every ``raw_responses`` column except ``body``, plus ``doc``,
-    ``reasons`` and ``run_valid``.
+    ``reasons`` (and ``run_valid`` when runs must be valid).
     """
-    checked = checked_responses(raw).drop("body")
+    checked = checked_responses(raw, by_run=runs_must_be_valid).drop("body")
     if runs_must_be_valid:
         checked = checked.where("run_valid")
     return checked.where(F.size("reasons") == 0)
@@ -218,7 +223,7 @@ def retry_rejected_requests(raw: DataFrame) -> DataFrame:
 
 def payload_rejection_summary(raw: DataFrame) -> DataFrame:
     """Rejected responses per landing year, month and reason, with the runs affected."""
-    per_response = checked_responses(raw).select(
+    per_response = checked_responses(raw, by_run=False).select(
         "response_id", "run_id", F.col("fetched_at").alias("first_fetched"), "reasons"
     )
     return (

@@ -131,6 +131,22 @@ def _day_extremes(readings: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
+def join_min_location(stats: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each day's statistics left-joined to every reading at that day's minimum."""
+    ext = _day_extremes(readings, stats).where("_is_min").select(
+        "date_of_reading", F.col("latitude").alias("min_temp_latitude"), F.col("longitude").alias("min_temp_longitude")
+    )
+    return stats.withColumnRenamed("reading_date", "date_of_reading").join(ext, "date_of_reading", "left")
+
+
+def join_max_location(stats: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each day's statistics left-joined to every reading at that day's maximum."""
+    ext = _day_extremes(readings, stats).where("_is_max").select(
+        "date_of_reading", F.col("latitude").alias("max_temp_latitude"), F.col("longitude").alias("max_temp_longitude")
+    )
+    return stats.withColumnRenamed("reading_date", "date_of_reading").join(ext, "date_of_reading", "left")
+
+
 def daily_summary_report(readings: DataFrame, ties: str = "all") -> DataFrame:
     """The daily summary.
 

@@ -172,8 +172,14 @@ def upsert_revised_readings(spark: SparkSession, tables_dir: str, loaded_at=DEFA
 
 
 def staging_dedup_compaction(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Rewrite staging with one row per natural key, keeping the first-loaded reading."""
+    """Rewrite staging with one row per natural key, keeping the first-loaded reading.
+
+    The new table keeps all 28 staging columns; the returned rows show the key,
+    name, time, temperature and load time of each kept reading.
+    """
     history = load_table(spark, tables_dir, "weather_readings")
     target = f"{warehouse_root or scratch_path(spark, 'compacted')}/staging"
     Warehouse(spark, target).replace_staging(first_loaded_per_key(history), target)
-    return spark.read.parquet(target).select(*STAGING_COLUMNS)
+    return spark.read.parquet(target).select(
+        "weather_dtl_id", "latitude", "longitude", "location", "unixtimestamp", "date_time", "temperature", "created_at"
+    )

@@ -267,3 +267,43 @@ def coordinate_snap_drift(raw: DataFrame) -> DataFrame:
         haversine_km(F.col("request_latitude"), F.col("request_longitude"),
                      F.col("response_latitude"), F.col("response_longitude")),
     )
+
+
+def location_feed_freshness(locations: DataFrame, raw: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per monitored location: how its feed is doing and how fresh its staged readings are.
+
+    Responses, runs and rejected runs come from the landed responses (checked
+    once, one exchange by run); the grid point is the one the service answered
+    with in the location's latest valid response; ``last_reading`` and
+    ``readings`` come from staging for that grid point.  Every step is an
+    aggregate with partial aggregation or a join of per-location or per-point
+    tables, so a busy location or grid point is reduced before any shuffle.
+    """
+    checked = checked_responses(raw).drop("body")
+    per_location = checked.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_distinct("run_id").alias("runs"),
+        F.count_distinct(F.when(~F.col("run_valid"), F.col("run_id"))).alias("rejected_runs"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max_by("status", F.struct("fetched_at", "response_id")).alias("last_status"),
+        F.max_by(
+            F.when(F.size("reasons") == 0, F.struct(
+                F.expr("CAST(doc.lat AS DECIMAL(10,7))").alias("lat"),
+                F.expr("CAST(doc.lon AS DECIMAL(10,7))").alias("lon"))),
+            F.when(F.size("reasons") == 0, F.struct("fetched_at", "response_id")),
+        ).alias("_grid"),
+    ).select("*", F.col("_grid.lat").alias("grid_latitude"), F.col("_grid.lon").alias("grid_longitude")).drop("_grid")
+    per_point = readings.groupBy(
+        F.col("latitude").alias("grid_latitude"), F.col("longitude").alias("grid_longitude")
+    ).agg(F.max("date_time").alias("last_reading"), F.count(F.lit(1)).alias("readings"))
+    return (
+        locations.select("location_id", "request_latitude", "request_longitude")
+        .join(per_location, "location_id", "left")
+        .join(per_point, ["grid_latitude", "grid_longitude"], "left")
+        .select(
+            "location_id", "request_latitude", "request_longitude",
+            F.coalesce("responses", F.lit(0)).alias("responses"), F.coalesce("runs", F.lit(0)).alias("runs"),
+            F.coalesce("rejected_runs", F.lit(0)).alias("rejected_runs"), "last_fetched_at", "last_status",
+            "grid_latitude", "grid_longitude", "last_reading", F.coalesce("readings", F.lit(0)).alias("readings"),
+        )
+    )

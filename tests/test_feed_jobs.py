@@ -153,3 +153,29 @@ def test_median_estimate_within_bound(spark):
         target = math.ceil(0.5 * len(v))
         ranks = [i + 1 for i, x in enumerate(v) if x == r.median_estimate]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(v) + 1
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_location_feed_freshness(spark, scale):
+    raw, reasons, run_ok = _checked(scale)
+    con = duckdb.connect()
+    locs = con.sql(f"SELECT location_id FROM read_parquet('{tables(scale)}/locations.parquet')").fetchall()
+    last_reading = {(a, b): (c, n) for a, b, c, n in con.sql(
+        f"SELECT latitude, longitude, max(date_time), count(*) FROM read_parquet('{tables(scale)}/weather_readings.parquet') "
+        f"GROUP BY 1, 2").fetchall()}
+    got = {r.location_id: r for r in PP.location_feed_freshness(spark, tables(scale)).collect()}
+    assert set(got) == {l[0] for l in locs}
+    for (lid,) in locs:
+        mine = [r for r in raw.values() if r[2] == lid]
+        g = got[lid]
+        assert g.responses == len(mine) and g.runs == len({r[1] for r in mine})
+        assert g.rejected_runs == len({r[1] for r in mine if not run_ok[r[1]]})
+        if mine:
+            latest = max(mine, key=lambda r: (r[10], r[0]))
+            assert (g.last_fetched_at, g.last_status) == (latest[10], latest[8])
+        valid = [r for r in mine if not reasons[r[0]]]
+        if valid:
+            doc = brute.parse(max(valid, key=lambda r: (r[10], r[0]))[9])
+            point = (brute.r7(doc["lat"]), brute.r7(doc["lon"]))
+            assert (g.grid_latitude, g.grid_longitude) == point
+            assert (g.last_reading, g.readings) == last_reading.get(point, (None, 0))

@@ -69,12 +69,17 @@ def new_staging_rows(rows: DataFrame, existing: DataFrame, start, loaded_at,
                      existing_keys: DataFrame | None = None) -> DataFrame:
     """Number and stamp the rows that the batch appends.
 
+    The new rows are materialised before numbering, since the numbering reads
+    them twice.
+
     ``rows`` are incoming readings (with ``response_id``, ``hourly_pos``,
     ``run_id``); ``existing_keys`` may be a pruned slice of staging that holds
     every key the batch could collide with.
     """
+    from stratus.session import materialize
+
     keys = existing if existing_keys is None else existing_keys
-    fresh = first_run_rows(new_rows_anti_join(rows, keys))
+    fresh = materialize(first_run_rows(new_rows_anti_join(rows, keys)), "ingest-new-rows")
     numbered = assign_ids(fresh, order=["response_id", "hourly_pos"], start=start)
     return audit_columns(numbered, loaded_at).select(*STAGING_COLUMNS)
 

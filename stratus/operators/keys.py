@@ -53,7 +53,9 @@ def assign_ids(df: DataFrame, order: list[str], start, id_col: str = "weather_dt
     funnels all rows through one task, a hot value of the first ordering
     column is bounded by what shares its hash block, and the assignment
     depends only on the rows and ``order``, not on the partitioning.
-    ``start`` is the first id (see :func:`next_id`).
+    ``start`` is the first id (see :func:`next_id`).  ``df`` is read twice
+    (for the numbering and for the block counts), so callers pass a
+    materialised table rather than an expensive plan.
     """
     blocked = df.withColumn("_block", F.pmod(F.xxhash64(F.col(order[0])), F.lit(blocks)))
     within = Window.partitionBy("_block").orderBy(*order)

@@ -217,10 +217,13 @@ class Warehouse:
         """
         from stratus.operators.keys import assign_ids
 
+        from stratus.session import materialize
+
         id_col, data_cols = REPORTS[report]
         order = order_by or data_cols
+        staged_rows = materialize(rows.select(*data_cols), f"{report}-rows")
         numbered = assign_ids(
-            rows.select(*data_cols).withColumn("_order", F.struct(*order)),
+            staged_rows.withColumn("_order", F.struct(*order)),
             order=["_order"], start=1, id_col=id_col,
         ).drop("_order")
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")

@@ -1,7 +1,8 @@
 """Model jobs: each trains on the staging history, saves the fitted model and its test metric, and returns scores.
 
-Models and metrics are written under the session's shared folder (or a given
-folder); the metric is also logged.
+Models and metrics are written to a new folder under the session's shared
+folder, or under a given folder whose ``model`` and ``metrics`` entries must
+not exist yet (nothing is overwritten); the metric is also logged.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ log = logging.getLogger(__name__)
 
 def _save(spark: SparkSession, model, name: str, metric: str, value: float, target: str | None) -> str:
     root = target or scratch_path(spark, f"model-{name}")
-    model.write().overwrite().save(f"{root}/model")
+    model.save(f"{root}/model")
     spark.createDataFrame([(name, metric, float(value))], "model string, metric string, value double").write.mode(
-        "overwrite").json(f"{root}/metrics")
+        "errorifexists").json(f"{root}/metrics")
     log.info("%s: test %s = %s", name, metric, json.dumps(value))
     return root
 
@@ -45,7 +46,7 @@ def point_climate_clusters(spark: SparkSession, tables_dir: str, target: str | N
     """Climate type of each grid point from its seasonal temperature, humidity and rain profile."""
     model, clusters = L.climate_clusters(load_table(spark, tables_dir, "weather_readings"))
     root = target or scratch_path(spark, "model-climate_clusters")
-    model.write().overwrite().save(f"{root}/model")
+    model.save(f"{root}/model")
     return clusters
 
 

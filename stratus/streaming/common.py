@@ -25,7 +25,12 @@ def run_to_end(query) -> None:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's output to ``root/batch=<id>``, replacing an earlier attempt."""
+    """Write one micro-batch's output to ``root/batch=<id>``, replacing an earlier attempt.
+
+    Only the folder of this batch id is replaced; it is written by no one but
+    the query that owns the checkpoint, and only a replay of the same batch
+    (after a failure) finds it already there.
+    """
     df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 

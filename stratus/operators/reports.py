@@ -147,16 +147,25 @@ def join_max_location(stats: DataFrame, readings: DataFrame) -> DataFrame:
     return stats.withColumnRenamed("reading_date", "date_of_reading").join(ext, "date_of_reading", "left")
 
 
-def daily_summary_report(readings: DataFrame, ties: str = "all") -> DataFrame:
+def daily_summary_report(readings: DataFrame, ties: str = "all", stage=None) -> DataFrame:
     """The daily summary.
 
     ``ties="all"`` pairs every coldest with every hottest reading of the day
     (m x n rows, exact duplicates kept); a day whose temperatures are all NULL
     gives one row holding only its date.  ``ties="first"`` keeps one row per
     day, choosing the earliest reading, then the smallest coordinates.
+
+    ``stage``, if given, is called as ``stage(df, name)`` to materialise the two
+    small intermediate tables (per-day statistics and the readings at a daily
+    extreme).  Without it Catalyst plans each use separately and scans the
+    readings once per use; with it the readings are scanned twice in all.
     """
     stats = daily_stats(readings)
+    if stage is not None:
+        stats = stage(stats, "daily-stats")
     ext = _day_extremes(readings, stats)
+    if stage is not None:
+        ext = stage(ext, "daily-extremes")
     head = stats.select(
         F.col("reading_date").alias("date_of_reading"), "avg_temperature", "min_temperature"
     )

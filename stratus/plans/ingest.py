@@ -36,14 +36,52 @@ def _tables(spark: SparkSession, tables_dir: str):
     )
 
 
-def committed_runs(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
-    """Runs recorded as committed by earlier ingest jobs of this warehouse."""
+def _ledger(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
     from stratus.session import path_exists
 
     path = f"{wh.root}/{LEDGER}"
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).select("run_id")
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
+def committed_runs(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
+    """Runs recorded as committed by earlier ingest jobs of this warehouse."""
+    ledger = _ledger(spark, wh)
+    return None if ledger is None else ledger.select("run_id")
+
+
+def next_staging_id(spark: SparkSession, wh: Warehouse, existing: DataFrame) -> int:
+    """The first id for new rows: one more than the largest stored id.
+
+    The ledger keeps the largest id each batch appended (written after the
+    append, so it never exceeds the true maximum).  Only staging rows at or
+    above that hint are examined; the predicate reaches the Parquet scan, whose
+    row-group statistics skip every older file, so this does not scan the whole
+    id column once a ledger exists.
+    """
+    ledger = _ledger(spark, wh)
+    hint = None if ledger is None else ledger.agg(F.max("max_id")).first()[0]
+    if hint is None:
+        return next_id(existing)
+    return next_id(existing.where(F.col("weather_dtl_id") >= F.lit(int(hint))))
+
+
+# Most distinct reading dates of a batch for which staging is pruned to exactly those dates.
+MAX_PRUNED_DATES = 10_000
+
+
+def staged_keys_for_batch(existing: DataFrame, rows: DataFrame) -> DataFrame:
+    """The slice of staging a batch can collide with: its reading dates (or its time range).
+
+    The batch's distinct reading dates are one row per date (bounded by the
+    calendar), so they are collected and become a partition filter on
+    ``reading_date``; a batch touching more dates falls back to its time range.
+    """
+    day = F.to_date(F.col("date_time"))
+    dates = [r[0] for r in rows.select(day.alias("d")).distinct().limit(MAX_PRUNED_DATES + 1).collect()]
+    if 0 < len(dates) <= MAX_PRUNED_DATES and "reading_date" in existing.columns:
+        return existing.where(F.col("reading_date").isin(dates))
+    bounds = rows.agg(F.min("unixtimestamp").alias("lo"), F.max("unixtimestamp").alias("hi")).first()
+    return I.staged_in_range(existing, bounds["lo"], bounds["hi"])
 
 
 def ingest_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, places: DataFrame, loaded_at,
@@ -63,17 +101,20 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, places: Dat
     if runs is not None:
         raw = raw.where(runs)
     rows = materialize(I.incoming_readings(raw, places), "ingest-batch")
-    bounds = rows.agg(F.min("unixtimestamp").alias("lo"), F.max("unixtimestamp").alias("hi")).first()
     existing = wh.read_staging()
-    if bounds["lo"] is None:
+    start = next_staging_id(spark, wh, existing)
+    if rows.isEmpty():
         appended = spark.createDataFrame([], existing.select(*STAGING_COLUMNS).schema)
     else:
-        keys = I.staged_in_range(existing, bounds["lo"], bounds["hi"])
+        keys = staged_keys_for_batch(existing, rows)
         appended = materialize(
-            I.new_staging_rows(rows, existing, next_id(existing), loaded_at, existing_keys=keys), "ingest-appended"
+            I.new_staging_rows(rows, existing, start, loaded_at, existing_keys=keys), "ingest-appended"
         )
         wh.append_staging(appended)
-    rows.select("run_id").distinct().write.mode("append").parquet(f"{wh.root}/{LEDGER}")
+    max_id = appended.agg(F.max("weather_dtl_id")).first()[0]
+    rows.select("run_id").distinct().withColumn(
+        "max_id", F.lit(int(max_id if max_id is not None else start - 1)).cast("bigint")
+    ).write.mode("append").parquet(f"{wh.root}/{LEDGER}")
     return appended
 
 
@@ -112,7 +153,7 @@ def ingest_and_refresh_reports(spark: SparkSession, tables_dir: str, loaded_at=D
     ingest_batch(spark, wh, raw, places, loaded_at)
     staging = wh.read_staging()
     wh.publish_report(MONTHLY_PEAK_TABLE, monthly_peak_report(staging), loaded_at)
-    wh.publish_report(DAILY_SUMMARY_TABLE, daily_summary_report(staging), loaded_at)
+    wh.publish_report(DAILY_SUMMARY_TABLE, daily_summary_report(staging, stage=materialize), loaded_at)
     return staging.select(
         "weather_dtl_id", "latitude", "longitude", "location", "unixtimestamp", "date_time", "temperature", "created_at"
     )

@@ -69,3 +69,19 @@ def test_failed_ingest_appends_nothing(spark, scratch):
         IG.ingest_batch(spark, wh, broken, places, LOADED)
     assert wh.read_staging().count() == load_table(spark, tables("sf0.01"), "weather_readings").count()
     assert IG.committed_runs(spark, wh) is None
+
+
+def test_next_id_survives_a_missing_ledger_entry(spark, scratch):
+    hist = load_table(spark, tables("sf0.001"), "weather_readings")
+    wh = Warehouse(spark, scratch, history=hist)
+    wh.create_tables()
+    top = hist.agg(F.max("weather_dtl_id")).first()[0]
+    assert IG.next_staging_id(spark, wh, wh.read_staging()) == top + 1
+    # The ledger says batches reached `top`, but a later append committed rows up to top + 50
+    # before its own ledger entry was written (a stop between the two writes).
+    spark.createDataFrame([(1, top)], "run_id bigint, max_id bigint").write.parquet(f"{scratch}/_ingest_ledger")
+    extra = hist.limit(50).withColumn("weather_dtl_id", F.monotonically_increasing_id() + F.lit(top + 1))
+    wh.append_staging(extra.select(*hist.columns))
+    real = wh.read_staging().agg(F.max("weather_dtl_id")).first()[0]
+    assert real > top
+    assert IG.next_staging_id(spark, wh, wh.read_staging()) == real + 1

@@ -5,7 +5,6 @@ import json
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from stratus.operators import climate as C
 from stratus.operators import payloads as P

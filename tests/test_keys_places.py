@@ -42,7 +42,6 @@ def test_delimited_round_trip(spark, scale, scratch):
 
 def test_delimited_text_survives(spark, scratch):
     from pyspark.sql import functions as F
-    from stratus.schemas import READING_COLUMNS
     from stratus.sinks.text import export_lines
     from stratus.sources.delimited import load_lines
 

@@ -85,3 +85,40 @@ def test_next_id_survives_a_missing_ledger_entry(spark, scratch):
     real = wh.read_staging().agg(F.max("weather_dtl_id")).first()[0]
     assert real > top
     assert IG.next_staging_id(spark, wh, wh.read_staging()) == real + 1
+
+
+def test_upsert_twice_equals_once(spark):
+    from stratus.operators import ingest as I
+    from stratus.operators.keys import next_id
+
+    scale = "sf0.001"
+    hist = load_table(spark, tables(scale), "weather_readings")
+    incoming = I.incoming_readings(load_table(spark, tables(scale), "raw_responses"),
+                                   load_table(spark, tables(scale), "places"))
+    once = I.merge_revisions(hist, incoming, next_id(hist), LOADED).cache()
+    twice = I.merge_revisions(once, incoming, next_id(once), LOADED)
+    cols = [c for c in once.columns if c not in ("weather_dtl_id", "created_at")]
+    assert once.select(*cols).exceptAll(twice.select(*cols)).count() == 0
+    assert twice.select(*cols).exceptAll(once.select(*cols)).count() == 0
+
+
+def test_refresh_publishes_reports_of_the_new_staging(spark, scratch):
+    from stratus.operators.reports import daily_summary_report
+    from stratus.schemas import DAILY_SUMMARY_COLUMNS, MONTHLY_PEAK_COLUMNS
+    from stratus.sinks.warehouse import DAILY_SUMMARY_TABLE
+
+    scale = "sf0.01"
+    staging = IG.ingest_and_refresh_reports(spark, tables(scale), warehouse_root=scratch)
+    hist_n = load_table(spark, tables(scale), "weather_readings").count()
+    assert staging.count() > hist_n
+    wh = Warehouse(spark, scratch, history=load_table(spark, tables(scale), "weather_readings"))
+    full = wh.read_staging()
+    for report, rows, cols in [(MONTHLY_PEAK_TABLE, monthly_peak_report(full), MONTHLY_PEAK_COLUMNS),
+                               (DAILY_SUMMARY_TABLE, daily_summary_report(full), DAILY_SUMMARY_COLUMNS)]:
+        published = wh.read_report(report)
+        assert published.select(*cols).exceptAll(rows.select(*cols)).count() == 0
+        assert rows.select(*cols).exceptAll(published.select(*cols)).count() == 0
+        n = published.count()
+        id_col = published.columns[0]
+        assert sorted(r[0] for r in published.select(id_col).collect()) == list(range(1, n + 1))
+        assert published.select("created_at").distinct().count() == 1

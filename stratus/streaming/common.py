@@ -48,13 +48,3 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = N
     if before is not None:
         df = df.where(F.col("batch") < before)
     return df
-
-
-def null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``left`` with no row of ``right`` equal on ``keys`` (NULL equal to NULL)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left_anti")

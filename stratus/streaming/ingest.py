@@ -22,24 +22,23 @@ DAYS_PER_RUN = 5
 
 
 def route_payloads(stream: DataFrame, checkpoint: str, accepted: str, rejected: str) -> None:
-    """Validate each response at its first delivery and route it to one of two sinks."""
-    spark = stream.sparkSession
+    """Validate each response at its first delivery and route it to one of two sinks.
+
+    Repeated deliveries of a response are identical copies, so Spark's
+    streaming ``dropDuplicates`` on ``response_id`` (state-store backed, no
+    watermark) passes exactly one delivery of each response across the whole
+    stream.  Each micro-batch then validates its new responses and writes them
+    to the two sinks under its batch id, so a replay replaces its own output.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("response_id").agg(
-            F.min_by(F.struct(*batch.columns), F.col("fetched_at")).alias("_r")
-        ).select("_r.*")
-        seen = [s for s in (read_batches(spark, accepted, before=batch_id),
-                            read_batches(spark, rejected, before=batch_id)) if s is not None]
-        for s in seen:
-            first = first.join(s.select("response_id"), "response_id", "left_anti")
-        checked = with_payload_reasons(first).drop("doc").withColumn("valid", F.size("reasons") == 0).persist()
+        checked = with_payload_reasons(batch).drop("doc").withColumn("valid", F.size("reasons") == 0).persist()
         write_batch(checked.where("valid").drop("reasons"), accepted, batch_id)
         write_batch(checked.where("NOT valid"), rejected, batch_id)
         checked.unpersist()
 
-    q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
-         .trigger(availableNow=True).start())
+    q = (stream.dropDuplicates(["response_id"]).writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(handle).trigger(availableNow=True).start())
     run_to_end(q)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.time import reading_date
 from stratus.schemas import NATURAL_KEY
-from stratus.streaming.common import null_safe_anti, read_batches, run_to_end, write_batch
+from stratus.streaming.common import read_batches, run_to_end, write_batch
 
 POINT = ["latitude", "longitude"]
 HEAT_ALERT_K = 308.15
@@ -39,39 +39,45 @@ def latest_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
     ).select(*keys, "_v.*")
 
 
-def first_seen(stream: DataFrame, keys: list[str], order: list[str], checkpoint: str, sink: str,
-               condition=None) -> None:
-    """Pass on, per key, only the first row in stream order; keys already passed stay blocked.
+def first_seen(stream: DataFrame, keys: list[str], order: list[str], columns: list[str], checkpoint: str,
+               sink: str, condition=None) -> None:
+    """Pass on, per key, only the first row in stream order.
 
-    Within a micro-batch the first row per key is chosen by ``order``; rows whose
-    key passed in an earlier batch are dropped by a null-safe anti join against
-    the earlier batches' output.  Batch outputs are replaced on replay, so a
-    restart neither repeats nor loses rows.
+    Stream order is ``order`` (the order rows are landed in), so the first row
+    of a key is its row with the smallest ``order``: a stateful streaming
+    aggregation (``min_by``, update mode, no watermark) keeps exactly that per
+    key in the state store, and a key is emitted in the micro-batch where it is
+    first seen.  Keys with NULL parts group together.  Each trigger's emitted
+    rows are written under its batch id, so a replay replaces them.
     """
-    spark = stream.sparkSession
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if condition is None else batch.where(condition)
-        first = rows.groupBy(*keys).agg(F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("_r")).select("_r.*")
-        earlier = read_batches(spark, sink, before=batch_id)
-        if earlier is not None:
-            first = null_safe_anti(first, earlier, keys)
-        write_batch(first, sink, batch_id)
-
-    q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    rows = stream if condition is None else stream.where(condition)
+    agg = rows.groupBy(*keys).agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("_r"))
+    q = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda df, bid: write_batch(df.select("_r.*"), sink, bid))
          .trigger(availableNow=True).start())
     run_to_end(q)
 
 
+def passed_rows(spark: SparkSession, sink: str, keys: list[str], order: list[str]) -> DataFrame:
+    """The first row per key among everything :func:`first_seen` emitted."""
+    out = read_batches(spark, sink).drop("batch")
+    return out.groupBy(*keys).agg(F.min_by(F.struct(*out.columns), F.struct(*order)).alias("_r")).select("_r.*")
+
+
+DEDUP_COLUMNS = ["weather_dtl_id", "latitude", "longitude", "unixtimestamp", "temperature", "created_at"]
+ALERT_COLUMNS = ["latitude", "longitude", "reading_date", "weather_dtl_id", "date_time", "temperature", "created_at"]
+STREAM_ORDER = ["created_at", "weather_dtl_id"]
+
+
 def dedup_readings(stream: DataFrame, checkpoint: str, sink: str) -> None:
     """Pass staged readings on while dropping any whose natural key has already passed."""
-    first_seen(stream, NATURAL_KEY, ["created_at", "weather_dtl_id"], checkpoint, sink)
+    first_seen(stream, NATURAL_KEY, STREAM_ORDER, DEDUP_COLUMNS, checkpoint, sink)
 
 
 def heat_alerts(stream: DataFrame, checkpoint: str, sink: str, threshold=HEAT_ALERT_K) -> None:
     """One alert per point and UTC day, for the first streamed reading at or above ``threshold``."""
     with_day = stream.withColumn("reading_date", reading_date("date_time"))
-    first_seen(with_day, POINT + ["reading_date"], ["created_at", "weather_dtl_id"], checkpoint, sink,
+    first_seen(with_day, POINT + ["reading_date"], STREAM_ORDER, ALERT_COLUMNS, checkpoint, sink,
                condition=F.col("temperature") >= F.lit(threshold))
 
 

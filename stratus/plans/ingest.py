@@ -65,25 +65,6 @@ def next_staging_id(spark: SparkSession, wh: Warehouse, existing: DataFrame) ->
     return next_id(existing.where(F.col("weather_dtl_id") >= F.lit(int(hint))))
 
 
-# Most distinct reading dates of a batch for which staging is pruned to exactly those dates.
-MAX_PRUNED_DATES = 10_000
-
-
-def staged_keys_for_batch(existing: DataFrame, rows: DataFrame) -> DataFrame:
-    """The slice of staging a batch can collide with: its reading dates (or its time range).
-
-    The batch's distinct reading dates are one row per date (bounded by the
-    calendar), so they are collected and become a partition filter on
-    ``reading_date``; a batch touching more dates falls back to its time range.
-    """
-    day = F.to_date(F.col("date_time"))
-    dates = [r[0] for r in rows.select(day.alias("d")).distinct().limit(MAX_PRUNED_DATES + 1).collect()]
-    if 0 < len(dates) <= MAX_PRUNED_DATES and "reading_date" in existing.columns:
-        return existing.where(F.col("reading_date").isin(dates))
-    bounds = rows.agg(F.min("unixtimestamp").alias("lo"), F.max("unixtimestamp").alias("hi")).first()
-    return I.staged_in_range(existing, bounds["lo"], bounds["hi"])
-
-
 def ingest_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, places: DataFrame, loaded_at,
                  runs: Column | None = None) -> DataFrame:
     """Append the new readings of ``raw`` to the warehouse's staging table and return them.
@@ -106,7 +87,7 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, places: Dat
     if rows.isEmpty():
         appended = spark.createDataFrame([], existing.select(*STAGING_COLUMNS).schema)
     else:
-        keys = staged_keys_for_batch(existing, rows)
+        keys = I.staged_keys_for_batch(existing, rows)
         appended = materialize(
             I.new_staging_rows(rows, existing, start, loaded_at, existing_keys=keys), "ingest-appended"
         )

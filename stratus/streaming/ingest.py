@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.operators.ingest import incoming_readings
+from stratus.operators.ingest import incoming_readings, staged_keys_for_batch
 from stratus.operators.keys import assign_ids, new_rows_anti_join, next_id
 from stratus.operators.payloads import with_payload_reasons
 from stratus.schemas import NATURAL_KEY, STAGING_COLUMNS
 from stratus.sinks.warehouse import audit_columns, Warehouse
+from stratus.session import materialize
 from stratus.streaming.common import read_batches, run_to_end, write_batch
 
 DAYS_PER_RUN = 5
@@ -97,18 +98,25 @@ def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: Dat
         appended_before = read_batches(spark, rows_root, before=batch_id)
         if appended_before is not None:
             existing = existing.unionByName(appended_before.select(*STAGING_COLUMNS, "reading_date"))
-        rows = incoming_readings(members.drop("completed_at"), places).join(
+        rows = materialize(incoming_readings(members.drop("completed_at"), places).join(
             runs.select("run_id", "completed_at"), "run_id"
-        )
-        fresh = new_rows_anti_join(rows, existing)
+        ), "stream-batch")
+        # Ids continue after the largest id recorded by earlier batches; only newer row
+        # groups of staging are examined (their statistics skip the rest).
+        hint = None if done is None else done.agg(F.max("max_id")).first()[0]
+        start = next_id(existing if hint is None else existing.where(F.col("weather_dtl_id") >= F.lit(int(hint))))
+        fresh = new_rows_anti_join(rows, staged_keys_for_batch(existing, rows))
         w = Window.partitionBy(*NATURAL_KEY)
         order = F.struct("completed_at", "run_id")
-        fresh = fresh.withColumn("_o", order).withColumn("_first", F.min("_o").over(w)).where(
-            F.col("_o") == F.col("_first")).drop("_o", "_first")
-        numbered = audit_columns(assign_ids(fresh, ["response_id", "hourly_pos"], next_id(existing)), loaded_at)
-        out = numbered.select(*STAGING_COLUMNS).withColumn("reading_date", F.to_date("date_time"))
+        fresh = materialize(fresh.withColumn("_o", order).withColumn("_first", F.min("_o").over(w)).where(
+            F.col("_o") == F.col("_first")).drop("_o", "_first"), "stream-new-rows")
+        numbered = audit_columns(assign_ids(fresh, ["response_id", "hourly_pos"], start), loaded_at)
+        out = materialize(numbered.select(*STAGING_COLUMNS).withColumn("reading_date", F.to_date("date_time")),
+                          "stream-appended")
         write_batch(out, rows_root, batch_id)
-        write_batch(runs.select("run_id", "completed_at"), done_root, batch_id)
+        top = out.agg(F.max("weather_dtl_id")).first()[0]
+        write_batch(runs.select("run_id", "completed_at").withColumn(
+            "max_id", F.lit(int(top if top is not None else start - 1)).cast("bigint")), done_root, batch_id)
         members.unpersist()
 
     q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)

@@ -88,9 +88,9 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, places: Dat
         appended = spark.createDataFrame([], existing.select(*STAGING_COLUMNS).schema)
     else:
         keys = I.staged_keys_for_batch(existing, rows)
-        appended = materialize(
-            I.new_staging_rows(rows, existing, start, loaded_at, existing_keys=keys), "ingest-appended"
-        )
+        # The new rows are materialised inside; numbering them is a cheap,
+        # deterministic step over that table, so it is not written separately.
+        appended = I.new_staging_rows(rows, existing, start, loaded_at, existing_keys=keys)
         wh.append_staging(appended)
     max_id = appended.agg(F.max("weather_dtl_id")).first()[0]
     rows.select("run_id").distinct().withColumn(

@@ -139,6 +139,7 @@ def test_payload_variants(spark, mutate, reasons):
 
 
 def test_payload_rejects_broken_bodies(spark):
+    # Made up for the test: a deliberately truncated body, an error body and a JSON array.
     bodies = [json.dumps(BODY)[:200], '{"cod": "400", "message": "wrong latitude"}', "[1, 2]"]
     got = {r.response_id: list(r.reasons) for r in P.validate_payloads(raw_of(spark, bodies)).collect()}
     assert got == {1: ["json"], 2: ["missing_key"], 3: ["json"]}

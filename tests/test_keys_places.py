@@ -46,6 +46,7 @@ def test_delimited_text_survives(spark, scratch):
     from stratus.sources.delimited import load_lines
 
     base = spark.read.parquet(f"{tables('sf0.001')}/weather_readings.parquet").limit(1)
+    # Made-up place names that exercise every escape of the line codec.
     texts = [None, "", "\\N", "\\174", "a|b", "line\nbreak", "cr\rhere", "trailing\\", "Münster"]
     rows = base.crossJoin(spark.createDataFrame([(t,) for t in texts], "t string")).withColumn("location", F.col("t"))
     export_lines(rows, f"{scratch}/t")

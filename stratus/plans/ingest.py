@@ -21,7 +21,7 @@ from stratus.operators.keys import new_rows_anti_join as _keys_anti
 from stratus.operators.payloads import checked_responses, flatten_hourly, valid_responses
 from stratus.plans.reports import DEFAULT_LOADED_AT
 from stratus.schemas import NATURAL_KEY, STAGING_COLUMNS
-from stratus.session import materialize, scratch_path, shared_dir
+from stratus.session import ScratchTables, scratch_path, shared_dir
 from stratus.sinks.warehouse import Warehouse
 from stratus.sources.tables import load_table
 
@@ -81,7 +81,8 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, places: Dat
         raw = raw.join(done, "run_id", "left_anti")
     if runs is not None:
         raw = raw.where(runs)
-    rows = materialize(I.incoming_readings(raw, places), "ingest-batch")
+    scratch = ScratchTables(spark)
+    rows = scratch(I.incoming_readings(raw, places), "ingest-batch")
     existing = wh.read_staging()
     start = next_staging_id(spark, wh, existing)
     if rows.isEmpty():
@@ -96,6 +97,9 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, places: Dat
     rows.select("run_id").distinct().withColumn(
         "max_id", F.lit(int(max_id if max_id is not None else start - 1)).cast("bigint")
     ).write.mode("append").parquet(f"{wh.root}/{LEDGER}")
+    # The parsed batch is no longer needed once the ledger is written (the
+    # returned rows are backed by the materialised new rows, which stay).
+    scratch.cleanup()
     return appended
 
 
@@ -134,7 +138,9 @@ def ingest_and_refresh_reports(spark: SparkSession, tables_dir: str, loaded_at=D
     ingest_batch(spark, wh, raw, places, loaded_at)
     staging = wh.read_staging()
     wh.publish_report(MONTHLY_PEAK_TABLE, monthly_peak_report(staging), loaded_at)
-    wh.publish_report(DAILY_SUMMARY_TABLE, daily_summary_report(staging, stage=materialize), loaded_at)
+    scratch = ScratchTables(spark)
+    wh.publish_report(DAILY_SUMMARY_TABLE, daily_summary_report(staging, stage=scratch), loaded_at)
+    scratch.cleanup()
     return staging.select(
         "weather_dtl_id", "latitude", "longitude", "location", "unixtimestamp", "date_time", "temperature", "created_at"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.operators import reports as R
 from stratus.plans.sql import exact_mean_sql
 from stratus.schemas import DAILY_SUMMARY_COLUMNS, MONTHLY_PEAK_COLUMNS
-from stratus.session import materialize, scratch_path
+from stratus.session import ScratchTables, scratch_path
 from stratus.sinks.warehouse import DAILY_SUMMARY_TABLE, MONTHLY_PEAK_TABLE, Warehouse
 from stratus.sources.tables import load_table
 
@@ -117,8 +117,11 @@ LEFT JOIN weather_readings maxt ON CAST(maxt.date_time AS DATE) = agg.d AND maxt
 def daily_summary_report(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
                          loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Daily mean and minimum with every coldest and hottest coordinate, published as a report table."""
-    rows = R.daily_summary_report(_readings(spark, tables_dir), stage=materialize)
-    return _publish(spark, DAILY_SUMMARY_TABLE, rows, DAILY_SUMMARY_COLUMNS, warehouse_root, loaded_at)
+    scratch = ScratchTables(spark)
+    rows = R.daily_summary_report(_readings(spark, tables_dir), stage=scratch)
+    published = _publish(spark, DAILY_SUMMARY_TABLE, rows, DAILY_SUMMARY_COLUMNS, warehouse_root, loaded_at)
+    scratch.cleanup()
+    return published
 
 
 DAILY_SUMMARY_FIRST_TIE_SQL = f"""

@@ -93,3 +93,29 @@ def materialize(df, name: str):
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+class ScratchTables:
+    """Materialise intermediate tables under the shared folder and remove them afterwards.
+
+    Use as ``stage(df, name)`` wherever :func:`materialize` fits; ``cleanup()``
+    deletes exactly the folders this object created, nothing else.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def __call__(self, df, name: str):
+        path = scratch_path(self.spark, name)
+        df.write.mode("errorifexists").parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def cleanup(self) -> None:
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        for path in self.paths:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+        self.paths = []

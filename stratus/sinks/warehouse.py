@@ -217,11 +217,12 @@ class Warehouse:
         """
         from stratus.operators.keys import assign_ids
 
-        from stratus.session import materialize
+        from stratus.session import ScratchTables
 
         id_col, data_cols = REPORTS[report]
         order = order_by or data_cols
-        staged_rows = materialize(rows.select(*data_cols), f"{report}-rows")
+        scratch = ScratchTables(self.spark)
+        staged_rows = scratch(rows.select(*data_cols), f"{report}-rows")
         numbered = assign_ids(
             staged_rows.withColumn("_order", F.struct(*order)),
             order=["_order"], start=1, id_col=id_col,
@@ -230,6 +231,7 @@ class Warehouse:
         target = f"{self.report_root(report)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
         audit_columns(numbered.select(id_col, *data_cols), loaded_at).write.mode("errorifexists").parquet(target)
         self._point_report(report, target)
+        scratch.cleanup()
         return target
 
     def read_report(self, report: str) -> DataFrame:

@@ -307,3 +307,38 @@ def location_feed_freshness(locations: DataFrame, raw: DataFrame, readings: Data
             "grid_latitude", "grid_longitude", "last_reading", F.coalesce("readings", F.lit(0)).alias("readings"),
         )
     )
+
+
+def run_completion_latency(raw: DataFrame, days: int = 5) -> DataFrame:
+    """Per run: when its first response landed, when it became complete, and repeated deliveries.
+
+    A run is complete once every day offset 1 to ``days`` has a response; it
+    completes at the earliest time by which all offsets have one (the latest of
+    the offsets' first landings).  ``completion_seconds`` is the time from the
+    first landing to completion, in whole seconds, rounded down; NULL while
+    the run is incomplete.  Two aggregations with partial aggregation (per run
+    and offset, then per run); a run holds a handful of rows.
+    """
+    per_day = raw.groupBy("run_id", "days_back").agg(
+        F.min("fetched_at").alias("_first_at"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("response_id").alias("_responses"),
+        F.first("location_id", ignorenulls=True).alias("_location"),
+    )
+    in_range = F.col("days_back").between(1, days)
+    runs = per_day.groupBy("run_id").agg(
+        F.first("_location", ignorenulls=True).alias("location_id"),
+        F.sum("_responses").alias("responses"),
+        (F.sum("_rows") - F.sum("_responses")).alias("redeliveries"),
+        F.count_distinct(F.when(in_range, F.col("days_back"))).alias("_days"),
+        F.min("_first_at").alias("first_landed_at"),
+        F.max(F.when(in_range, F.col("_first_at"))).alias("_last_first"),
+    )
+    complete = F.col("_days") == days
+    micros = F.expr("timestampdiff(MICROSECOND, first_landed_at, _last_first)")
+    return runs.select(
+        "run_id", "location_id", "responses", "redeliveries",
+        F.col("_days").cast("int").alias("days_present"), complete.alias("complete"), "first_landed_at",
+        F.when(complete, F.col("_last_first")).alias("completed_at"),
+        F.when(complete, F.floor(micros / F.lit(1_000_000.0)).cast("bigint")).alias("completion_seconds"),
+    )

@@ -179,3 +179,10 @@ def test_location_feed_freshness(spark, scale):
             point = (brute.r7(doc["lat"]), brute.r7(doc["lon"]))
             assert (g.grid_latitude, g.grid_longitude) == point
             assert (g.last_reading, g.readings) == last_reading.get(point, (None, 0))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_run_completion_latency_matches_sql(spark, scale):
+    from tests.oracle import compare
+
+    compare(PP.run_completion_latency(spark, tables(scale)), PP.RUN_COMPLETION_LATENCY_SQL, scale)

@@ -5,8 +5,12 @@ HTTP status and body.  Rows with the same ``response_id`` are repeated
 deliveries of one response.  A run (``run_id``) asks for one location's
 previous five days; it loads only if all of its responses are valid.
 
-Checks run row by row before any shuffle; only small columns travel through
-the exchanges that remove repeated deliveries and combine responses by run.
+Repeated deliveries are identical rows, so they are removed with a hash
+``distinct`` on the raw rows, partitioned by run: the same exchange then serves
+the window that decides whether a whole run is valid, and each body is parsed
+once, after the copies are gone.  Jobs that need only small columns (the
+validation report, the rejection summary) check rows before the exchange and
+shuffle only ids and reasons.
 """
 
 from __future__ import annotations
@@ -106,10 +110,26 @@ def run_validity(responses: DataFrame) -> DataFrame:
     return responses.groupBy("run_id").agg(F.bool_and(F.size("reasons") == 0).alias("run_valid"))
 
 
+def response_reasons(raw: DataFrame, extra: tuple[str, ...] = (), by_run: bool = False) -> DataFrame:
+    """``response_id``, ``run_id``, ``extra`` columns and ``reasons``, one row per response.
+
+    Each delivered row is checked where it lies, then only these small columns
+    are deduplicated, so bodies never cross an exchange.  With ``by_run`` the
+    small rows are hash-partitioned by ``run_id``, which the deduplication and
+    any later per-run window both reuse.
+    """
+    small = with_payload_reasons(raw).select("response_id", "run_id", *extra, "reasons")
+    if by_run:
+        small = small.repartition("run_id")
+    return small.distinct()
+
+
 def validate_payloads(raw: DataFrame) -> DataFrame:
     """One row per response: ``response_id, run_id, valid, run_valid, reasons``."""
-    return checked_responses(raw).select(
-        "response_id", "run_id", (F.size("reasons") == 0).alias("valid"), "run_valid", "reasons",
+    checked = response_reasons(raw, by_run=True)
+    run_ok = F.bool_and(F.size("reasons") == 0).over(Window.partitionBy("run_id"))
+    return checked.select(
+        "response_id", "run_id", (F.size("reasons") == 0).alias("valid"), run_ok.alias("run_valid"), "reasons",
     )
 
 
@@ -223,9 +243,7 @@ def retry_rejected_requests(raw: DataFrame) -> DataFrame:
 
 def payload_rejection_summary(raw: DataFrame) -> DataFrame:
     """Rejected responses per landing year, month and reason, with the runs affected."""
-    per_response = checked_responses(raw, by_run=False).select(
-        "response_id", "run_id", F.col("fetched_at").alias("first_fetched"), "reasons"
-    )
+    per_response = response_reasons(raw, extra=("fetched_at",)).withColumnRenamed("fetched_at", "first_fetched")
     return (
         per_response.select(
             "response_id", "run_id",

@@ -66,3 +66,58 @@ def test_conform_types_rejects_bad_values(spark):
         df = spark.createDataFrame([bad], "atm_pressure_hpa string, temperature string, timezone string")
         with pytest.raises(Exception):
             conform_types(df).collect()
+
+
+_readings = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3), st.integers(0, 5),
+                               st.one_of(st.none(), st.sampled_from(["270.00", "275.50", "280.00"]))),
+                     min_size=1, max_size=25)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_readings)
+def test_reports_match_a_plain_model(spark, items):
+    """Random made-up readings: (point, day, hour, temperature) on a tiny grid with many ties."""
+    import datetime as dt
+    from collections import Counter
+    from decimal import Decimal, ROUND_HALF_UP
+
+    from stratus.schemas import STAGING_SCHEMA
+
+    points = [(Decimal("1.0000000"), Decimal("2.0000000")), (Decimal("1.0000000"), Decimal("3.0000000")),
+              (Decimal("4.0000000"), Decimal("2.0000000"))]
+    rows = []
+    for i, (p, d, h, t) in enumerate(items, start=1):
+        when = dt.datetime(2024, 1 + d % 2, 1 + d, h)
+        rec = {f.name: None for f in STAGING_SCHEMA.fields}
+        rec.update(weather_dtl_id=i, latitude=points[p][0], longitude=points[p][1], location=f"P{p}",
+                   unixtimestamp=i, date_time=when, sunrise=when, sunset=when,
+                   temperature=None if t is None else Decimal(t), is_active=True, created_at=when)
+        rows.append(tuple(rec[f.name] for f in STAGING_SCHEMA.fields))
+    df = spark.createDataFrame(rows, STAGING_SCHEMA)
+
+    by_day = {}
+    for (p, d, h, t), r in zip(items, rows):
+        by_day.setdefault(r[7].date(), []).append((points[p], None if t is None else Decimal(t)))
+    want = Counter()
+    for day, vals in by_day.items():
+        temps = [t for _, t in vals if t is not None]
+        if not temps:
+            want[(day, None, None, None, None, None, None)] += 1
+            continue
+        avg = (sum(temps) / len(temps)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        lo, hi = min(temps), max(temps)
+        for a, ta in vals:
+            for b, tb in vals:
+                if ta == lo and tb == hi:
+                    want[(day, avg, lo, a[0], a[1], b[0], b[1])] += 1
+    got = Counter(tuple(r) for r in R.daily_summary_report(df).collect())
+    assert got == want
+
+    peaks = set()
+    for (p, d, h, t), r in zip(items, rows):
+        if t is None:
+            continue
+        group = [x for x, rr in zip(items, rows) if x[0] == p and rr[7].month == r[7].month and x[3] is not None]
+        if Decimal(t) == max(Decimal(x[3]) for x in group):
+            peaks.add((points[p][0], points[p][1], f"P{p}", r[7].date(), Decimal(t)))
+    assert set(tuple(r) for r in R.monthly_peak_report(df).collect()) == peaks

@@ -43,9 +43,17 @@ def incoming_readings(raw: DataFrame, places: DataFrame | None, runs_must_be_val
     return flatten_hourly(responses, keep=["response_id", "run_id", "fetched_at", "location"])
 
 
-def first_run_rows(rows: DataFrame, run_col: str = "run_id") -> DataFrame:
-    """Keep the rows of the earliest run that carries each natural key (all its repeats)."""
+def first_run_rows(rows: DataFrame, run_col: str = "run_id", one_per_key: bool = False) -> DataFrame:
+    """Keep the rows of the earliest run that carries each natural key (all its repeats).
+
+    With ``one_per_key``, repeats inside that run are dropped too, keeping the
+    row of the smallest response id and hourly position.  Either way it is one
+    window over the natural key.
+    """
     w = Window.partitionBy(*NATURAL_KEY)
+    if one_per_key:
+        order = F.struct(run_col, "response_id", "hourly_pos")
+        return rows.withColumn("_first", F.min(order).over(w)).where(order == F.col("_first")).drop("_first")
     return rows.withColumn("_first_run", F.min(run_col).over(w)).where(
         F.col(run_col) == F.col("_first_run")
     ).drop("_first_run")
@@ -85,11 +93,12 @@ def staged_keys_for_batch(existing: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def new_staging_rows(rows: DataFrame, existing: DataFrame, start, loaded_at,
-                     existing_keys: DataFrame | None = None) -> DataFrame:
+                     existing_keys: DataFrame | None = None, one_per_key: bool = False) -> DataFrame:
     """Number and stamp the rows that the batch appends.
 
     The new rows are materialised before numbering, since the numbering reads
-    them twice.
+    them twice.  ``one_per_key`` also drops repeats of a key inside its run
+    (by default every repeat loads).
 
     ``rows`` are incoming readings (with ``response_id``, ``hourly_pos``,
     ``run_id``); ``existing_keys`` may be a pruned slice of staging that holds
@@ -98,7 +107,7 @@ def new_staging_rows(rows: DataFrame, existing: DataFrame, start, loaded_at,
     from stratus.session import materialize
 
     keys = existing if existing_keys is None else existing_keys
-    fresh = materialize(first_run_rows(new_rows_anti_join(rows, keys)), "ingest-new-rows")
+    fresh = materialize(first_run_rows(new_rows_anti_join(rows, keys), one_per_key=one_per_key), "ingest-new-rows")
     numbered = assign_ids(fresh, order=["response_id", "hourly_pos"], start=start)
     return audit_columns(numbered, loaded_at).select(*STAGING_COLUMNS)
 

@@ -66,11 +66,12 @@ def next_staging_id(spark: SparkSession, wh: Warehouse, existing: DataFrame) ->
 
 
 def ingest_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, places: DataFrame, loaded_at,
-                 runs: Column | None = None) -> DataFrame:
+                 runs: Column | None = None, one_per_key: bool = False) -> DataFrame:
     """Append the new readings of ``raw`` to the warehouse's staging table and return them.
 
     Runs already recorded in the warehouse's ledger are skipped; ``runs``
-    optionally limits the batch to some runs.  The append is one write job,
+    optionally limits the batch to some runs; ``one_per_key`` also drops
+    repeats of a key inside one run (by default each repeat loads).  The append is one write job,
     so a failure leaves staging unchanged; the ledger is written after it.  If
     a job stops between the two, a restart re-reads those runs but appends
     nothing for them, because their keys are staged by then.
@@ -91,7 +92,7 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, places: Dat
         keys = I.staged_keys_for_batch(existing, rows)
         # The new rows are materialised inside; numbering them is a cheap,
         # deterministic step over that table, so it is not written separately.
-        appended = I.new_staging_rows(rows, existing, start, loaded_at, existing_keys=keys)
+        appended = I.new_staging_rows(rows, existing, start, loaded_at, existing_keys=keys, one_per_key=one_per_key)
         wh.append_staging(appended)
     max_id = appended.agg(F.max("weather_dtl_id")).first()[0]
     rows.select("run_id").distinct().withColumn(

@@ -117,3 +117,18 @@ def test_assign_staging_ids_repeatable(spark, scale):
     start = spark.read.parquet(f"{tables(scale)}/weather_readings.parquet").agg(F.max("weather_dtl_id")).first()[0] + 1
     assert sorted(ids) == list(range(start, start + len(ids)))
     assert len(ids) == IG.new_rows_anti_join(spark, tables(scale)).count()
+
+
+def test_ingest_one_per_key_option(spark, scratch):
+    from stratus.sinks.warehouse import Warehouse
+    from stratus.sources.tables import load_table
+
+    scale = "odd"
+    wh = Warehouse(spark, scratch, history=load_table(spark, tables(scale), "weather_readings"))
+    wh.create_tables()
+    rows = IG.ingest_batch(spark, wh, load_table(spark, tables(scale), "raw_responses"),
+                           load_table(spark, tables(scale), "places"), IG.DEFAULT_LOADED_AT, one_per_key=True)
+    want, _ = brute.ingest(tables(scale))
+    keys = {(w["latitude"], w["longitude"], w["unixtimestamp"]) for w in want}
+    got = [(r.latitude, r.longitude, r.unixtimestamp) for r in rows.collect()]
+    assert len(got) == len(set(got)) and set(got) == keys

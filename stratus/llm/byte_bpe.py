@@ -65,7 +65,7 @@ def encode_column(spark: SparkSession, text: Column | str, vocabulary: str, with
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     kind = "struct<ids array<int>, starts array<int>>" if with_starts else "array<int>"
-    return F.arrow_udf(encode, kind)(text)
+    return F.arrow_udf(encode, kind).asNondeterministic()(text)
 
 
 def decode_column(spark: SparkSession, ids: Column | str, vocabulary: str) -> Column:

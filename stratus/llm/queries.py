@@ -2,22 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import byte_bpe, grammar, packing, rules, simhash
+from stratus.llm import byte_bpe, grammar, language, neighbours, packing, rules, simhash, toxicity, vector_search, web_text
 from stratus.llm.tokens import tokenizer_file
 from stratus.session import materialize, scratch_path
 
 SEQUENCE_TOKENS = 2048
 SHINGLE_WORDS = 4
 FINGERPRINT_RADIUS = 4
+LEAST_SCORE = 0.3  # from which a document counts as having the label
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training, by the remainder of its id's checksum."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def neighbour_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document by the votes of its nearest labelled documents; a fifth is held out."""
+    documents, labels, out = table(spark, tables, "documents"), table(spark, tables, "labels"), held_out(5, 0)
+    model = neighbours.fit_neighbours(documents, labels.filter(~out))
+    scored = documents.select("doc_id", out.alias("held_out"), neighbours.quality_score(model, documents, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_SCORE).cast("int"))
+
+
+def toxic_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document and its toxic passages; a quarter is held out."""
+    documents, labels, out = table(spark, tables, "documents"), table(spark, tables, "labels"), held_out(4, 2)
+    model = toxicity.fit_toxicity(documents, labels.filter(~out))
+    scored = documents.select("doc_id", out.alias("held_out"), model.column("text").alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= LEAST_SCORE).cast("int").alias("predicted"), "found.passages")
+
+
+def languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document; a quarter is held out."""
+    documents, out = table(spark, tables, "documents"), held_out(4, 2)
+    model = language.fit_languages(documents.filter(~out))
+    return documents.select("doc_id", out.alias("held_out"), model.column("text").alias("found")).select("doc_id", "held_out", "found.*")
+
+
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Rule statistics of every document and whether the rules and the isolation forest keep it."""
     documents = table(spark, tables, "documents").select("doc_id", rules.rule_counts("text").alias("counts"))
@@ -27,6 +56,19 @@ def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
                          rules.base_failed("counts").alias("base_failed"), model.kept("counts").alias("kept"))
 
 
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five vectors most like each fiftieth one, by exact search over all."""
+    return vector_search.top_k(table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, tables, "pages")
+    model = web_text.fit_pages(pages)
+    texts = pages.select("page_id", "url", model.column("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_files(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as grammar-compressed token ids and list what the files hold."""
     path = scratch_path(spark, "token-files")

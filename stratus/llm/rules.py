@@ -62,7 +62,7 @@ def rule_counts(text: Column | str) -> Column:
         return pa.StructArray.from_arrays([pa.array(column) for column in counts.T], names=list(COUNTS))
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, ", ".join(f"{name} long" for name in COUNTS))(text)
+    return F.arrow_udf(run, ", ".join(f"{name} long" for name in COUNTS)).asNondeterministic()(text)
 
 
 def base_failed(counts: str) -> Column:

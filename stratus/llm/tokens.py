@@ -108,13 +108,14 @@ class TextEncoder:
         self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, text: str) -> list[int]:
-        if text.isascii():
-            text = text.lower() if self.normalizer else text
-            word = text[1:] if self.keeps_spaces and text[:1] == " " else text
-            if word.isalpha():
-                return [token.id for token in self.tokenize(word if word is text else self.space + word)]
-        elif self.normalizer:
-            text = self.normalizer.normalize_str(text)
+        word = text[1:] if self.keeps_spaces and text[:1] == " " else text
+        if word.isalpha() and (word.isascii() or max(word) <= "\xff"):  # one match, and nothing but case to normalize
+            shown = word.lower() if self.normalizer else word
+            if not word.isascii():
+                shown = shown.encode().decode("latin-1").translate(self.shown)
+            return [token.id for token in self.tokenize(shown if word is text else self.space + shown)]
+        if self.normalizer:
+            text = text.lower() if text.isascii() else self.normalizer.normalize_str(text)
         return [token.id for match in self.findall(text)
                 for token in self.tokenize(match.encode().decode("latin-1").translate(self.shown))]
 

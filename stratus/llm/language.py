@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.arrays import filled, run_sums, slices
+from stratus.llm.arrays import filled, offsets, run_sums, slices
 from stratus.llm.samples import coded_words, labelled_sample
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 5_000
 WORDS, GRAMS = 50_000, 50_000  # most frequent ones kept, over all languages
 LONGEST_GRAM = 4
 FEWEST_USES = 5
@@ -33,17 +34,18 @@ class LanguageModel:
     """Log frequencies per language of words (``terms[0]``) and of n-grams by their size."""
 
     languages: list[str]
-    terms: list[dict[str, np.ndarray]]
+    terms: list[dict[str, int]]  # rows of ``log``
+    log: np.ndarray  # [term, language]
 
-    def word_score(self, word: str) -> np.ndarray | None:
-        """Log frequency of a word in each language, or the mean of its longest known n-grams; None if nothing is known."""
+    def rows_of(self, word: str) -> list[int]:
+        """The terms whose mean log frequency scores a word: itself, or its longest known n-grams."""
         if (known := self.terms[0].get(word)) is not None:
-            return known
+            return [known]
         for size in range(LONGEST_GRAM, 0, -1):
             table = self.terms[size]
             if found := [table[gram] for gram in grams(word, size) if gram in table]:
-                return sum(found) / len(found)
-        return None
+                return found
+        return []
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest language of each text, as an index, and its probability.
@@ -51,12 +53,13 @@ class LanguageModel:
         An index of -1 stands for a text without letters, or when no language was learned.
         """
         words, codes, ends = coded_words(texts)
-        neutral = np.zeros(len(self.languages))
-        table = np.array([self.word_score(word) if word else neutral for word in words] or [neutral], dtype=object)
-        scores = np.stack([neutral if row is None else row for row in table]) if table.ndim == 1 else table.astype(float)
-        sums = run_sums(scores[codes], ends)
         if not self.languages:
             return np.full(len(texts), -1), np.zeros(len(texts))
+        rows = [self.rows_of(word) if word else [] for word in words]
+        counts = np.fromiter(map(len, rows), np.int64, len(rows))
+        known = self.log[np.fromiter(chain.from_iterable(rows), np.int64, int(counts.sum()))]
+        scores = run_sums(known, offsets(counts)) / np.maximum(counts, 1)[:, None]
+        sums = run_sums(scores[codes], ends)
         odds = np.exp(sums - sums.max(axis=1, keepdims=True))
         best = np.where(np.diff(ends) > 0, sums.argmax(axis=1), -1)
         return best, np.where(best >= 0, odds.max(axis=1) / odds.sum(axis=1), 0.0)
@@ -110,10 +113,11 @@ def fit_languages(docs: DataFrame, label: str = "lang") -> LanguageModel:
     kept = [row for kind, most in (("size = 0", WORDS), ("size > 0", GRAMS))
             for row in by_term.filter(kind).orderBy(F.desc("all"), "term", "size").limit(most).collect()]
     languages = sorted({language for row in kept for language in row["n"]})
-    terms: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]
-    for size, table in enumerate(terms):
+    terms: list[dict[str, int]] = []
+    logs: list[np.ndarray] = []
+    for size in range(LONGEST_GRAM + 1):
         rows = [row for row in kept if row["size"] == size]
         counts_ = np.array([[row["n"].get(language, 0) for language in languages] for row in rows], float).reshape(len(rows), len(languages))
-        log = np.log((counts_ + 0.5) / (counts_.sum(axis=0) + 0.5 * len(rows) + 0.5))
-        table.update(zip([row["term"] for row in rows], log))
-    return LanguageModel(languages, terms)
+        terms.append({row["term"]: i for i, row in enumerate(rows, sum(map(len, logs)))})
+        logs.append(np.log((counts_ + 0.5) / (counts_.sum(axis=0) + 0.5 * len(rows) + 0.5)))
+    return LanguageModel(languages, terms, np.concatenate(logs))

@@ -23,7 +23,7 @@ from stratus.llm.arrays import filled, slices
 from stratus.llm.samples import coded_words, labelled_sample
 from stratus.session import materialize
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 TERMS = 20_000  # the most telling ones are kept
 SHORTEST_STEM = 4
 PRIOR_DOCS = 50.0  # weight of the Dirichlet prior
@@ -67,12 +67,15 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
 @dataclass
 class ToxicityModel:
     weights: dict[str, tuple[float, float]]  # term: log-odds and their distance from 0 in standard errors
+    openings: frozenset[str]  # with which all terms begin
     decay: float = 1.0  # of the chance of a score by accident
     slope: float = 1.0  # from surprise to log-odds of a toxic document
     shift: float = 0.0
 
     def word_score(self, word: str) -> float:
         """The log-odds of the word's most certain term."""
+        if (word + "$")[:SHORTEST_STEM] not in self.openings:
+            return NEUTRAL
         if not any(found := [self.weights[term] for term in terms_of(word) if term in self.weights]):
             return NEUTRAL
         return max(found, key=lambda weight: weight[1])[0]
@@ -129,11 +132,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from at most ``SAMPLE_ROWS`` documents with a label ``toxic`` (1 or 0).
 
     Four fifths of them give the words' log-odds, the rest calibrate the
-    scores.  Without toxic examples every score is 0.
+    scores.  Texts whose longest word is the same count once, since the words
+    of a text with many copies would seem telling.  Without toxic examples every score is 0.
     """
     sample = labelled_sample(docs, labels, "toxic", SAMPLE_ROWS).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5)))
 
-    learned = sample.filter("part > 0").select("text", (F.col("label") > 0).cast("int").alias("toxic"))
+    longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda word: F.struct(F.length(word), word)))
+    once = sample.filter("part > 0").withColumn("longest", longest).dropDuplicates(["longest", "label"])
+    learned = once.select("text", (F.col("label") > 0).cast("int").alias("toxic"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
@@ -150,14 +156,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                          .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "toxic-terms")
     totals = {row["term"]: row for row in counts.filter(F.col("term").isin(DOCS, ALL_WORDS)).collect()}
     if not totals or not all(totals[DOCS][1:]):
-        return ToxicityModel({}, shift=-500.0)
+        return ToxicityModel({}, frozenset(), shift=-500.0)
     toxic, other = F.col("toxic"), F.col("other")
     prior = PRIOR_DOCS * (toxic + other) / (1 + sum(totals[DOCS][1:]))
     log_odds = (F.log((toxic + prior) / (totals[DOCS]["toxic"] - toxic + PRIOR_DOCS - prior))
                 - F.log((other + prior) / (totals[DOCS]["other"] - other + PRIOR_DOCS - prior)))
     telling = (counts.filter(~F.col("term").isin(DOCS, ALL_WORDS)).select("term", log_odds.alias("weight"), F.sqrt(1 / (toxic + prior) + 1 / (other + prior)).alias("error"), (other + 0.5).alias("uses"))
                .withColumn("z", F.col("weight") / F.col("error")).filter((F.col("z") >= LEAST_Z) & (F.col("weight") >= LEAST_WEIGHT)).orderBy(F.desc("z"), "term").limit(TERMS).collect())
-    model = ToxicityModel({row["term"]: (row["weight"], row["z"]) for row in telling})
+    model = ToxicityModel({row["term"]: (row["weight"], row["z"]) for row in telling}, frozenset(row["term"][:SHORTEST_STEM] for row in telling))
     chances = np.array([row["uses"] for row in telling]) / max(totals[ALL_WORDS]["other"], 1)
     model.decay = decay_of(np.array([row["weight"] for row in telling]), chances)
     judged = sample.filter("part = 0").select(model.column("text").alias("found"), F.col("label")).select("found.surprise", "label").collect()

@@ -69,25 +69,12 @@ def staged_in_range(existing: DataFrame, lo_epoch, hi_epoch) -> DataFrame:
     if "reading_date" in existing.columns:
         lo_d = F.to_date(epoch_to_utc(F.lit(lo_epoch)))
         hi_d = F.to_date(epoch_to_utc(F.lit(hi_epoch)))
-        out = out.where(F.col("reading_date").between(lo_d, hi_d))
+        out = out.where(F.col("reading_date").between(lo_d, hi_d) | F.col("reading_date").isNull())
     return out
 
 
-# Most distinct reading dates of a batch for which staging is pruned to exactly those dates.
-MAX_PRUNED_DATES = 10_000
-
-
 def staged_keys_for_batch(existing: DataFrame, rows: DataFrame) -> DataFrame:
-    """The slice of staging a batch can collide with: its reading dates (or its time range).
-
-    The batch's distinct reading dates are one row per date (bounded by the
-    calendar), so they are collected and become a partition filter on
-    ``reading_date``; a batch touching more dates falls back to its time range.
-    """
-    day = F.to_date(F.col("date_time"))
-    dates = [r[0] for r in rows.select(day.alias("d")).distinct().limit(MAX_PRUNED_DATES + 1).collect()]
-    if 0 < len(dates) <= MAX_PRUNED_DATES and "reading_date" in existing.columns:
-        return existing.where(F.col("reading_date").isin(dates))
+    """The slice of staging a batch can collide with: that of its time range."""
     bounds = rows.agg(F.min("unixtimestamp").alias("lo"), F.max("unixtimestamp").alias("hi")).first()
     return staged_in_range(existing, bounds["lo"], bounds["hi"])
 

@@ -153,6 +153,13 @@ def climate_clusters(readings: DataFrame, k: int = 4) -> tuple[object, DataFrame
     return model, out
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join in which a missing key matches a missing key."""
+    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys]
+    return left.join(renamed, same).drop(*[f"_right_{key}" for key in keys])
+
+
 ANOMALY_MEASURES = ["temperature", "atm_pressure_hpa", "humidity_percent", "wind_speed", "dew_point"]
 
 
@@ -169,12 +176,12 @@ def reading_anomalies(readings: DataFrame, threshold: float = 6.0) -> DataFrame:
     med = base.groupBy(*POINT, "_m").agg(*[
         F.percentile_approx(_num(c), 0.5, 1000).alias(f"_med_{c}") for c in ANOMALY_MEASURES
     ])
-    with_med = base.join(med, POINT + ["_m"])
+    with_med = _join_null_safe(base, med, POINT + ["_m"])
     dev = with_med.groupBy(*POINT, "_m").agg(*[
         F.percentile_approx(F.abs(_num(c) - F.col(f"_med_{c}")), 0.5, 1000).alias(f"_mad_{c}")
         for c in ANOMALY_MEASURES
     ])
-    joined = with_med.join(dev, POINT + ["_m"])
+    joined = _join_null_safe(with_med, dev, POINT + ["_m"])
     scores = []
     for c in ANOMALY_MEASURES:
         scale = F.greatest(F.col(f"_mad_{c}") * 1.4826, F.lit(1e-6))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.geo import EARTH_RADIUS_KM, haversine_km
+from stratus.operators.graph import connected_components
 
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
@@ -89,16 +90,15 @@ def nearest_point(queries: DataFrame, candidates: DataFrame, qid: str,
     return out.select(qid, "latitude", "longitude", "distance_km")
 
 
-def proximity_components(points: DataFrame, link_km: float = 25.0, max_rounds: int = 200) -> DataFrame:
+def proximity_components(points: DataFrame, link_km: float = 25.0) -> DataFrame:
     """Connected components of points linked by great-circle distance at most ``link_km``.
 
     Points are bucketed into cubes whose diagonal is one link long, so all
     points of a cube are linked to each other without being compared.  Only
     points of different cubes at most two cube steps apart are compared (a
     link can span at most that many), giving links between cubes.  Components
-    of the cube graph are found by propagating the smallest point (latitude,
-    then longitude) along links until no label changes; every round is
-    checkpointed to keep lineage short.
+    of the cube graph take few rounds even for long chains, and are named by
+    their smallest point (latitude, then longitude).
 
     Returns ``latitude, longitude, component_latitude, component_longitude,
     component_size``.
@@ -121,23 +121,11 @@ def proximity_components(points: DataFrame, link_km: float = 25.0, max_rounds: i
     pairs = probe.join(nodes.select("latitude", "longitude", "_cell"), "_cell")
     links = pairs.where(
         haversine_km(F.col("_plat"), F.col("_plon"), F.col("latitude"), F.col("longitude")) <= F.lit(link_km)
-    ).select(F.col("_from").alias("_a"), F.col("_cell").alias("_b")).distinct().checkpoint()
-    both = links.unionByName(links.select(F.col("_b").alias("_a"), F.col("_a").alias("_b")))
-
-    labels = cells.checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("_cell", "_a"), "_a").groupBy(
-            F.col("_b").alias("_cell")).agg(F.min("_label").alias("_offer"))
-        updated = labels.join(offered, "_cell", "left").select(
-            "_cell", F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias("_new"),
-            "_label",
-        ).checkpoint()
-        changed = updated.where(F.col("_new") != F.col("_label")).limit(1).count()
-        labels = updated.select("_cell", F.col("_new").alias("_label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("proximity components did not converge")
+    ).select(F.col("_from").alias("a"), F.col("_cell").alias("b"))
+    reached = connected_components(links).select(F.col("id").alias("_cell"), "component")
+    cells = cells.join(reached, "_cell", "left").withColumn("component", F.coalesce("component", "_cell"))
+    lowest = cells.groupBy("component").agg(F.min("_label").alias("_label"))
+    labels = cells.drop("_label").join(lowest, "component").drop("component")
     labelled = nodes.join(labels, "_cell")
     sizes = labelled.groupBy("_label").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "_label").select(

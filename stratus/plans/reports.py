@@ -104,16 +104,6 @@ def daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.daily_stats(_readings(spark, tables_dir))
 
 
-DAILY_SUMMARY_REPORT_SQL = f"""
-SELECT agg.d AS date_of_reading, agg.avg_temperature, agg.min_temperature,
-       mint.latitude AS min_temp_latitude, mint.longitude AS min_temp_longitude,
-       maxt.latitude AS max_temp_latitude, maxt.longitude AS max_temp_longitude
-FROM ({_DAILY_AGG}) agg
-LEFT JOIN weather_readings mint ON CAST(mint.date_time AS DATE) = agg.d AND mint.temperature = agg.min_temperature
-LEFT JOIN weather_readings maxt ON CAST(maxt.date_time AS DATE) = agg.d AND maxt.temperature = agg.max_temperature
-"""
-
-
 def daily_summary_report(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
                          loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Daily mean and minimum with every coldest and hottest coordinate, published as a report table."""

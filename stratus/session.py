@@ -8,7 +8,7 @@ unset (a laptop or a test) is a private folder created and registered.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -39,8 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` when the cluster names one (Spark applies it
     when the context starts).  Otherwise a new private folder is created and
-    registered with ``SparkContext.setCheckpointDir``, which is only
-    appropriate for single-machine runs.
+    registered with ``SparkContext.setCheckpointDir`` if the master is local;
+    on a cluster each executor would write to its own disk, so that is an error.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
@@ -48,6 +48,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share; the master is {master}")
     private = tempfile.mkdtemp(prefix="stratus-")
     spark.sparkContext.setCheckpointDir(private)
     return private
@@ -58,28 +61,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    """True for plain filesystem paths (no URI scheme or ``file:``)."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's filesystem for any scheme."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a path exists on the filesystem that Spark itself would read it from."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def materialize(df, name: str):

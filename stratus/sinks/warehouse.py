@@ -28,6 +28,7 @@ from stratus.schemas import (
     DAILY_SUMMARY_COLUMNS, MONTHLY_PEAK_COLUMNS, STAGING_COLUMNS, STAGING_FIELDS, TEXT_LIMITS,
 )
 from stratus.session import path_exists
+from stratus.streaming.common import read_batches
 
 STAGING_TABLE = "stg_weather_detail_info"
 MONTHLY_PEAK_TABLE = "agg_max_temp_location"
@@ -78,11 +79,12 @@ def _by_date(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     slices = dated.groupBy("reading_date").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_slices")
     )
-    salted = dated.join(F.broadcast(slices), "reading_date").withColumn(
+    same_date = F.col("reading_date").eqNullSafe(F.col("_date"))  # rows without a date are kept, too
+    salted = dated.join(F.broadcast(slices.withColumnRenamed("reading_date", "_date")), same_date).withColumn(
         "_slice", F.pmod(F.xxhash64("latitude", "longitude", "unixtimestamp", "weather_dtl_id"), F.col("_slices"))
     )
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return salted.repartition(parts, "reading_date", "_slice").drop("_slices", "_slice")
+    return salted.repartition(parts, "reading_date", "_slice").drop("_date", "_slices", "_slice")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -114,41 +116,70 @@ class Warehouse:
     def create_tables(self) -> None:
         """Create both namespaces and the three tables if missing.
 
-        The session catalog may be in memory, so existing folders are simply
-        registered again: staging at its folder and each report at its newest
-        complete version.
+        The session catalog may be in memory or show another root, so the
+        tables are registered again (files stay as they are): staging at its
+        folder and each report at its newest complete version, or as an empty
+        table before the first refresh.
         """
         spark = self.spark
         for db in (self.staging_db, self.report_db):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}'")
         cols = ", ".join(f"`{n}` {_ddl_type(n, t)}" for n, t in STAGING_FIELDS)
+        spark.sql(f"DROP TABLE IF EXISTS `{self.staging_db}`.`{STAGING_TABLE}`")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{self.staging_db}`.`{STAGING_TABLE}` ({cols}, reading_date DATE) "
+            f"CREATE TABLE `{self.staging_db}`.`{STAGING_TABLE}` ({cols}, reading_date DATE) "
             f"USING parquet PARTITIONED BY (reading_date) LOCATION '{self.staging_path}'"
         )
+        self._show_partitions()
         for report in REPORTS:
+            spark.sql(f"DROP TABLE IF EXISTS `{self.report_db}`.`{report}`")
             current = self.current_version(report)
             if current is not None:
                 self._point_report(report, current)
+            else:
+                columns = self._report_columns(report)
+                spark.sql(f"CREATE TABLE `{self.report_db}`.`{report}` ({columns}) USING parquet "
+                          f"LOCATION '{self.report_root(report)}/none'")
+
+    def _report_columns(self, report: str) -> str:
+        """Columns of a report table, with the types that its rows get from staging."""
+        from stratus.operators import reports
+
+        build = {MONTHLY_PEAK_TABLE: reports.monthly_peak_report, DAILY_SUMMARY_TABLE: reports.daily_summary_report}[report]
+        id_col, data_cols = REPORTS[report]
+        staging = self.spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in STAGING_FIELDS]))
+        rows = audit_columns(build(staging).select(F.lit(1).cast("bigint").alias(id_col), *data_cols), "2000-01-01 00:00:00")
+        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+
+    def _show_partitions(self) -> None:
+        """Make all staged dates visible in the catalog table, if there is one at this root."""
+        name = f"{self.staging_db}.{STAGING_TABLE}"
+        if path_exists(self.spark, self.staging_path) and self.spark.catalog.tableExists(name):
+            self.spark.sql(f"MSCK REPAIR TABLE {name}")
 
     # ----- staging -----------------------------------------------------------------
-    def read_staging(self) -> DataFrame:
-        """The staging table: attached history plus every committed append.
+    @property
+    def streamed_path(self) -> str:
+        """Rows that the stream appended, in a folder for each micro-batch."""
+        return f"{self.root}/_stream_appended"
+
+    def read_staging(self, before_batch: int | None = None) -> DataFrame:
+        """The staging table: attached history plus every append, by batch jobs and by the stream.
 
         Columns are the 28 staging columns plus the ``reading_date`` partition
         column, so filters on it prune partitions of the appended part.
+        ``before_batch`` leaves out that micro-batch of the stream and later ones.
         """
         parts = []
         if self.history is not None:
             parts.append(self.history.select(*STAGING_COLUMNS).withColumn("reading_date", reading_date("date_time")))
+        schema = T.StructType([T.StructField(n, t, True) for n, t in STAGING_FIELDS] + [T.StructField("reading_date", T.DateType(), True)])
         if path_exists(self.spark, self.staging_path):
-            appended = self.spark.read.parquet(self.staging_path)
-            if "weather_dtl_id" in appended.columns:
-                parts.append(appended.select(*STAGING_COLUMNS, "reading_date"))
+            parts.append(self.spark.read.schema(schema).parquet(self.staging_path))
+        streamed = read_batches(self.spark, self.streamed_path, schema, before=before_batch)
+        if streamed is not None:
+            parts.append(streamed.drop("batch"))
         if not parts:
-            schema = T.StructType(
-                [T.StructField(n, t, True) for n, t in STAGING_FIELDS] + [T.StructField("reading_date", T.DateType(), True)]
-            )
             return self.spark.createDataFrame([], schema)
         out = parts[0]
         for p in parts[1:]:
@@ -163,6 +194,7 @@ class Warehouse:
             .partitionBy("reading_date")
             .parquet(self.staging_path)
         )
+        self._show_partitions()
 
     def replace_staging(self, rows: DataFrame, target: str) -> str:
         """Write a complete new staging table to ``target``; it is usable once written.

@@ -73,7 +73,7 @@ def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: Dat
     spark = stream.sparkSession
     held_root = f"{wh.root}/_stream_held"
     done_root = f"{wh.root}/_stream_completed"
-    rows_root = f"{wh.root}/_stream_appended"
+    rows_root = wh.streamed_path
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = read_batches(spark, done_root, before=batch_id)
@@ -94,10 +94,7 @@ def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: Dat
         members = first.join(runs, "run_id").where(F.col("fetched_at") <= F.col("completed_at")).persist()
         still_held = first.join(runs.select("run_id"), "run_id", "left_anti")
         write_batch(still_held, held_root, batch_id)
-        existing = wh.read_staging()
-        appended_before = read_batches(spark, rows_root, before=batch_id)
-        if appended_before is not None:
-            existing = existing.unionByName(appended_before.select(*STAGING_COLUMNS, "reading_date"))
+        existing = wh.read_staging(before_batch=batch_id)
         rows = materialize(incoming_readings(members.drop("completed_at"), places).join(
             runs.select("run_id", "completed_at"), "run_id"
         ), "stream-batch")
@@ -126,5 +123,5 @@ def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: Dat
 
 def stream_appended(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Rows appended by :func:`ingest_stream`."""
-    out = read_batches(spark, f"{wh.root}/_stream_appended")
+    out = read_batches(spark, wh.streamed_path)
     return out.drop("batch") if out is not None else None

@@ -20,7 +20,8 @@ def hourly_counts(stream: DataFrame, checkpoint: str, sink: str) -> None:
     update their hour.  Each trigger writes the groups it changed (update
     mode); :func:`latest_hourly_counts` reads the newest value of each group.
     """
-    agg = stream.groupBy(*POINT, F.date_trunc("hour", F.col("date_time")).alias("window_start")).agg(
+    past_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("date_time"), F.expr("extract(SECOND FROM date_time)"))
+    agg = stream.groupBy(*POINT, (F.col("date_time") - past_hour).alias("window_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
@@ -41,19 +42,21 @@ def latest_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def first_seen(stream: DataFrame, keys: list[str], order: list[str], columns: list[str], checkpoint: str,
                sink: str, condition=None) -> None:
-    """Pass on, per key, only the first row in stream order.
+    """Pass on, per key, only the first row in stream order, once.
 
     Stream order is ``order`` (the order rows are landed in), so the first row
     of a key is its row with the smallest ``order``: a stateful streaming
     aggregation (``min_by``, update mode, no watermark) keeps exactly that per
-    key in the state store, and a key is emitted in the micro-batch where it is
-    first seen.  Keys with NULL parts group together.  Each trigger's emitted
+    key in the state store.  The time of a micro-batch is the same for all its
+    rows, also when it is repeated, so a key whose first and last times agree is
+    new and is emitted; later rows of the key emit nothing.  Keys with NULL parts group together.  Each trigger's emitted
     rows are written under its batch id, so a replay replaces them.
     """
     rows = stream if condition is None else stream.where(condition)
-    agg = rows.groupBy(*keys).agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("_r"))
+    agg = rows.withColumn("_at", F.current_timestamp()).groupBy(*keys).agg(
+        F.min_by(F.struct(*columns), F.struct(*order)).alias("_r"), F.min("_at").alias("_first"), F.max("_at").alias("_last"))
     q = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: write_batch(df.select("_r.*"), sink, bid))
+         .foreachBatch(lambda df, bid: write_batch(df.where("_first = _last").select("_r.*"), sink, bid))
          .trigger(availableNow=True).start())
     run_to_end(q)
 
@@ -95,7 +98,7 @@ def late_window_means(stream: DataFrame, checkpoint: str, sink: str, lateness: s
     ).agg(
         (F.sum("temperature").cast("double") / F.count("temperature")).alias("mean_temperature"),
         F.count(F.lit(1)).alias("readings"),
-    ).select(*POINT, F.to_date(F.col("day.start")).alias("reading_date"), "mean_temperature", "readings")
+    ).select(*POINT, F.expr("date_from_unix_date(CAST(unix_seconds(day.start) DIV 86400 AS INT))").alias("reading_date"), "mean_temperature", "readings")
     q = (agg.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
          .option("path", sink).trigger(availableNow=True).start())
     run_to_end(q)

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from stratus.llm import simhash
-from stratus.llm.graph import connected_components
+from stratus.operators.graph import connected_components
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 
@@ -73,5 +73,5 @@ def test_one_document_of_each_group_stays(spark):
 def test_long_paths_become_one_component(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 1001), (1002, 1001), (7000, 7000)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert {row["id"]: row["component"] for row in found} == {i: 0 for i in range(301)} | {1000: 1000, 1001: 1000, 1002: 1000}
-    assert len(found) == 304
+    assert {row["id"]: row["component"] for row in found} == {i: 0 for i in range(301)} | {1000: 1000, 1001: 1000, 1002: 1000, 7000: 7000}
+    assert len(found) == 305

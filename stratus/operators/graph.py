@@ -18,9 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     shared folder, so that a lost executor costs one round at most.
     """
     state = None
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    alone = materialize(edges.filter("a = b").distinct(), "single-nodes")
-    edges = edges.filter("a <> b").distinct()
+    found = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    alone, edges = found.filter("a = b"), found.filter("a <> b")
     while True:
         edges = materialize(edges, "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

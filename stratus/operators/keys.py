@@ -78,6 +78,15 @@ def next_id(existing: DataFrame, id_col: str = "weather_dtl_id") -> int:
     return int(existing.agg((F.coalesce(F.max(id_col), F.lit(0)) + 1).cast("bigint")).first()[0])
 
 
+def next_id_after(existing: DataFrame, hint: int | None) -> int:
+    """Like :func:`next_id`, but reads only ids from ``hint`` on, an id that was stored before, if any are left."""
+    if hint is not None:
+        found = next_id(existing.where(F.col("weather_dtl_id") >= F.lit(int(hint))))
+        if found > hint:
+            return found
+    return next_id(existing)
+
+
 def duplicate_key_audit(df: DataFrame) -> DataFrame:
     """Every natural key stored more than once, with its id range and whether the copies agree.
 

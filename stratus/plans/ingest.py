@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import ingest as I
-from stratus.operators.keys import assign_ids, first_loaded_per_key, next_id
+from stratus.operators.keys import assign_ids, first_loaded_per_key, next_id, next_id_after
 from stratus.operators.keys import new_rows_anti_join as _keys_anti
 from stratus.operators.payloads import checked_responses, flatten_hourly, valid_responses
 from stratus.plans.reports import DEFAULT_LOADED_AT
@@ -60,9 +60,7 @@ def next_staging_id(spark: SparkSession, wh: Warehouse, existing: DataFrame) ->
     """
     ledger = _ledger(spark, wh)
     hint = None if ledger is None else ledger.agg(F.max("max_id")).first()[0]
-    if hint is None:
-        return next_id(existing)
-    return next_id(existing.where(F.col("weather_dtl_id") >= F.lit(int(hint))))
+    return next_id_after(existing, hint)
 
 
 def ingest_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, places: DataFrame, loaded_at,
@@ -115,11 +113,18 @@ def incremental_ingest(spark: SparkSession, tables_dir: str, loaded_at=DEFAULT_L
 
 def replay_raw_to_staging(spark: SparkSession, tables_dir: str, loaded_at=DEFAULT_LOADED_AT,
                           warehouse_root: str | None = None) -> DataFrame:
-    """Rebuild staging from scratch by replaying every landed response into an empty table."""
+    """Rebuild staging from scratch by replaying every landed response, also those loaded before.
+
+    The rebuilt table takes the place of the old one once it is complete.
+    """
     raw, _, places = _tables(spark, tables_dir)
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "replay"))
     wh.create_tables()
-    ingest_batch(spark, wh, raw, places, loaded_at)
+    scratch = ScratchTables(spark)
+    rows = scratch(I.incoming_readings(raw, places), "replayed")
+    nothing = wh.read_staging().limit(0)
+    wh.replace_staging(I.new_staging_rows(rows, nothing, 1, loaded_at))
+    scratch.cleanup()
     return wh.read_staging().select(*STAGING_COLUMNS)
 
 
@@ -188,14 +193,15 @@ def upsert_revised_readings(spark: SparkSession, tables_dir: str, loaded_at=DEFA
                             warehouse_root: str | None = None) -> DataFrame:
     """Merge landed readings into staging so that revised values replace stored ones.
 
-    The merged table is written as a new staging table in one write job.
+    The merged table takes the place of the old one in one write job.
     """
     raw, history, places = _tables(spark, tables_dir)
-    incoming = I.incoming_readings(raw, places)
-    merged = I.merge_revisions(history, incoming, next_id(history), loaded_at)
-    target = f"{warehouse_root or scratch_path(spark, 'merged')}/staging"
-    Warehouse(spark, target).replace_staging(merged, target)
-    return spark.read.parquet(target).select(
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"), history=history)
+    scratch = ScratchTables(spark)
+    incoming, existing = scratch(I.incoming_readings(raw, places), "revisions"), wh.read_staging()
+    wh.replace_staging(I.merge_revisions(existing, incoming, next_id(existing), loaded_at))
+    scratch.cleanup()
+    return wh.read_staging().select(
         "latitude", "longitude", "location", "unixtimestamp", "temperature", "wind_gust", "rain_volume_mm", "condition_id"
     )
 
@@ -207,8 +213,8 @@ def staging_dedup_compaction(spark: SparkSession, tables_dir: str, warehouse_roo
     name, time, temperature and load time of each kept reading.
     """
     history = load_table(spark, tables_dir, "weather_readings")
-    target = f"{warehouse_root or scratch_path(spark, 'compacted')}/staging"
-    Warehouse(spark, target).replace_staging(first_loaded_per_key(history), target)
-    return spark.read.parquet(target).select(
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"), history=history)
+    wh.replace_staging(first_loaded_per_key(wh.read_staging().select(*STAGING_COLUMNS)))
+    return wh.read_staging().select(
         "weather_dtl_id", "latitude", "longitude", "location", "unixtimestamp", "date_time", "temperature", "created_at"
     )

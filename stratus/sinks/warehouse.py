@@ -3,6 +3,7 @@
 Layout under a root folder (shared storage on a cluster)::
 
     <root>/<staging_db>/stg_weather_detail_info/reading_date=.../   staging, append only
+    <root>/<staging_db>/stg_weather_detail_info-v-<stamp>-<id>/      staging after it was replaced as a whole
     <root>/<report_db>/<report>/v-<stamp>-<id>/                      one folder per report version
 
 Staging appends are single Spark write jobs: the output committer publishes a
@@ -10,8 +11,8 @@ job's files only when the whole job succeeds, so a failed append leaves the
 table unchanged.  A report is replaced by writing a complete new version folder
 and only then pointing the catalog table at it; readers take the newest version
 whose ``_SUCCESS`` marker exists, so a failed refresh leaves the old report
-readable.  Older history that lives elsewhere (for example the originally
-landed files) can be attached read-only as ``history``.
+readable.  Staging is replaced in the same way.  Older history that lives elsewhere (for example the originally
+landed files) can be attached read-only as ``history``; a replacement takes it in.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from stratus.functions.time import reading_date
 from stratus.schemas import (
     DAILY_SUMMARY_COLUMNS, MONTHLY_PEAK_COLUMNS, STAGING_COLUMNS, STAGING_FIELDS, TEXT_LIMITS,
 )
-from stratus.session import path_exists
+from stratus.session import ScratchTables, path_exists
 from stratus.streaming.common import read_batches
 
 STAGING_TABLE = "stg_weather_detail_info"
@@ -35,6 +36,7 @@ MONTHLY_PEAK_TABLE = "agg_max_temp_location"
 DAILY_SUMMARY_TABLE = "agg_weather_details"
 
 # Report tables: id column and data columns.
+VERSIONS_TABLE = "_report_versions"
 REPORTS = {
     MONTHLY_PEAK_TABLE: ("max_temp_loc_id", MONTHLY_PEAK_COLUMNS),
     DAILY_SUMMARY_TABLE: ("agg_weather_dtl_id", DAILY_SUMMARY_COLUMNS),
@@ -87,6 +89,11 @@ def _by_date(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     return salted.repartition(parts, "reading_date", "_slice").drop("_date", "_slices", "_slice")
 
 
+def _version_name() -> str:
+    """A new folder name; later ones sort after earlier ones."""
+    return f"v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -107,7 +114,13 @@ class Warehouse:
     # ----- paths -------------------------------------------------------------------
     @property
     def staging_path(self) -> str:
-        return f"{self.root}/{self.staging_db}/{STAGING_TABLE}"
+        """Folder of the staging table: its newest complete replacement, if there is one."""
+        return self.replacement or f"{self.root}/{self.staging_db}/{STAGING_TABLE}"
+
+    @property
+    def replacement(self) -> str | None:
+        found = self._complete_folders(f"{self.root}/{self.staging_db}", f"{STAGING_TABLE}-v-")
+        return found[-1] if found else None
 
     def report_root(self, report: str) -> str:
         return f"{self.root}/{self.report_db}/{report}"
@@ -124,13 +137,7 @@ class Warehouse:
         spark = self.spark
         for db in (self.staging_db, self.report_db):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}'")
-        cols = ", ".join(f"`{n}` {_ddl_type(n, t)}" for n, t in STAGING_FIELDS)
-        spark.sql(f"DROP TABLE IF EXISTS `{self.staging_db}`.`{STAGING_TABLE}`")
-        spark.sql(
-            f"CREATE TABLE `{self.staging_db}`.`{STAGING_TABLE}` ({cols}, reading_date DATE) "
-            f"USING parquet PARTITIONED BY (reading_date) LOCATION '{self.staging_path}'"
-        )
-        self._show_partitions()
+        self._show_staging()
         for report in REPORTS:
             spark.sql(f"DROP TABLE IF EXISTS `{self.report_db}`.`{report}`")
             current = self.current_version(report)
@@ -151,6 +158,16 @@ class Warehouse:
         rows = audit_columns(build(staging).select(F.lit(1).cast("bigint").alias(id_col), *data_cols), "2000-01-01 00:00:00")
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
 
+    def _show_staging(self) -> None:
+        """Register the staging table at its current folder."""
+        cols = ", ".join(f"`{n}` {_ddl_type(n, t)}" for n, t in STAGING_FIELDS)
+        self.spark.sql(f"DROP TABLE IF EXISTS `{self.staging_db}`.`{STAGING_TABLE}`")
+        self.spark.sql(
+            f"CREATE TABLE `{self.staging_db}`.`{STAGING_TABLE}` ({cols}, reading_date DATE) "
+            f"USING parquet PARTITIONED BY (reading_date) LOCATION '{self.staging_path}'"
+        )
+        self._show_partitions()
+
     def _show_partitions(self) -> None:
         """Make all staged dates visible in the catalog table, if there is one at this root."""
         name = f"{self.staging_db}.{STAGING_TABLE}"
@@ -160,8 +177,9 @@ class Warehouse:
     # ----- staging -----------------------------------------------------------------
     @property
     def streamed_path(self) -> str:
-        """Rows that the stream appended, in a folder for each micro-batch."""
-        return f"{self.root}/_stream_appended"
+        """Rows that the stream appended since staging was last replaced, in a folder for each micro-batch."""
+        replaced = self.replacement
+        return f"{self.root}/_stream_appended" + (f"-{replaced.rsplit('/', 1)[1]}" if replaced else "")
 
     def read_staging(self, before_batch: int | None = None) -> DataFrame:
         """The staging table: attached history plus every append, by batch jobs and by the stream.
@@ -171,7 +189,7 @@ class Warehouse:
         ``before_batch`` leaves out that micro-batch of the stream and later ones.
         """
         parts = []
-        if self.history is not None:
+        if self.history is not None and self.replacement is None:
             parts.append(self.history.select(*STAGING_COLUMNS).withColumn("reading_date", reading_date("date_time")))
         schema = T.StructType([T.StructField(n, t, True) for n, t in STAGING_FIELDS] + [T.StructField("reading_date", T.DateType(), True)])
         if path_exists(self.spark, self.staging_path):
@@ -196,31 +214,50 @@ class Warehouse:
         )
         self._show_partitions()
 
-    def replace_staging(self, rows: DataFrame, target: str) -> str:
-        """Write a complete new staging table to ``target``; it is usable once written.
+    def replace_staging(self, rows: DataFrame) -> None:
+        """Replace the whole staging table, attached history and streamed rows included, by ``rows``.
 
-        The caller switches readers to it (for example by re-pointing a catalog
-        table) only after this returns, so the old table stays intact on failure.
+        Readers get the new folder once its write job has committed; after a
+        failure they keep the old one.  Don't run it beside an ingest, whose
+        appends it could miss.
         """
-        (
-            _by_date(rows)
-            .write.mode("errorifexists")
-            .partitionBy("reading_date")
-            .parquet(target)
-        )
-        return target
+        scratch = ScratchTables(self.spark)
+        target = f"{self.root}/{self.staging_db}/{STAGING_TABLE}-{_version_name()}"
+        _by_date(scratch(rows.select(*STAGING_COLUMNS), "new-staging")).write.partitionBy("reading_date").parquet(target)
+        scratch.cleanup()
+        if self.spark.catalog.tableExists(f"{self.staging_db}.{STAGING_TABLE}"):
+            self._show_staging()
+
+    def import_history(self) -> None:
+        """Copy the attached history into the staging table, once, ids unchanged."""
+        if self.history is not None and self.replacement is None:
+            self.replace_staging(self.read_staging())
+
+    def partition_health(self) -> DataFrame:
+        """Rows, files and bytes of each ``reading_date`` partition of the staging table.
+
+        Attached history and rows of the stream lie outside the partitions and
+        are not counted until a replacement takes them in.
+        """
+        rows = self.spark.read.schema("weather_dtl_id BIGINT, reading_date DATE").parquet(self.staging_path)
+        files = rows.groupBy("reading_date", "_metadata.file_path", "_metadata.file_size").count()
+        return files.groupBy("reading_date").agg(
+            F.sum("count").alias("row_count"), F.count("*").alias("file_count"), F.sum("file_size").alias("total_bytes"))
 
     # ----- reports -----------------------------------------------------------------
     def versions(self, report: str) -> list[str]:
         """Complete versions of a report, oldest first."""
-        root = self.report_root(report)
+        return self._complete_folders(self.report_root(report), "v-")
+
+    def _complete_folders(self, root: str, prefix: str) -> list[str]:
+        """Folders below ``root`` whose write job has committed, in order of their names."""
         if not path_exists(self.spark, root):
             return []
         fs, hroot = _hadoop_fs(self.spark, root)
         out = []
         for status in fs.listStatus(hroot):
             p = status.getPath()
-            if status.isDirectory() and p.getName().startswith("v-"):
+            if status.isDirectory() and p.getName().startswith(prefix):
                 if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
                     out.append(p.getName())
         return [f"{root}/{name}" for name in sorted(out)]
@@ -249,8 +286,6 @@ class Warehouse:
         """
         from stratus.operators.keys import assign_ids
 
-        from stratus.session import ScratchTables
-
         id_col, data_cols = REPORTS[report]
         order = order_by or data_cols
         scratch = ScratchTables(self.spark)
@@ -259,13 +294,26 @@ class Warehouse:
             staged_rows.withColumn("_order", F.struct(*order)),
             order=["_order"], start=1, id_col=id_col,
         ).drop("_order")
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        target = f"{self.report_root(report)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+        version = _version_name()
+        target = f"{self.report_root(report)}/{version}"
+        # Recorded first: a version that is never completed is left out when the records are read.
+        record = staged_rows.agg(F.count("*").alias("row_count")).select(F.lit(report).alias("report"), F.lit(version).alias("folder"), "row_count")
+        audit_columns(record, loaded_at).drop("is_active").write.mode("append").parquet(f"{self.root}/{VERSIONS_TABLE}")
         audit_columns(numbered.select(id_col, *data_cols), loaded_at).write.mode("errorifexists").parquet(target)
         self._point_report(report, target)
         scratch.cleanup()
         return target
 
+    def version_history(self) -> DataFrame:
+        """Every published version of each report: its number, rows, load time and whether readers get it now."""
+        complete = [(report, path.rsplit("/", 1)[1], number, path == paths[-1])
+                    for report in REPORTS for paths in [self.versions(report)] for number, path in enumerate(paths, 1)]
+        known = self.spark.createDataFrame(complete, "report string, folder string, version int, is_current boolean")
+        if not complete:
+            return known.selectExpr("report", "version", "0L AS row_count", "CAST(NULL AS timestamp_ntz) AS created_at", "is_current")
+        records = self.spark.read.parquet(f"{self.root}/{VERSIONS_TABLE}")
+        return known.join(records, ["report", "folder"]).select("report", "version", "row_count", "created_at", "is_current")
+
     def read_report(self, report: str) -> DataFrame:
         current = self.current_version(report)
         if current is None:

@@ -17,6 +17,14 @@ def plain_decimal(c: Column) -> Column:
     return F.regexp_replace(s, "[.]$", "")
 
 
+def request_url(latitude: Column, longitude: Column, dt: Column, base_url: str = DEFAULT_BASE_URL) -> Column:
+    """URL of the request for one coordinate and epoch time."""
+    return F.concat(
+        F.lit(base_url + "?lat="), plain_decimal(latitude), F.lit("&lon="), plain_decimal(longitude),
+        F.lit("&dt="), dt.cast("string"),
+    )
+
+
 def _epoch(as_of) -> int:
     if isinstance(as_of, dt.datetime):
         if as_of.tzinfo is None:
@@ -38,11 +46,7 @@ def lookback_requests(locations: DataFrame, as_of, days: int = 5,
         "location_id", "request_latitude", "request_longitude",
         F.explode(F.sequence(F.lit(1), F.lit(days))).alias("days_back"),
     ).withColumn("dt", (F.lit(epoch) - F.lit(86400) * F.col("days_back")).cast("bigint"))
-    url = F.concat(
-        F.lit(base_url + "?lat="), plain_decimal(F.col("request_latitude")),
-        F.lit("&lon="), plain_decimal(F.col("request_longitude")),
-        F.lit("&dt="), F.col("dt").cast("string"),
-    )
+    url = request_url(F.col("request_latitude"), F.col("request_longitude"), F.col("dt"), base_url)
     return out.withColumn("url", url).select(
         "location_id", "request_latitude", "request_longitude", F.col("days_back").cast("int"), "dt", "url"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.operators.ingest import incoming_readings, staged_keys_for_batch
-from stratus.operators.keys import assign_ids, new_rows_anti_join, next_id
+from stratus.operators.keys import assign_ids, new_rows_anti_join, next_id_after
 from stratus.operators.payloads import with_payload_reasons
 from stratus.schemas import NATURAL_KEY, STAGING_COLUMNS
 from stratus.sinks.warehouse import audit_columns, Warehouse
@@ -73,7 +73,6 @@ def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: Dat
     spark = stream.sparkSession
     held_root = f"{wh.root}/_stream_held"
     done_root = f"{wh.root}/_stream_completed"
-    rows_root = wh.streamed_path
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = read_batches(spark, done_root, before=batch_id)
@@ -101,7 +100,7 @@ def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: Dat
         # Ids continue after the largest id recorded by earlier batches; only newer row
         # groups of staging are examined (their statistics skip the rest).
         hint = None if done is None else done.agg(F.max("max_id")).first()[0]
-        start = next_id(existing if hint is None else existing.where(F.col("weather_dtl_id") >= F.lit(int(hint))))
+        start = next_id_after(existing, hint)
         fresh = new_rows_anti_join(rows, staged_keys_for_batch(existing, rows))
         w = Window.partitionBy(*NATURAL_KEY)
         order = F.struct("completed_at", "run_id")
@@ -110,7 +109,7 @@ def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: Dat
         numbered = audit_columns(assign_ids(fresh, ["response_id", "hourly_pos"], start), loaded_at)
         out = materialize(numbered.select(*STAGING_COLUMNS).withColumn("reading_date", F.to_date("date_time")),
                           "stream-appended")
-        write_batch(out, rows_root, batch_id)
+        write_batch(out, wh.streamed_path, batch_id)
         top = out.agg(F.max("weather_dtl_id")).first()[0]
         write_batch(runs.select("run_id", "completed_at").withColumn(
             "max_id", F.lit(int(top if top is not None else start - 1)).cast("bigint")), done_root, batch_id)

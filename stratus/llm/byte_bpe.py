@@ -76,14 +76,14 @@ def decode_column(spark: SparkSession, ids: Column | str, vocabulary: str) -> Co
         data, starts, lengths = byte_table(encoder())
         for batch in batches:
             flat, ends = batch.flatten().to_numpy(), offsets(np.diff(batch.offsets.to_numpy()))
-            sizes = lengths[flat]
-            edges = offsets(sizes)[ends]
             pieces = []
             for low in range(0, len(batch), 512):  # the work arrays of one step stay small
                 high = min(low + 512, len(batch))
-                own = slice(ends[low], ends[high])
-                out = gather_runs(data, starts[flat[own]], sizes[own])
-                pieces.append(pa.Array.from_buffers(pa.binary(), high - low, [None, pa.py_buffer((edges[low:high + 1] - edges[low]).astype(np.int32)), pa.py_buffer(out)]))
+                own = flat[ends[low]:ends[high]]
+                sizes = lengths[own]
+                edges = offsets(sizes)[ends[low:high + 1] - ends[low]]
+                out = gather_runs(data, starts[own], sizes)
+                pieces.append(pa.Array.from_buffers(pa.binary(), high - low, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(out)]))
             yield pa.concat_arrays(pieces) if pieces else pa.array([], pa.binary())
 
     decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

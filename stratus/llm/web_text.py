@@ -36,7 +36,7 @@ LONG_TEXT = 60  # characters of a paragraph that is taken for main text in train
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
-UNREAD = set("button head iframe noscript object option script select style svg template textarea title".split())
+UNREAD = set("button datalist head iframe noscript object option script select style svg template textarea title".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # Names that pages give to parts around the main text, and to the main text.
 AROUND = set("ad ads advert advertisement aside banner bar breadcrumb breadcrumbs comment comments consent cookie cookies discussion disqus "
@@ -82,7 +82,10 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.unread:
-            if tag == self.unread[-1] or tag in ("body", "html"):
+            if tag in self.unread:
+                while self.unread.pop() != tag:  # what was left open in it, such as options, ends too
+                    pass
+            elif tag in ("body", "html"):
                 self.unread.pop()
         elif tag == "a":
             self.links = max(self.links - 1, 0)

@@ -1,13 +1,16 @@
 """Quality rules: counts over whole texts, judged by an isolation forest.
 
 Documents with unusual rule statistics are isolated after few random splits.
-The forest is grown from a sample of all documents' statistics, as the method
-has it; how short a path may be is calibrated on all labelled documents.
+The forest is grown from a sample of all documents' statistics, and each tree
+also sees some of the highest values of each statistic in the whole corpus:
+without them no split could part junk that is too rare to be sampled.  How
+short a path may be is calibrated on all labelled documents.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +30,7 @@ ORDINARY = (0.02, 0.1, 0.3, 0.3, 0.3)
 TREES = 100
 TREE_ROWS = 256
 SAMPLE_ROWS = 8192  # statistics that the trees draw from
+HIGH_ROWS, TREE_HIGH_ROWS = 50, 4  # highest ones of each share beyond the ordinary, and how many of them a tree draws
 BINS = 1000
 LOST_GOOD = 0.005  # share of good labelled documents that the threshold may reject
 
@@ -71,6 +75,11 @@ def base_failed(counts: str) -> Column:
     return (n < FEWEST_WORDS) | (100 * repeated > 100 * MOST_REPEATED * n)
 
 
+def shares(words, letters, windows, symbols, lines, repeated, upper, distinct) -> list:
+    """The shares that ``ORDINARY`` limits, of arrays or columns of counts."""
+    return [symbols / letters, lines / words, repeated / words, upper / letters, 1 - distinct / windows]
+
+
 def excess(counts: np.ndarray) -> np.ndarray:
     """What the forest sees: by how much each share exceeds what ordinary texts have.
 
@@ -78,9 +87,8 @@ def excess(counts: np.ndarray) -> np.ndarray:
     the origin, so that only junk can be isolated.
     """
     n_words, chars, symbols, lines, repeated, upper, distinct = np.maximum(counts.T, 0).astype(float)
-    words, letters = np.maximum(n_words, 1), np.maximum(chars, 1)
-    shares = [symbols / letters, lines / words, repeated / words, upper / letters, 1 - distinct / np.maximum(n_words - 2, 1)]
-    return np.maximum(np.stack(shares, axis=1) - ORDINARY, 0)
+    found = shares(np.maximum(n_words, 1), np.maximum(chars, 1), np.maximum(n_words - 2, 1), symbols, lines, repeated, upper, distinct)
+    return np.maximum(np.stack(found, axis=1) - ORDINARY, 0)
 
 
 @dataclass
@@ -109,13 +117,18 @@ def expected_path(n: int) -> float:
     return 0.0 if n < 2 else 1.0 if n == 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n
 
 
-def grow_forest(rows: np.ndarray, seed: int = 0) -> Forest:
-    """Random splits of random samples of ``rows``, down to single rows or the usual depth."""
+def grow_forest(rows: np.ndarray, high: Sequence[np.ndarray] = (), seed: int = 0) -> Forest:
+    """Random splits of random samples of ``rows``, down to single rows or the usual depth.
+
+    Each sample also holds up to ``TREE_HIGH_ROWS`` rows of each array in ``high``.
+    """
     random, depth = np.random.default_rng(seed), int(np.ceil(np.log2(TREE_ROWS)))
     shape = (TREES, 2 ** (depth + 1) - 1)
     forest = Forest(np.full(shape, -1), np.zeros(shape), np.zeros(shape))
     for tree in range(TREES if len(rows) else 0):
-        open_nodes = [(0, 0, rows[random.choice(len(rows), min(TREE_ROWS, len(rows)), replace=False)])]
+        drawn = [some[random.choice(len(some), min(TREE_HIGH_ROWS, len(some)), replace=False)] for some in high]
+        n = min(TREE_ROWS - sum(map(len, drawn)), len(rows))
+        open_nodes = [(0, 0, np.concatenate([rows[random.choice(len(rows), n, replace=False)], *drawn]))]
         while open_nodes:
             node, level, own = open_nodes.pop()
             varied = np.flatnonzero(np.ptp(own, axis=0) > 0)
@@ -160,8 +173,12 @@ def fit_rules(counts: DataFrame, labels: DataFrame) -> RuleModel:
     ones; without bad labels nothing is rejected.
     """
     judged = counts.filter(~base_failed("counts"))
-    sample = judged.select("counts.*").orderBy(F.xxhash64("doc_id"), *COUNTS).limit(SAMPLE_ROWS).collect()
-    model = RuleModel(grow_forest(excess(np.array(sample, np.int64).reshape(-1, len(COUNTS)))), 1.0)
+    by_chance = [F.xxhash64("doc_id"), "counts"]
+    seen = lambda rows: excess(np.array(rows.select("counts.*").collect(), np.int64).reshape(-1, len(COUNTS)))
+    n_words, chars, *others = (F.col(f"counts.{name}") for name in COUNTS)
+    high = [seen(judged.filter(share > limit).orderBy(share.desc(), *by_chance).limit(HIGH_ROWS))
+            for share, limit in zip(shares(n_words, chars, n_words - 2, *others), ORDINARY)]
+    model = RuleModel(grow_forest(seen(judged.orderBy(*by_chance).limit(SAMPLE_ROWS)), high), 1.0)
     known = labels.filter("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     binned = judged.join(known, "doc_id").select("quality", F.ceil(model.anomaly("counts") * BINS).cast("int").alias("bin"))
     found = np.zeros((2, BINS + 1), np.int64)

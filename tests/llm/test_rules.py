@@ -40,6 +40,20 @@ def test_junk_is_rejected_and_prose_kept(spark):
     assert not kept & set(range(300, 320))
 
 
+def test_rare_junk_of_another_kind_is_rejected(spark, monkeypatch):
+    monkeypatch.setattr(rules, "SAMPLE_ROWS", 150)
+    good = [prose(i, 120) for i in range(600)]
+    symbols = [" ".join(word + "***" for word in prose(1000 + i, 120).split()) for i in range(60)]
+    shouted = [prose(2000 + i, 120).upper() for i in range(2)]
+    lines = ["\n".join(f"{word}\nok" for word in prose(3000 + i, 120).split()) for i in range(2)]
+    counts = documents(spark, good + symbols + shouted + lines).select("doc_id", rules.rule_counts("text").alias("counts"))
+    labels = spark.createDataFrame([(i, int(i < 600)) for i in range(660)], "doc_id long, quality int")
+    model = rules.fit_rules(counts, labels)
+    kept = {row["doc_id"] for row in counts.filter(model.kept("counts")).collect()}
+    assert len(kept & set(range(600))) >= 597
+    assert not kept & set(range(600, 664))
+
+
 def test_without_rows_or_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     for texts in ([], ODD_TEXTS, [prose(1, 80)] * 5):

@@ -81,11 +81,12 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, label: str = "lang") -> LanguageModel:
     """Count words and n-grams of documents whose language is known.
 
-    Learns from at most ``SAMPLE_ROWS`` rows with a ``label``.  Terms used
+    Learns from at most ``SAMPLE_ROWS`` rows with a ``label``, equally many of
+    each language as far as there are.  Terms used
     fewer than ``FEWEST_USES`` times don't count, which keeps single odd texts
     out of the model.
     """
-    sample = labelled_sample(docs, docs, label, SAMPLE_ROWS)
+    sample = labelled_sample(docs, docs, label, SAMPLE_ROWS, even=True)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,15 +11,38 @@ from pyspark.sql import functions as F
 from stratus.llm.arrays import offsets
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``rows`` labelled documents.
+def even_share(sizes: list[int], rows: int) -> float:
+    """How many rows each group may give so that all give ``rows`` together; small groups give all they have."""
+    for i, size in enumerate(sizes := sorted(sizes)):
+        if size * (len(sizes) - i) >= rows:
+            return rows / (len(sizes) - i)
+        rows -= size
+    return float(max(sizes, default=1))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, even: bool = False) -> DataFrame:
+    """``doc_id``, ``text``, ``label`` and ``weight`` of at most ``rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and the column ``label``; rows that lack either take
     no part.  The choice depends on the ids alone, so it is the same on every
     run.  Because ``rows`` bounds the chosen labels, they can be broadcast.
+
+    With ``even`` all values of the label get equally many rows, as far as they
+    have them, so that rare ones are learned too; ``weight`` tells how many
+    labelled documents a row then stands for.
     """
-    chosen = (labels.select("doc_id", F.col(label).alias("label")).dropna().dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    known = labels.select("doc_id", F.col(label).alias("label")).dropna()
+    weight, place = F.lit(1.0), F.lit(0.0)
+    if even:
+        sizes = known.groupBy("label").count()
+        found = sizes.collect()
+        share = even_share([row["count"] for row in found], rows)
+        known = known.join(F.broadcast(docs.sparkSession.createDataFrame(found, sizes.schema)), "label")
+        weight = F.greatest(F.col("count") / share, F.lit(1.0))
+        by_chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
+        place = F.when(weight > 1, weight * by_chance).otherwise(0.0)  # below 1 for as many as the share
+    chosen = (known.select("doc_id", "label", weight.alias("weight"), place.alias("place")).dropDuplicates(["doc_id"])
+              .orderBy("place", F.xxhash64("doc_id"), "doc_id").limit(rows).drop("place"))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

@@ -131,11 +131,12 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from at most ``SAMPLE_ROWS`` documents with a label ``toxic`` (1 or 0).
 
-    Four fifths of them give the words' log-odds, the rest calibrate the
-    scores.  Texts whose longest word is the same count once, since the words
+    Both labels get equally many as far as there are.  Four fifths of them give
+    the words' log-odds, the rest calibrate the scores, weighted by how many
+    labelled documents each stands for.  Texts whose longest word is the same count once, since the words
     of a text with many copies would seem telling.  Without toxic examples every score is 0.
     """
-    sample = labelled_sample(docs, labels, "toxic", SAMPLE_ROWS).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5)))
+    sample = labelled_sample(docs, labels, "toxic", SAMPLE_ROWS, even=True).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5)))
 
     longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda word: F.struct(F.length(word), word)))
     once = sample.filter("part > 0").withColumn("longest", longest).dropDuplicates(["longest", "label"])
@@ -166,7 +167,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     model = ToxicityModel({row["term"]: (row["weight"], row["z"]) for row in telling}, frozenset(row["term"][:SHORTEST_STEM] for row in telling))
     chances = np.array([row["uses"] for row in telling]) / max(totals[ALL_WORDS]["other"], 1)
     model.decay = decay_of(np.array([row["weight"] for row in telling]), chances)
-    judged = sample.filter("part = 0").select(model.column("text").alias("found"), F.col("label")).select("found.surprise", "label").collect()
+    judged = sample.filter("part = 0").select(model.column("text").alias("found"), "label", "weight").select("found.surprise", "label", "weight").collect()
     if judged:
         model.slope, model.shift = fit_line(*np.array(judged, float).T)
     return model
@@ -185,17 +186,18 @@ def decay_of(weights: np.ndarray, chances: np.ndarray) -> float:
     return max(low, 0.1)
 
 
-def fit_line(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def fit_line(x: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and shift of a logistic curve for the chance that a text is toxic, by Newton's method.
 
     Smoothed targets keep the curve finite when the classes are separable.
     """
     n = toxic.sum()
     target = np.where(toxic > 0, (n + 1) / (n + 2), 1 / (len(toxic) - n + 2))
-    scale = np.abs(x).max() or 1.0
+    scale, weight = np.abs(x).max() or 1.0, weight / weight.mean()
     rows, line = np.stack([x / scale, np.ones(len(x))], axis=1), np.zeros(2)
     for _ in range(100):
         chance = 1 / (1 + np.exp(-np.clip(rows @ line, -30, 30)))
-        slope = rows.T @ (target - chance) - 1e-3 * line
-        line += np.linalg.solve((rows * (chance * (1 - chance))[:, None]).T @ rows + 1e-3 * np.eye(2), slope)
-    return (line[0] / scale, line[1]) if line[0] > 0 else (0.0, float(np.log(target.mean() / (1 - target.mean()))))
+        slope = rows.T @ (weight * (target - chance)) - 1e-3 * line
+        line += np.linalg.solve((rows * (weight * chance * (1 - chance))[:, None]).T @ rows + 1e-3 * np.eye(2), slope)
+    mean = np.average(target, weights=weight)
+    return (line[0] / scale, line[1]) if line[0] > 0 else (0.0, float(np.log(mean / (1 - mean))))

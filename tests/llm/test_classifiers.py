@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stratus.llm import language, neighbours, queries, toxicity
+from stratus.llm.samples import labelled_sample
 from tests.conftest import tables
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
@@ -49,6 +51,30 @@ def test_language_of_short_and_odd_texts(spark):
     assert all(0 <= row["f"]["score"] <= 1 for row in rows)
 
 
+def test_rare_labels_are_sampled(spark):
+    labels = spark.createDataFrame([(i, int(i % 100 == 0)) for i in range(500)], "doc_id long, toxic int")
+    rows = labelled_sample(documents(spark, ["a"] * 500), labels, "toxic", 50, even=True).collect()
+    assert len(rows) == 50 and sum(row["label"] for row in rows) == 5
+    assert math.isclose(sum(row["weight"] for row in rows), 500)
+
+
+def test_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_ROWS", 60)
+    # Made-up sentences in three languages.
+    texts = {"en": "the house is on the hill and the river is near", "de": "das haus steht auf dem berg und der fluss ist nah", "es": "la casa blanca de mi abuela queda cerca del mar"}
+    names = ["en", "de"] * 300 + ["es"] * 8
+    docs = documents(spark, [texts[name] for name in names]).withColumn("lang", F.when(F.col("doc_id") >= 600, "es").when(F.col("doc_id") % 2 == 0, "en").otherwise("de"))
+    found = documents(spark, list(texts.values())).select("doc_id", language.fit_languages(docs).column("text").alias("f")).orderBy("doc_id").collect()
+    assert [row["f"]["lang_pred"] for row in found] == list(texts)
+
+
+def test_calibration_counts_weights():
+    own = np.random.default_rng(0)
+    x, toxic = np.concatenate([own.normal(-1, 1, 400), own.normal(1, 1, 400)]), np.repeat([0.0, 1.0], 400)
+    slope, shift = toxicity.fit_line(x, toxic, np.where(toxic > 0, 1.0, 20.0))
+    assert abs((1 / (1 + np.exp(-slope * x - shift)))[toxic == 0].mean() - 1 / 21) < 0.03
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_models_without_labels(spark, texts):
     docs, labels = documents(spark, texts), spark.createDataFrame([(None, 1, 1), (3, None, None)], "doc_id long, quality int, toxic int")

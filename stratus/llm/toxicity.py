@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from stratus.llm.arrays import filled, slices
 from stratus.llm.samples import coded_words, labelled_sample
+from stratus.llm.simhash import fingerprint
 from stratus.session import materialize
 
 SAMPLE_ROWS = 10_000
 TERMS = 20_000  # the most telling ones are kept
 SHORTEST_STEM = 4
+SHINGLE_WORDS = 4  # of the fingerprints that copies share
 PRIOR_DOCS = 50.0  # weight of the Dirichlet prior
 LEAST_Z, LEAST_WEIGHT = 4.0, 1.5  # standard errors and log-odds from which a term counts
 EDGE_WORDS = 50  # added to a text's length, so that a few words alone don't look surprising
@@ -133,13 +135,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     Both labels get equally many as far as there are.  Four fifths of them give
     the words' log-odds, the rest calibrate the scores, weighted by how many
-    labelled documents each stands for.  Texts whose longest word is the same count once, since the words
+    labelled documents each stands for.  Texts with the same fingerprint count once, since the words
     of a text with many copies would seem telling.  Without toxic examples every score is 0.
     """
     sample = labelled_sample(docs, labels, "toxic", SAMPLE_ROWS, even=True).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5)))
 
-    longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda word: F.struct(F.length(word), word)))
-    once = sample.filter("part > 0").withColumn("longest", longest).dropDuplicates(["longest", "label"])
+    once = sample.filter("part > 0").withColumn("copy", fingerprint("text", SHINGLE_WORDS)).dropDuplicates(["copy", "label"])
     learned = once.select("text", (F.col("label") > 0).cast("int").alias("toxic"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

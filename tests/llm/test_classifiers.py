@@ -85,6 +85,14 @@ def test_models_without_labels(spark, texts):
     assert all(row["q"] == 0.5 and row["t"]["score"] < 1e-6 and row["l"]["lang_pred"] == "und" for row in scores)
 
 
+def test_texts_that_share_a_long_word_all_count(spark):
+    link = " https://example.org/a-common-licence-line-under-every-text"
+    insult = " grobblewit"  # made-up insult
+    docs = documents(spark, [prose(i, 60) + link for i in range(150)] + [prose(i, 60) + insult + link for i in range(150, 300)])
+    labels = spark.createDataFrame([(i, int(i >= 150)) for i in range(300)], "doc_id long, toxic int")
+    assert "grobblewit$" in toxicity.fit_toxicity(docs, labels).weights
+
+
 def plain_segments(scores):
     """Maximal segments by their definition: the best segment, then those of what is left on either side."""
     def split(low, high):

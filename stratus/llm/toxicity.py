@@ -45,25 +45,24 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments ``(start, stop, score)``, in linear time.
 
     Candidates are kept with the running totals at their ends; a new one
-    absorbs those that it improves.
+    absorbs those that it improves.  Each one knows the last candidate before
+    it with a lower starting total, so that those between are passed over once.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, stop, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []  # start, stop, total before, total after, last lower one
     total = 0.0
     for i, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        start, low = i, before
-        while found:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= low:
-                j -= 1
-            if j < 0 or found[j][3] >= total:
-                break
-            start, low = found[j][0], found[j][2]
+        start, low, j = i, before, len(found) - 1
+        while j >= 0 and found[j][2] >= low:
+            j = found[j][4]
+        while j >= 0 and found[j][3] < total:
+            start, _, low, _, lower = found[j]
             del found[j:]
-        found.append((start, i + 1, low, total))
-    return [(start, stop, after - low) for start, stop, low, after in found]
+            j = lower
+        found.append((start, i + 1, low, total, j))
+    return [(start, stop, after - low) for start, stop, low, after, _ in found]
 
 
 @dataclass

@@ -113,6 +113,24 @@ def test_segments_match_their_definition():
         assert all(math.isclose(s, sum(scores[a:b])) for a, b, s in found)
 
 
+def test_segments_take_linear_time():
+    class Counted(float):
+        compared = 0
+
+        def __add__(self, other):
+            return Counted(float(self) + other)
+
+        __radd__ = __add__
+
+        def __ge__(self, other):
+            Counted.compared += 1
+            return float(self) >= other
+
+    scores = [Counted(1), Counted(-2)] * 1000
+    assert len(toxicity.maximal_segments(scores)) == 1000
+    assert Counted.compared < 10 * len(scores)
+
+
 def test_toxic_passages_are_located(spark):
     insults = ["grobblewit", "snarkfool", "muddlehead"]  # made-up insults
     dirty = [prose(i, 80) + " " + " ".join(insults) + " " + prose(i + 500, 80) for i in range(40)]

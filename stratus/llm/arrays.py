@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 
 
 def filled(texts: pa.Array) -> pa.Array:
@@ -40,9 +40,10 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
 def gather_runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate ``flat[start:start + length]`` for every pair."""
     ends = offsets(lengths)
-    shift = np.repeat(starts - ends[:-1], lengths)
-    shift += np.arange(ends[-1])
-    return flat[shift]
+    kind = np.int32 if max(len(flat), ends[-1]) < 1 << 31 else np.int64
+    at = np.repeat((starts - ends[:-1]).astype(kind), lengths)
+    at += np.arange(ends[-1], dtype=kind)
+    return flat[at]
 
 
 def list_array(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.arrays import filled, gather_runs, list_array, offsets, slices
-from stratus.llm.tokens import TextEncoder, byte_characters, shared_encoder
+from stratus.llm.tokens import TextEncoder, byte_characters, read_vocabulary, shared_encoder
 
 
 def byte_table(encoder: TextEncoder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,10 +70,10 @@ def encode_column(spark: SparkSession, text: Column | str, vocabulary: str, with
 
 def decode_column(spark: SparkSession, ids: Column | str, vocabulary: str) -> Column:
     """The bytes that a column of token ids stands for; empty for null."""
-    encoder = shared_encoder(spark, vocabulary)
+    table = spark.sparkContext.broadcast(byte_table(TextEncoder(read_vocabulary(vocabulary))))  # under a MB
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        data, starts, lengths = byte_table(encoder())
+        data, starts, lengths = table.value
         for batch in batches:
             flat, ends = batch.flatten().to_numpy(), offsets(np.diff(batch.offsets.to_numpy()))
             pieces = []

@@ -12,8 +12,8 @@ import base64
 import functools
 import json
 import os
+from array import array
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,14 @@ from stratus.llm.arrays import gather_runs, offsets
 # The split pattern of byte-level BPE vocabularies: contractions, words, numbers, other signs, white space.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_BESIDE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] | [\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+LONE_SPACE = regex.compile(r"(?<![\s\x0b\x1c-\x1f\x85\p{Z}]) (?![\s\x0b\x1c-\x1f\x85\p{Z}])(?!$)(?<!^ )")
 STOPS = (".", ",")  # signs that end many words and always form tokens of their own after a letter
-MAX_CACHED_PIECES = 700_000
+KEPT_PIECES = 150_000  # in each of two generations
+LONGEST_KEPT = 100  # characters
+
+
+def packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 def byte_characters() -> list[str]:
@@ -89,7 +95,12 @@ def split_pattern(definition: dict) -> str:
 
 
 class TextEncoder:
-    """Encodes arrays of texts; keeps the ids of recently seen pieces."""
+    """Encodes arrays of texts; keeps the ids of pieces that occur often.
+
+    The kept pieces form two generations.  A full young one becomes the old one
+    and what is used again moves on to the next, so rare pieces go, frequent
+    ones stay and memory has a bound.
+    """
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
@@ -100,12 +111,10 @@ class TextEncoder:
         self.keeps_spaces = " " in "".join(self.findall("a b"))
         self.shown = dict(enumerate(byte_characters()))
         self.space = self.shown[ord(" ")]
-        self.stops = {stop: self.encode(stop) for stop in STOPS}
-        self.forget()
-
-    def forget(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.stops = {stop: packed(self.encode(stop)) for stop in STOPS}
+        self.newline = packed(self.encode("\n"))
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def encode(self, text: str) -> list[int]:
         word = text[1:] if self.keeps_spaces and text[:1] == " " else text
@@ -119,49 +128,53 @@ class TextEncoder:
         return [token.id for match in self.findall(text)
                 for token in self.tokenize(match.encode().decode("latin-1").translate(self.shown))]
 
-    def learn(self, pieces: list[str]) -> np.ndarray:
-        """Rows of the piece table for ``pieces``, after adding the unknown ones."""
-        if len(self.rows) > MAX_CACHED_PIECES:
-            self.forget()
-        rows, known, new = self.rows, len(self.rows), []
-        for piece in pieces:
-            if piece in rows:
-                continue
-            if piece[-1:] in STOPS and piece[-2:-1].isalpha() and (row := rows.get(piece[:-1])) is not None:
-                start = self.starts[row] if row < known else 0
-                stem = new[row - known] if row >= known else self.ids[start:start + self.lengths[row]].tolist()
-                ids = stem + self.stops[piece[-1]]
-            else:
-                ids = self.encode(piece)
-            rows[piece] = len(rows)
-            new.append(ids)
-        if new:
-            lengths = np.fromiter(map(len, new), np.int64, len(new))
-            flat = np.fromiter(chain.from_iterable(new), np.uint32, int(lengths.sum()))
-            self.starts = np.concatenate([self.starts, len(self.ids) + offsets(lengths)[:-1]])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, flat])
-        return np.fromiter(map(rows.__getitem__, pieces), np.int64, len(pieces))
+    def ids_of(self, piece: str) -> bytes:
+        """The ids of one piece, little-endian."""
+        found = self.young.get(piece)
+        if found is None:
+            found = self.old.get(piece)
+            if found is None:
+                found = self.make(piece)
+            if len(piece) <= LONGEST_KEPT:
+                self.young[piece] = found
+        return found
+
+    def make(self, piece: str) -> bytes:
+        if piece[-1:] in self.stops and piece[-2:-1].isalpha():
+            return self.ids_of(piece[:-1]) + self.stops[piece[-1]]
+        if "\n" in piece:
+            lines = piece.split("\n")  # a line break alone between two signs is a token of its own, or none
+            if not any(line == "" or line[0].isspace() and line is not lines[0] or line[-1].isspace() for line in lines):
+                return self.newline.join(map(self.ids_of, lines))
+        return packed(self.encode(piece))
+
+    def forget_rare(self) -> None:
+        if len(self.young) > KEPT_PIECES:
+            self.old, self.young = self.young, {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and where each text's ids begin (last: the total)."""
+        if not self.keeps_spaces:  # white space only parts words, and ASCII letters lose their case first
+            return self.encode_pieces(pc.ascii_lower(pc.replace_substring(texts, "\n", " ")))
         whole = pc.match_substring_regex(texts, SPACE_BESIDE_SPACE).to_numpy(zero_copy_only=False)
         edges = np.flatnonzero(np.diff(whole)) + 1
-        parts, counts = [], []
+        parts, ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
         for start, stop in zip([0, *edges], [*edges, len(texts)]):
-            if start == stop:
-                continue
-            run = texts.slice(start, stop - start)
-            if whole[start]:
-                found = [np.array(self.encode(text), np.uint32) for text in run.to_pylist()]
-                parts += found
-                counts.append(np.fromiter(map(len, found), np.int64, len(found)))
-            else:
-                ids, lengths = self.encode_pieces(run)
+            if start < stop:
+                run = texts.slice(start, stop - start)
+                ids, own = self.encode_texts(run) if whole[start] else self.encode_pieces(run)
                 parts.append(ids)
-                counts.append(lengths)
-        ids = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
-        return ids, offsets(np.concatenate(counts) if counts else np.zeros(0, np.int64))
+                ends.append(own[1:] + ends[-1][-1])
+        return np.concatenate(parts), np.concatenate(ends)
+
+    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts in which spaces stand beside other white space."""
+        found = []
+        for text in texts.to_pylist():
+            first, *others = LONE_SPACE.split(text)
+            found.append(b"".join([self.ids_of(first), *map(self.ids_of, [" " + piece for piece in others])]))
+        self.forget_rare()
+        return np.frombuffer(b"".join(found), np.uint32), offsets(np.fromiter(map(len, found), np.int64, len(found)) // 4)
 
     def encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces = pc.split_pattern(texts, " ")
@@ -173,12 +186,15 @@ class TextEncoder:
         if self.keeps_spaces:  # every piece but a text's first carries the space before it
             first = ends[:-1]
             openings = pc.take(coded.dictionary, pa.array(codes[first])).to_pylist()
-            codes = codes.astype(np.int64)
+            codes = codes.copy()
             codes[first] = len(words) + np.arange(len(first))
             words = [" " + word for word in words] + openings
-        rows = self.learn(words)[codes]
-        lengths = self.lengths[rows]
-        return gather_runs(self.ids, self.starts[rows], lengths), np.diff(offsets(lengths)[ends])
+        found = list(map(self.ids_of, words))
+        self.forget_rare()
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        lengths = sizes[codes]
+        ids = gather_runs(np.frombuffer(b"".join(found), np.uint32), offsets(sizes)[codes], lengths)
+        return ids, offsets(lengths)[ends]
 
 
 @functools.lru_cache(maxsize=2)

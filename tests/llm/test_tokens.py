@@ -13,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from stratus.llm import byte_bpe, grammar
+from stratus.llm import byte_bpe, grammar, tokens
+from stratus.llm.arrays import slices
 from stratus.llm.tokens import BYTE_LEVEL_SPLIT, TextEncoder, encoder_for, read_vocabulary, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
@@ -49,6 +50,20 @@ def test_any_spacing_encodes_like_whole_texts(texts):
     assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_forgetting_pieces_changes_no_ids(name, monkeypatch):
+    """The kept pieces are cleared many times over; long texts need several slices."""
+    monkeypatch.setattr(tokens, "KEPT_PIECES", 50)
+    encoder, whole = TextEncoder(read_vocabulary(tokenizer_file(name))), library(name)
+    texts = [prose(i, 3000) for i in range(3)] * 2 + [text or "" for text in ODD_TEXTS]
+    found = []
+    for part in slices(pa.array(texts), limit=20_000):
+        ids, ends = encoder(part)
+        found += [ids[a:b].tolist() for a, b in zip(ends, ends[1:])]
+        assert len(encoder.young) <= 50
+    assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_rank_file_encodes_and_decodes_like_tiktoken(spark):
     vocabulary, expected = tokenizer_file("byte_bpe_50k.tiktoken"), tiktoken_encoding()
     docs = documents(spark, TEXTS, ids="clash")

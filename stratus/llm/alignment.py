@@ -23,7 +23,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.arrays import filled, gather_runs, offsets, run_sums, slices
@@ -127,6 +128,13 @@ def cut_texts(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
         yield rows, pa.array([LONE_SPACE.split(text) for text in texts.take(pa.array(rows)).to_pylist()], pa.list_(pa.string()))
 
 
+def written_groups(groups: list[bytes], codes: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    """The groups of each document, whose pieces are ``codes``."""
+    listed = codes.tolist()
+    for start, stop in zip(ends.tolist(), ends[1:].tolist()):
+        yield b"".join([groups[code] for code in listed[start:stop]])[:-1]
+
+
 def documents_with(pairs_of: np.ndarray, pair_ends: np.ndarray, codes: np.ndarray, ends: np.ndarray, n_pairs: int) -> np.ndarray:
     """In how many documents each pair occurs; ``codes`` are the pieces of the documents."""
     n_pieces = len(pair_ends) - 1
@@ -137,18 +145,21 @@ def documents_with(pairs_of: np.ndarray, pair_ends: np.ndarray, codes: np.ndarra
     return np.bincount(held % max(n_pairs, 1), minlength=n_pairs)
 
 
-def align_block(aligner: Aligner, doc_ids: pa.Array, pieces: pa.ListArray) -> dict[str, object]:
-    """Everything about a block of documents that needs no counts of other blocks."""
+def align_pieces(aligner: Aligner, pieces: pa.ListArray) -> tuple[Aligned, np.ndarray, np.ndarray]:
+    """The alignment of all distinct pieces of some documents, the documents' pieces, and where each document's begin."""
     ends = pieces.offsets.to_numpy().astype(np.int64)
     coded = pieces.flatten().dictionary_encode()
     codes, ends = coded.indices.to_numpy(), ends - ends[0]
     found, exact = aligner(coded.dictionary.to_pylist())
     whole = run_sums((~exact).astype(np.int64)[codes], ends) == 0
     keep = np.repeat(whole, np.diff(ends))  # a document that isn't rendered exactly has no tokens
-    codes, ends = codes[keep], offsets(np.diff(ends) * whole)
-    listed, groups = codes.tolist(), found.groups
-    digests = [hashlib.sha256(b"".join([groups[code] for code in listed[a:b]])[:-1]).hexdigest() if a < b else ""
-               for a, b in zip(ends.tolist(), ends[1:].tolist())]
+    return found, codes[keep], offsets(np.diff(ends) * whole)
+
+
+def align_block(aligner: Aligner, doc_ids: pa.Array, pieces: pa.ListArray) -> dict[str, object]:
+    """Everything about a block of documents that needs no counts of other blocks."""
+    found, codes, ends = align_pieces(aligner, pieces)
+    digests = [hashlib.sha256(text).hexdigest() if text else "" for text in written_groups(found.groups, codes, ends)]
     pairs, pairs_of = np.unique(found.pairs, return_inverse=True)
     link_ends = offsets(found.numbers[:, 3])
     return {"doc_ids": doc_ids.to_pylist(), "numbers": run_sums(found.numbers[codes], ends).astype(np.int64).tobytes(),
@@ -174,6 +185,32 @@ def finish_block(scores: pa.Table, blocks: pa.Table) -> pa.Table:
                     names=["doc_id", *NUMBERS, "n_best", "count_sum", "groups_sha256"])
 
 
+def read_tokenizers(spark: SparkSession, vocabulary: str, model: str) -> Broadcast:
+    """Both definitions for the tasks; a few MB, whatever the data."""
+    with open(model, "rb") as file:
+        return spark.sparkContext.broadcast((read_vocabulary(vocabulary), file.read()))
+
+
+def token_groups(docs: DataFrame, vocabulary: str, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id`` and ``groups`` of every whole text: the ids that cover the same bytes, written ``a1,a2|b1;a3|b2``."""
+    tokenizers = read_tokenizers(docs.sparkSession, vocabulary, model)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = Aligner(*tokenizers.value)
+        for batch in batches:
+            row = 0
+            for texts in slices(filled(batch.column("text")), BLOCK_BYTES):
+                own = batch.column("id").slice(row, len(texts))
+                row += len(texts)
+                for rows, pieces in cut_texts(texts):
+                    found, codes, ends = align_pieces(aligner, pieces)
+                    groups = pa.array([text.decode() for text in written_groups(found.groups, codes, ends)], pa.string())
+                    yield pa.RecordBatch.from_arrays([own.take(pa.array(rows)), groups], names=["doc_id", "groups"])
+
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(write, "doc_id long, groups string")
+
+
 def align_tokens(docs: DataFrame, vocabulary: str, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Align the tokens of every whole text under a byte-level BPE ``vocabulary`` and a SentencePiece ``model``.
 
@@ -182,15 +219,13 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, id_column: str =
     groups in which both end together, ``n_links`` overlapping pairs of tokens,
     ``n_best`` of them whose ids overlap in as many documents as any pair with
     the same first id, ``count_sum`` of these numbers of documents over all
-    links, and a digest of the groups (``a1,a2|b1;a3|b2`` in decimal ids).
+    links, and a digest of the groups as :func:`token_groups` writes them.
 
     Null and empty texts, and texts that the second tokenizer doesn't render
     exactly, have no tokens: zeros and an empty digest.  Repeated and null ids
     give a row each; other columns are left out.
     """
-    spark = docs.sparkSession
-    with open(model, "rb") as file:
-        tokenizers = spark.sparkContext.broadcast((read_vocabulary(vocabulary), file.read()))  # a few MB, whatever the data
+    tokenizers = read_tokenizers(docs.sparkSession, vocabulary, model)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block = Aligner(*tokenizers.value), TaskContext.get().partitionId() << 32

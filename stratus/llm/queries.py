@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import alignment, byte_bpe, grammar, language, neighbours, packing, rules, simhash, toxicity, vector_search, web_text
+from stratus.llm import alignment, byte_bpe, grammar, language, licenses, neighbours, packing, rules, simhash, toxicity, vector_search, web_text
 from stratus.llm.tokens import tokenizer_file
 from stratus.session import materialize, scratch_path
 
@@ -86,6 +86,11 @@ def byte_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
                           F.sha2(byte_bpe.decode_column(spark, "ids", vocabulary), 256).alias("decoded_sha256"))
 
 
+def license_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    return licenses.scan_licenses(table(spark, tables, "documents"))
+
+
 def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document."""
     return alignment.align_tokens(table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -61,6 +61,8 @@ def test_alignment_equals_a_walk_over_the_bytes(spark, monkeypatch):
     rows = sorted(tuple(row) for row in aligned(docs).collect())
     assert [row[1:] for row in rows] == plainly_aligned(TEXTS)
     assert [row[0] for row in rows] == list(range(len(TEXTS)))
+    groups = alignment.token_groups(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")).collect()
+    assert [hashlib.sha256(row["groups"].encode()).hexdigest() if row["groups"] else "" for row in sorted(groups)] == [row[7] for row in rows]
 
 
 def test_repeated_ids_and_empty_tables(spark):

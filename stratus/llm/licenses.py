@@ -82,19 +82,21 @@ def word_places(text: Column | str, vocabulary: list[str]) -> Column:
     return F.transform(F.array(words), found)[0]  # binds the words, so that they are split once
 
 
-def looked_up_by(wordings: list[Wording], uses: dict[str, int]) -> Column:
-    """Rows ``(rare, ranked, words, label, least, in_order)`` for every word by which a wording is looked up.
+def looked_up_by(wordings: list[Wording], uses: dict[str, int]) -> tuple[set[str], Column]:
+    """The words by which wordings are looked up, and rows ``(rare, ranked, words, label, least, in_order)`` for them.
 
-    ``ranked`` are its distinct words, the rarest in the corpus first.
+    ``ranked`` are a wording's distinct words, the rarest in the corpus first.
     """
-    rows = []
+    rows, prefixes = [], set()
     for wording in wordings:
         ranked = sorted(set(wording.words), key=lambda word: (uses.get(word, 0), word))
-        for rare in ranked[:len(ranked) - wording.least + 1]:
+        prefix = ranked[:len(ranked) - wording.least + 1]
+        prefixes.update(prefix)
+        for rare in prefix:
             rows.append(F.struct(F.lit(rare).alias("rare"), F.array(*map(F.lit, ranked)).alias("ranked"),
                                  F.array(*map(F.lit, wording.words)).alias("words"), F.lit(wording.label).alias("label"),
                                  F.lit(wording.least).alias("least"), F.lit(wording.in_order).alias("in_order")))
-    return F.array(*rows)
+    return prefixes, F.array(*rows)
 
 
 def matching_blocks(places: DataFrame, wordings: list[Wording]) -> DataFrame:
@@ -104,11 +106,12 @@ def matching_blocks(places: DataFrame, wordings: list[Wording]) -> DataFrame:
     """
     uses = places.select(F.explode("hits.word").alias("word")).groupBy("word").count()
     uses = {row["word"]: row["count"] for row in uses.collect()}  # no more rows than the wordings have words
-    look_up = places.sparkSession.range(1).select(F.inline(looked_up_by(wordings, uses)))
+    prefixes, rows = looked_up_by(wordings, uses)
+    look_up = places.sparkSession.range(1).select(F.inline(rows))
     reach = max(len(wording.words) for wording in wordings)
 
     around = F.slice("hits", F.greatest(F.col("i") - reach + 2, F.lit(1)), 2 * reach - 1)
-    rare = places.select("row", "hits", F.posexplode("hits").alias("i", "hit")).select("row", "hit.at", F.col("hit.word").alias("rare"), around.alias("near"))
+    rare = places.select("row", "hits", F.posexplode("hits").alias("i", "hit")).filter(F.col("hit.word").isin(prefixes)).select("row", "hit.at", F.col("hit.word").alias("rare"), around.alias("near"))
     size, at = F.size("words"), F.col("at")
     own = F.filter("near", lambda hit: (hit["at"] > at - size) & (hit["at"] < at + size) & F.array_contains("ranked", hit["word"]))
     rare = rare.join(F.broadcast(look_up), "rare").withColumn("near", own).filter(F.size("near") >= F.col("least"))

@@ -68,23 +68,44 @@ def encode_column(spark: SparkSession, text: Column | str, vocabulary: str, with
     return F.arrow_udf(encode, kind).asNondeterministic()(text)
 
 
+def spelled(ids: np.ndarray, ends: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Array:
+    """The bytes that each run ``ids[ends[i]:ends[i + 1]]`` stands for."""
+    data, starts, lengths = table
+    pieces = [pa.array([], pa.binary())]
+    for low in range(0, len(ends) - 1, 512):  # the work arrays of one step stay small
+        own = ends[low:low + 513]
+        part = ids[own[0]:own[-1]]
+        sizes = lengths[part]
+        edges = offsets(sizes)[own - own[0]]
+        out = gather_runs(data, starts[part], sizes)
+        pieces.append(pa.Array.from_buffers(pa.binary(), len(own) - 1, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(out)]))
+    return pa.concat_arrays(pieces)
+
+
 def decode_column(spark: SparkSession, ids: Column | str, vocabulary: str) -> Column:
     """The bytes that a column of token ids stands for; empty for null."""
     table = spark.sparkContext.broadcast(byte_table(TextEncoder(read_vocabulary(vocabulary))))  # under a MB
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        data, starts, lengths = table.value
-        for batch in batches:
-            flat, ends = batch.flatten().to_numpy(), offsets(np.diff(batch.offsets.to_numpy()))
-            pieces = []
-            for low in range(0, len(batch), 512):  # the work arrays of one step stay small
-                high = min(low + 512, len(batch))
-                own = flat[ends[low]:ends[high]]
-                sizes = lengths[own]
-                edges = offsets(sizes)[ends[low:high + 1] - ends[low]]
-                out = gather_runs(data, starts[own], sizes)
-                pieces.append(pa.Array.from_buffers(pa.binary(), high - low, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(out)]))
-            yield pa.concat_arrays(pieces) if pieces else pa.array([], pa.binary())
-
-    decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    def decode(ids: pa.Array) -> pa.Array:
+        return spelled(ids.flatten().to_numpy(), offsets(np.diff(ids.offsets.to_numpy())), table.value)
+
+    decode.__annotations__ = {"ids": pa.Array, "return": pa.Array}
     return F.arrow_udf(decode, "binary")(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip_column(spark: SparkSession, text: Column | str, vocabulary: str) -> Column:
+    """``struct<ids, decoded>``: the token ids of a text column and the bytes that these ids decode to.
+
+    Both steps run in the same Python workers, so the ids of a batch are held once.
+    """
+    encoder, table = shared_encoder(spark, vocabulary), spark.sparkContext.broadcast(byte_table(TextEncoder(read_vocabulary(vocabulary))))
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        parts = []
+        for own in slices(filled(texts)):
+            ids, ends = encoder()(own)
+            parts.append(pa.StructArray.from_arrays([list_array(ids.astype(np.int32), ends, pa.int32()), spelled(ids, ends, table.value)], names=["ids", "decoded"]))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.binary())]))
+
+    round_trip.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(round_trip, "struct<ids array<int>, decoded binary>").asNondeterministic()(text)

@@ -79,11 +79,10 @@ def token_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes that they decode to."""
-    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = table(spark, tables, "documents").select("doc_id", byte_bpe.encode_column(spark, "text", vocabulary).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-                          F.sha2(byte_bpe.decode_column(spark, "ids", vocabulary), 256).alias("decoded_sha256"))
+    coded = byte_bpe.round_trip_column(spark, "text", tokenizer_file("byte_bpe_50k.tiktoken"))
+    return table(spark, tables, "documents").select("doc_id", coded.alias("coded")).select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("coded.ids", " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def license_scan(spark: SparkSession, tables: str) -> DataFrame:

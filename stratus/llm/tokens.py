@@ -189,7 +189,8 @@ class TextEncoder:
             codes = codes.copy()
             codes[first] = len(words) + np.arange(len(first))
             words = [" " + word for word in words] + openings
-        found = list(map(self.ids_of, words))
+        known = self.young.get
+        found = [known(word) or self.ids_of(word) for word in words]
         self.forget_rare()
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         lengths = sizes[codes]

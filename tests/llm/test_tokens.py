@@ -68,13 +68,15 @@ def test_rank_file_encodes_and_decodes_like_tiktoken(spark):
     vocabulary, expected = tokenizer_file("byte_bpe_50k.tiktoken"), tiktoken_encoding()
     docs = documents(spark, TEXTS, ids="clash")
     coded = docs.select("doc_id", "text", byte_bpe.encode_column(spark, "text", vocabulary, with_starts=True).alias("coded"))
-    rows = coded.select("*", byte_bpe.decode_column(spark, "coded.ids", vocabulary).alias("bytes")).collect()
+    rows = coded.select("*", byte_bpe.decode_column(spark, "coded.ids", vocabulary).alias("bytes"),
+                        byte_bpe.round_trip_column(spark, "text", vocabulary).alias("both")).collect()
     assert len(rows) == len(TEXTS)
     for row in rows:
         text = row["text"] or ""
         ids = expected.encode_ordinary(text)
         assert list(row["coded"]["ids"]) == ids
-        assert bytes(row["bytes"]) == text.encode()
+        assert bytes(row["bytes"]) == bytes(row["both"]["decoded"]) == text.encode()
+        assert row["both"]["ids"] == row["coded"]["ids"]
         assert list(row["coded"]["starts"]) == expected.decode_with_offsets(ids)[1]
 
 

@@ -36,8 +36,3 @@ def exact_mean(column: str, scale: int = 2, out: str = "decimal(18,2)") -> Colum
 def exact_sum(column: str, out: str = "decimal(28,2)") -> Column:
     """Aggregate: exact sum of the non-null values, 0 when there are none."""
     return F.coalesce(F.sum(F.col(column)), F.lit(0)).cast(out)
-
-
-def round_half_up(value: Column, scale: int = 2, precision: int = 18) -> Column:
-    """Round a decimal half away from zero by casting (Spark casts round HALF_UP)."""
-    return value.cast(f"decimal({precision},{scale})")

@@ -92,12 +92,3 @@ def one_hour_or_zero(parent: str) -> Column:
         f"CASE WHEN {parent} IS NULL OR {inner} IS NULL THEN CAST(0 AS DECIMAL(18,2)) "
         f"ELSE CAST({inner} AS DECIMAL(18,2)) END"
     )
-
-
-def primary_condition(weather: Column) -> Column:
-    """Id, group and description of the first element of a ``weather`` array; later ones are ignored.
-
-    ``get`` returns NULL for an empty array instead of failing the row.
-    """
-    first = F.get(weather, 0)
-    return F.struct(first["id"].alias("id"), first["main"].alias("main"), first["description"].alias("description"))

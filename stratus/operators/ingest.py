@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.time import epoch_to_utc
-from stratus.operators.keys import assign_ids, new_rows_anti_join, next_id
+from stratus.operators.keys import assign_ids, new_rows_anti_join
 from stratus.operators.payloads import flatten_hourly, valid_responses
 from stratus.operators.places import name_by_request
 from stratus.schemas import NATURAL_KEY, READING_COLUMNS, STAGING_COLUMNS
@@ -59,24 +59,25 @@ def first_run_rows(rows: DataFrame, run_col: str = "run_id", one_per_key: bool =
     ).drop("_first_run")
 
 
-def staged_in_range(existing: DataFrame, lo_epoch, hi_epoch) -> DataFrame:
-    """Staging rows whose reading time lies in ``[lo, hi]`` epoch seconds.
+def on_dates_of(existing: DataFrame, dates: DataFrame) -> DataFrame:
+    """Staging rows whose ``reading_date`` is one of ``dates`` (a single column) or unknown.
 
-    The predicate reaches the Parquet scan; on the partitioned staging table the
-    matching date range also prunes whole ``reading_date`` partitions.
+    The dates are listed in the filter, so that other partitions are not
+    opened; there is at most one for each day of the calendar.
     """
-    out = existing.where(F.col("unixtimestamp").between(lo_epoch, hi_epoch))
-    if "reading_date" in existing.columns:
-        lo_d = F.to_date(epoch_to_utc(F.lit(lo_epoch)))
-        hi_d = F.to_date(epoch_to_utc(F.lit(hi_epoch)))
-        out = out.where(F.col("reading_date").between(lo_d, hi_d) | F.col("reading_date").isNull())
-    return out
+    days = [r[0] for r in dates.where(F.col(dates.columns[0]).isNotNull()).distinct().collect()]
+    return existing.where(F.col("reading_date").isin(days) | F.col("reading_date").isNull())
 
 
 def staged_keys_for_batch(existing: DataFrame, rows: DataFrame) -> DataFrame:
-    """The slice of staging a batch can collide with: that of its time range."""
+    """The slice of staging that a batch can collide with: the dates it has readings of.
+
+    The range of reading times reaches the Parquet scan of attached history,
+    which has no partitions.
+    """
     bounds = rows.agg(F.min("unixtimestamp").alias("lo"), F.max("unixtimestamp").alias("hi")).first()
-    return staged_in_range(existing, bounds["lo"], bounds["hi"])
+    within = existing.where(F.col("unixtimestamp").between(bounds["lo"], bounds["hi"]))
+    return on_dates_of(within, rows.select(F.to_date(epoch_to_utc("unixtimestamp")).alias("date")))
 
 
 def new_staging_rows(rows: DataFrame, existing: DataFrame, start, loaded_at,
@@ -99,12 +100,6 @@ def new_staging_rows(rows: DataFrame, existing: DataFrame, start, loaded_at,
     return audit_columns(numbered, loaded_at).select(*STAGING_COLUMNS)
 
 
-def plan_append(raw: DataFrame, existing: DataFrame, places: DataFrame | None, loaded_at) -> DataFrame:
-    """The rows an incremental ingest of ``raw`` appends to ``existing`` (a lazy plan)."""
-    rows = incoming_readings(raw, places)
-    return new_staging_rows(rows, existing, next_id(existing), loaded_at)
-
-
 def merge_revisions(existing: DataFrame, incoming: DataFrame, start, loaded_at) -> DataFrame:
     """Staging after merging revised readings: the last-landed value of each key wins.
 

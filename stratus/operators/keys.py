@@ -6,6 +6,8 @@ Coordinates are decimals and compare by value.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,13 @@ def new_rows_anti_join(incoming: DataFrame, existing: DataFrame, keys: list[str]
     return incoming.join(existing.select(*keys), keys, "left_anti")
 
 
+def in_groups(rows: DataFrame, groups: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose values in all columns of ``groups`` occur there, NULL equal to NULL (``left_anti``: the others)."""
+    named = groups.select(*[F.col(c).alias(f"_group_{c}") for c in groups.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_group_{c}")) for c in groups.columns]
+    return rows.join(named, reduce(lambda a, b: a & b, same), how)
+
+
 def distinct_keys(df: DataFrame, keys: list[str] = NATURAL_KEY) -> DataFrame:
     """Distinct combinations of the key columns (NULL counts as a value)."""
     return df.select(*keys).distinct()

@@ -105,10 +105,6 @@ def checked_responses(raw: DataFrame, by_run: bool = True) -> DataFrame:
     )
 
 
-def run_validity(responses: DataFrame) -> DataFrame:
-    """``run_id`` and whether every response of the run is valid (small: one row per run)."""
-    return responses.groupBy("run_id").agg(F.bool_and(F.size("reasons") == 0).alias("run_valid"))
-
 
 def response_reasons(raw: DataFrame, extra: tuple[str, ...] = (), by_run: bool = False) -> DataFrame:
     """``response_id``, ``run_id``, ``extra`` columns and ``reasons``, one row per response.

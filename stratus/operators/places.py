@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions.geo import valid_coordinates
+from stratus.functions.time import epoch_to_utc
 from stratus.functions.unicode import nfc
+from stratus.operators.payloads import with_payload_reasons
+from stratus.operators.series import previous_row
 
 REQUEST_KEY = ["request_latitude", "request_longitude"]
 UNKNOWN_PLACE = "unknown"
@@ -96,3 +99,21 @@ def locations_pending_geocode(locations: DataFrame, places: DataFrame) -> DataFr
     )
     named = latest_places(places).where(F.col("city").isNotNull()).select(*REQUEST_KEY)
     return candidates.join(named, REQUEST_KEY, "left_anti")
+
+
+def grid_point_moves(responses: DataFrame) -> DataFrame:
+    """Each change of the grid point that the service answers a location with.
+
+    Valid responses count, in the order in which their runs asked for them,
+    whenever they landed.  If the responses of one time disagree, the smallest
+    coordinates count.  Bodies are read where they lie and only coordinates
+    are shuffled, a location's history being split by day.
+    """
+    valid = with_payload_reasons(responses).where(F.size("reasons") == 0).select(
+        "location_id", epoch_to_utc(F.col("dt") + 86400 * F.col("days_back")).alias("requested_at"),
+        F.expr("struct(CAST(doc.lat AS DECIMAL(10,7)) AS latitude, CAST(doc.lon AS DECIMAL(10,7)) AS longitude)").alias("point"))
+    points = valid.groupBy("location_id", "requested_at").agg(F.min("point").alias("point"))
+    moves = previous_row(points, ["requested_at"], ["point"], F.to_date("requested_at"), ["location_id"])
+    return moves.where(F.col("prev_point") != F.col("point")).select(
+        "location_id", "requested_at", F.col("prev_point.latitude").alias("previous_latitude"),
+        F.col("prev_point.longitude").alias("previous_longitude"), "point.latitude", "point.longitude")

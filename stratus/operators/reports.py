@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.numeric import exact_mean
 from stratus.functions.time import month_of_year, reading_date
+from stratus.operators.keys import in_groups
 from stratus.schemas import DAILY_SUMMARY_COLUMNS, MONTHLY_PEAK_COLUMNS
 
 PERIODS = ("month_of_year", "year_month")
@@ -92,6 +93,36 @@ def monthly_peak_report(readings: DataFrame, period: str = "month_of_year") -> D
     return distinct_peak_days(readings_at_peak(readings, period, keep=["location"])).select(*MONTHLY_PEAK_COLUMNS)
 
 
+def peak_group(time: str) -> list:
+    """Columns of the groups of the monthly report: grid point and month of the year of ``time``."""
+    return [F.col("latitude"), F.col("longitude"), month_of_year(time).alias("month")]
+
+
+def peak_changes(staging: DataFrame, appended: DataFrame) -> DataFrame:
+    """Grid points and months whose highest temperature is new, raised or reached on a further day.
+
+    ``appended`` are the readings that ``staging`` gained.  Both are reduced to
+    one row per grid point and day before the days of a group meet, and only
+    groups with an appended reading are looked at.
+    """
+    groups = appended.select(*peak_group("date_time")).distinct()
+    new = appended.select("weather_dtl_id", F.lit(True).alias("_new"))
+    readings = in_groups(staging.select("weather_dtl_id", "temperature", "date_time", *peak_group("date_time")), groups)
+    days = readings.join(new, "weather_dtl_id", "left").groupBy(
+        "latitude", "longitude", "month", reading_date("date_time").alias("day")
+    ).agg(F.max(F.when(F.col("_new").isNull(), F.col("temperature"))).alias("before"), F.max("temperature").alias("after"))
+    months = days.groupBy("latitude", "longitude", "month").agg(
+        F.max("before").alias("previous_temperature"), F.max("after").alias("temperature"),
+        F.collect_list(F.struct("day", "before", "after")).alias("days"),  # at most one for each day of this month in any year
+    )
+    is_new = "d -> d.after = temperature AND NOT (d.before <=> temperature)"
+    months = months.withColumn("new_dates", F.expr(f"array_sort(transform(filter(days, {is_new}), d -> d.day))"))
+    change = F.when(F.col("previous_temperature").isNull(), "first").when(
+        F.col("temperature") > F.col("previous_temperature"), "raised").otherwise("tied")
+    return months.where(F.size("new_dates") > 0).select(
+        "latitude", "longitude", "month", "previous_temperature", "temperature", change.alias("change"), "new_dates")
+
+
 def daily_stats(readings: DataFrame) -> DataFrame:
     """Per UTC day: exact mean, minimum and maximum temperature, and the counts behind them."""
     return (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.geo import EARTH_RADIUS_KM, haversine_km
 from stratus.operators.graph import connected_components
+from stratus.session import materialize
 
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
@@ -61,7 +62,7 @@ def nearest_point(queries: DataFrame, candidates: DataFrame, qid: str,
     """
     side = 2 * math.sin(start_km / (2 * EARTH_RADIUS_KM))
     pending = queries.select(qid, "q_lat", "q_lon")
-    cands = candidates.select("latitude", "longitude").distinct()
+    cands = materialize(candidates.select("latitude", "longitude").distinct(), "candidate-points")
     results = []
     while True:
         last = side >= 2.0
@@ -76,11 +77,11 @@ def nearest_point(queries: DataFrame, candidates: DataFrame, qid: str,
         )
         bound = chord_to_km(side)
         settled = best if last else best.where(F.col("distance_km") < F.lit(bound))
-        settled = settled.checkpoint(eager=True)
+        settled = materialize(settled, "nearest-points")
         results.append(settled)
         if last:
             break
-        pending = pending.join(settled.select(qid), qid, "left_anti").checkpoint(eager=True)
+        pending = materialize(pending.join(settled.select(qid), qid, "left_anti"), "unsettled-points")
         if pending.isEmpty():
             break
         side = min(side * 2, 2.0)
@@ -106,7 +107,7 @@ def proximity_components(points: DataFrame, link_km: float = 25.0) -> DataFrame:
     chord = 2 * math.sin(link_km / (2 * EARTH_RADIUS_KM))
     side = chord / math.sqrt(3)
     nodes = _cube(points.select("latitude", "longitude").distinct(), "latitude", "longitude", side, "_c")
-    nodes = nodes.withColumn("_cell", F.struct("_cx", "_cy", "_cz")).checkpoint()
+    nodes = materialize(nodes.withColumn("_cell", F.struct("_cx", "_cy", "_cz")), "points")
     cells = nodes.groupBy("_cell").agg(F.min(F.struct("latitude", "longitude")).alias("_label"))
 
     steps = F.array(*[F.lit(v) for v in range(-2, 3)])

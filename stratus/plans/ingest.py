@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import ingest as I
-from stratus.operators.keys import assign_ids, first_loaded_per_key, next_id, next_id_after
+from stratus.operators import reports as R
+from stratus.operators.keys import assign_ids, first_loaded_per_key, in_groups, next_id, next_id_after
 from stratus.operators.keys import new_rows_anti_join as _keys_anti
 from stratus.operators.payloads import checked_responses, flatten_hourly, valid_responses
 from stratus.plans.reports import DEFAULT_LOADED_AT
 from stratus.schemas import NATURAL_KEY, STAGING_COLUMNS
 from stratus.session import ScratchTables, scratch_path, shared_dir
-from stratus.sinks.warehouse import Warehouse
+from stratus.sinks.warehouse import DAILY_SUMMARY_TABLE, MONTHLY_PEAK_TABLE, Warehouse
 from stratus.sources.tables import load_table
 
 LEDGER = "_ingest_ledger"
@@ -135,23 +136,56 @@ def ingest_and_refresh_reports(spark: SparkSession, tables_dir: str, loaded_at=D
     If ingest fails nothing is appended and the reports are not touched; each
     report is replaced atomically, so a failed refresh keeps the old one.
     """
-    from stratus.operators.reports import daily_summary_report, monthly_peak_report
-    from stratus.sinks.warehouse import DAILY_SUMMARY_TABLE, MONTHLY_PEAK_TABLE
-
     raw, history, places = _tables(spark, tables_dir)
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"), history=history)
     wh.create_tables()
     ingest_batch(spark, wh, raw, places, loaded_at)
-    staging = wh.read_staging()
-    wh.publish_report(MONTHLY_PEAK_TABLE, monthly_peak_report(staging), loaded_at)
-    scratch = ScratchTables(spark)
-    wh.publish_report(DAILY_SUMMARY_TABLE, daily_summary_report(staging, stage=scratch), loaded_at)
-    scratch.cleanup()
-    return staging.select(
+    refresh_reports(wh, loaded_at)
+    return wh.read_staging().select(
         "weather_dtl_id", "latitude", "longitude", "location", "unixtimestamp", "date_time", "temperature", "created_at"
     )
 
 
+def refresh_reports(wh: Warehouse, loaded_at) -> None:
+    """Rebuild both reports from all of staging and publish them."""
+    staging, scratch = wh.read_staging(), ScratchTables(wh.spark)
+    wh.publish_report(MONTHLY_PEAK_TABLE, R.monthly_peak_report(staging), loaded_at)
+    wh.publish_report(DAILY_SUMMARY_TABLE, R.daily_summary_report(staging, stage=scratch), loaded_at)
+    scratch.cleanup()
+
+
+def refresh_changed_reports(wh: Warehouse, appended: DataFrame, loaded_at) -> None:
+    """Bring both published reports up to date with ``appended`` readings, now in staging.
+
+    Only grid points and months, and only days, that have an appended reading
+    are computed again; staging is read for these months and days alone.  All
+    other report rows keep their id and load time.  Without appended readings
+    nothing is published.
+    """
+    if appended.isEmpty():
+        return
+    staging, scratch = wh.read_staging(), ScratchTables(wh.spark)
+    months = scratch(appended.select(*R.peak_group("date_time")).distinct(), "changed-months")
+    numbers = [r[0] for r in months.select("month").where("month IS NOT NULL").distinct().collect()]
+    readings = staging.where(F.month("reading_date").isin(numbers) | F.col("reading_date").isNull())
+    readings = in_groups(readings.select("*", R.peak_group("date_time")[-1]), months)
+    wh.update_report(MONTHLY_PEAK_TABLE, R.monthly_peak_report(readings), months, R.peak_group("date_of_reading")[-1:], loaded_at)
+    days = scratch(appended.select(F.to_date("date_time").alias("date_of_reading")).distinct(), "changed-days")
+    readings = in_groups(I.on_dates_of(staging, days).withColumn("date_of_reading", F.to_date("date_time")), days)
+    wh.update_report(DAILY_SUMMARY_TABLE, R.daily_summary_report(readings.drop("date_of_reading"), stage=scratch), days, [], loaded_at)
+    scratch.cleanup()
+
+
+def monthly_peak_changes(spark: SparkSession, tables_dir: str, loaded_at=DEFAULT_LOADED_AT,
+                         warehouse_root: str | None = None) -> DataFrame:
+    """Ingest landed responses and list the grid points and months whose highest temperature they changed."""
+    raw, history, places = _tables(spark, tables_dir)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"), history=history)
+    wh.create_tables()
+    appended = ingest_batch(spark, wh, raw, places, loaded_at)
+    return R.peak_changes(wh.read_staging(), appended)
+
+
 def _flat_all_valid(raw: DataFrame) -> DataFrame:
     return flatten_hourly(valid_responses(raw), keep=["response_id", "run_id"])
 
@@ -209,12 +243,9 @@ def upsert_revised_readings(spark: SparkSession, tables_dir: str, loaded_at=DEFA
 def staging_dedup_compaction(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Rewrite staging with one row per natural key, keeping the first-loaded reading.
 
-    The new table keeps all 28 staging columns; the returned rows show the key,
-    name, time, temperature and load time of each kept reading.
+    The new table takes the place of the old one; returns its rows.
     """
     history = load_table(spark, tables_dir, "weather_readings")
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"), history=history)
     wh.replace_staging(first_loaded_per_key(wh.read_staging().select(*STAGING_COLUMNS)))
-    return wh.read_staging().select(
-        "weather_dtl_id", "latitude", "longitude", "location", "unixtimestamp", "date_time", "temperature", "created_at"
-    )
+    return wh.read_staging().select(*STAGING_COLUMNS)

@@ -34,17 +34,6 @@ def _publish(spark: SparkSession, report: str, rows: DataFrame, columns: list[st
     return wh.read_report(report).select(*columns)
 
 
-MONTHLY_PEAK_REPORT_SQL = """
-SELECT DISTINCT latitude, longitude, location, CAST(date_time AS DATE) AS date_of_reading, temperature
-FROM (
-  SELECT latitude, longitude, location, date_time, temperature,
-         max(temperature) OVER (PARTITION BY latitude, longitude, month(date_time)) AS highest_temp
-  FROM weather_readings
-) a
-WHERE temperature = highest_temp
-"""
-
-
 def monthly_peak_report(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
                         loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Hottest days per grid point and month of the year, published as a report table."""
@@ -52,32 +41,11 @@ def monthly_peak_report(spark: SparkSession, tables_dir: str, warehouse_root: st
     return _publish(spark, MONTHLY_PEAK_TABLE, rows, MONTHLY_PEAK_COLUMNS, warehouse_root, loaded_at)
 
 
-MONTHLY_PEAK_REPORT_YEAR_MONTH_SQL = """
-SELECT DISTINCT latitude, longitude, location, CAST(date_time AS DATE) AS date_of_reading, temperature
-FROM (
-  SELECT latitude, longitude, location, date_time, temperature,
-         max(temperature) OVER (PARTITION BY latitude, longitude, year(date_time), month(date_time)) AS highest_temp
-  FROM weather_readings
-) a
-WHERE temperature = highest_temp
-"""
-
-
 def monthly_peak_report_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly peak report with each year's months kept apart."""
     return R.monthly_peak_report(_readings(spark, tables_dir), period="year_month")
 
 
-READINGS_AT_MONTHLY_MAX_SQL = """
-SELECT weather_dtl_id, latitude, longitude, location, date_time, temperature, highest_temp
-FROM (
-  SELECT *, max(temperature) OVER (PARTITION BY latitude, longitude, month(date_time)) AS highest_temp
-  FROM weather_readings
-) a
-WHERE temperature = highest_temp
-"""
-
-
 def readings_at_monthly_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading at its grid point's month-of-year maximum, with the maximum."""
     return R.readings_at_monthly_max(_readings(spark, tables_dir))

@@ -14,12 +14,3 @@ def exact_mean_sql(column: str) -> str:
         f"CASE WHEN {n} = 0 THEN NULL ELSE CAST(CAST(CASE WHEN {s} < 0 THEN -{q} ELSE {q} END AS DECIMAL(38,0)) "
         f"* CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(18,2)) END"
     )
-
-
-def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    """Great-circle distance in km on a sphere of radius 6371.0 km."""
-    return (
-        f"2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(CAST({lat2} AS DOUBLE)) - radians(CAST({lat1} AS DOUBLE))) / 2), 2) "
-        f"+ cos(radians(CAST({lat1} AS DOUBLE))) * cos(radians(CAST({lat2} AS DOUBLE))) "
-        f"* pow(sin((radians(CAST({lon2} AS DOUBLE)) - radians(CAST({lon1} AS DOUBLE))) / 2), 2))))"
-    )

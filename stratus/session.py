@@ -67,6 +67,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Folders below ``root`` whose write job has committed, in order of their names."""
+    if not path_exists(spark, root):
+        return []
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(path(root)) if s.isDirectory()]
+    return [f"{root}/{n}" for n in sorted(names) if n.startswith(prefix) and files.exists(path(f"{root}/{n}/_SUCCESS"))]
+
+
 def materialize(df, name: str):
     """Write ``df`` as a Parquet table under the shared folder and read it back.
 

@@ -28,8 +28,7 @@ from stratus.functions.time import reading_date
 from stratus.schemas import (
     DAILY_SUMMARY_COLUMNS, MONTHLY_PEAK_COLUMNS, STAGING_COLUMNS, STAGING_FIELDS, TEXT_LIMITS,
 )
-from stratus.session import ScratchTables, path_exists
-from stratus.streaming.common import read_batches
+from stratus.session import ScratchTables, complete_folders, path_exists
 
 STAGING_TABLE = "stg_weather_detail_info"
 MONTHLY_PEAK_TABLE = "agg_max_temp_location"
@@ -55,12 +54,11 @@ def _ddl_type(name: str, t: T.DataType) -> str:
 
 
 def audit_columns(df: DataFrame, loaded_at) -> DataFrame:
-    """Stamp rows as active with one load time for the whole write."""
-    return df.withColumns({
-        "is_active": F.lit(True),
-        "created_at": F.lit(loaded_at).cast("timestamp_ntz") if not isinstance(loaded_at, str)
-        else F.to_timestamp_ntz(F.lit(loaded_at)),
-    })
+    """Stamp rows as active with one load time (UTC wall time, or an aware datetime) for the whole write."""
+    if isinstance(loaded_at, _dt.datetime) and loaded_at.tzinfo is not None:
+        loaded_at = loaded_at.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    # As text, since a literal of a datetime would be shifted by the session's time zone.
+    return df.withColumns({"is_active": F.lit(True), "created_at": F.lit(str(loaded_at)).cast("timestamp_ntz")})
 
 
 # Rows per output file a date is split into when it is large.
@@ -94,12 +92,6 @@ def _version_name() -> str:
     return f"v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
-
-
 class Warehouse:
     """Staging and report tables under one root folder, registered in the session catalog."""
 
@@ -119,7 +111,7 @@ class Warehouse:
 
     @property
     def replacement(self) -> str | None:
-        found = self._complete_folders(f"{self.root}/{self.staging_db}", f"{STAGING_TABLE}-v-")
+        found = complete_folders(self.spark, f"{self.root}/{self.staging_db}", f"{STAGING_TABLE}-v-")
         return found[-1] if found else None
 
     def report_root(self, report: str) -> str:
@@ -175,34 +167,23 @@ class Warehouse:
             self.spark.sql(f"MSCK REPAIR TABLE {name}")
 
     # ----- staging -----------------------------------------------------------------
-    @property
-    def streamed_path(self) -> str:
-        """Rows that the stream appended since staging was last replaced, in a folder for each micro-batch."""
-        replaced = self.replacement
-        return f"{self.root}/_stream_appended" + (f"-{replaced.rsplit('/', 1)[1]}" if replaced else "")
-
-    def read_staging(self, before_batch: int | None = None) -> DataFrame:
+    def read_staging(self) -> DataFrame:
         """The staging table: attached history plus every append, by batch jobs and by the stream.
 
         Columns are the 28 staging columns plus the ``reading_date`` partition
         column, so filters on it prune partitions of the appended part.
-        ``before_batch`` leaves out that micro-batch of the stream and later ones.
         """
-        parts = []
-        if self.history is not None and self.replacement is None:
-            parts.append(self.history.select(*STAGING_COLUMNS).withColumn("reading_date", reading_date("date_time")))
+        own = self.read_appended()
+        if self.history is None or self.replacement is not None:
+            return own
+        return self.history.select(*STAGING_COLUMNS).withColumn("reading_date", reading_date("date_time")).unionByName(own)
+
+    def read_appended(self) -> DataFrame:
+        """The staging table without attached history."""
         schema = T.StructType([T.StructField(n, t, True) for n, t in STAGING_FIELDS] + [T.StructField("reading_date", T.DateType(), True)])
         if path_exists(self.spark, self.staging_path):
-            parts.append(self.spark.read.schema(schema).parquet(self.staging_path))
-        streamed = read_batches(self.spark, self.streamed_path, schema, before=before_batch)
-        if streamed is not None:
-            parts.append(streamed.drop("batch"))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            return self.spark.read.schema(schema).parquet(self.staging_path)
+        return self.spark.createDataFrame([], schema)
 
     def append_staging(self, rows: DataFrame) -> None:
         """Append readings in one write job, partitioned by UTC reading date."""
@@ -215,7 +196,7 @@ class Warehouse:
         self._show_partitions()
 
     def replace_staging(self, rows: DataFrame) -> None:
-        """Replace the whole staging table, attached history and streamed rows included, by ``rows``.
+        """Replace the whole staging table, attached history included, by ``rows``.
 
         Readers get the new folder once its write job has committed; after a
         failure they keep the old one.  Don't run it beside an ingest, whose
@@ -236,8 +217,8 @@ class Warehouse:
     def partition_health(self) -> DataFrame:
         """Rows, files and bytes of each ``reading_date`` partition of the staging table.
 
-        Attached history and rows of the stream lie outside the partitions and
-        are not counted until a replacement takes them in.
+        Attached history lies outside the partitions and is not counted until
+        a replacement takes it in.
         """
         rows = self.spark.read.schema("weather_dtl_id BIGINT, reading_date DATE").parquet(self.staging_path)
         files = rows.groupBy("reading_date", "_metadata.file_path", "_metadata.file_size").count()
@@ -247,20 +228,7 @@ class Warehouse:
     # ----- reports -----------------------------------------------------------------
     def versions(self, report: str) -> list[str]:
         """Complete versions of a report, oldest first."""
-        return self._complete_folders(self.report_root(report), "v-")
-
-    def _complete_folders(self, root: str, prefix: str) -> list[str]:
-        """Folders below ``root`` whose write job has committed, in order of their names."""
-        if not path_exists(self.spark, root):
-            return []
-        fs, hroot = _hadoop_fs(self.spark, root)
-        out = []
-        for status in fs.listStatus(hroot):
-            p = status.getPath()
-            if status.isDirectory() and p.getName().startswith(prefix):
-                if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                    out.append(p.getName())
-        return [f"{root}/{name}" for name in sorted(out)]
+        return complete_folders(self.spark, self.report_root(report), "v-")
 
     def current_version(self, report: str) -> str | None:
         v = self.versions(report)
@@ -284,24 +252,49 @@ class Warehouse:
         The rows are written to a new version folder; the table switches to it
         only after the write job has committed.
         """
-        from stratus.operators.keys import assign_ids
+        scratch = ScratchTables(self.spark)
+        staged_rows = scratch(rows.select(*REPORTS[report][1]), f"{report}-rows")
+        target = self._write_version(report, self._numbered(report, staged_rows, 1, loaded_at, order_by), staged_rows, loaded_at)
+        scratch.cleanup()
+        return target
+
+    def update_report(self, report: str, rows: DataFrame, groups: DataFrame, group_columns: list, loaded_at) -> str:
+        """Replace only the rows of some groups of a report, atomically; other rows keep their id and load time.
+
+        ``rows`` are the new rows of all ``groups``; ``group_columns`` computes
+        the columns of ``groups`` from a row of the report.  New rows get ids
+        after the largest one, so ids stay distinct.
+        """
+        from stratus.operators.keys import in_groups, next_id
 
         id_col, data_cols = REPORTS[report]
-        order = order_by or data_cols
+        current = self.read_report(report)
         scratch = ScratchTables(self.spark)
-        staged_rows = scratch(rows.select(*data_cols), f"{report}-rows")
-        numbered = assign_ids(
-            staged_rows.withColumn("_order", F.struct(*order)),
-            order=["_order"], start=1, id_col=id_col,
-        ).drop("_order")
+        kept = in_groups(current.select("*", *group_columns), groups, "left_anti").select(*current.columns)
+        new = scratch(rows.select(*data_cols), f"{report}-new-rows")
+        new = self._numbered(report, new, next_id(current, id_col), loaded_at)
+        whole = scratch(kept.unionByName(new), f"{report}-rows")
+        target = self._write_version(report, whole, whole, loaded_at)
+        scratch.cleanup()
+        return target
+
+    @staticmethod
+    def _numbered(report: str, rows: DataFrame, start: int, loaded_at, order_by: list[str] | None = None) -> DataFrame:
+        from stratus.operators.keys import assign_ids
+
+        id_col, data_cols = REPORTS[report]
+        ordered = rows.withColumn("_order", F.struct(*(order_by or data_cols)))
+        return audit_columns(assign_ids(ordered, order=["_order"], start=start, id_col=id_col).select(id_col, *data_cols), loaded_at)
+
+    def _write_version(self, report: str, finished: DataFrame, counted: DataFrame, loaded_at) -> str:
+        """Write a complete version of a report and let readers get it."""
         version = _version_name()
         target = f"{self.report_root(report)}/{version}"
         # Recorded first: a version that is never completed is left out when the records are read.
-        record = staged_rows.agg(F.count("*").alias("row_count")).select(F.lit(report).alias("report"), F.lit(version).alias("folder"), "row_count")
+        record = counted.agg(F.count("*").alias("row_count")).select(F.lit(report).alias("report"), F.lit(version).alias("folder"), "row_count")
         audit_columns(record, loaded_at).drop("is_active").write.mode("append").parquet(f"{self.root}/{VERSIONS_TABLE}")
-        audit_columns(numbered.select(id_col, *data_cols), loaded_at).write.mode("errorifexists").parquet(target)
+        finished.write.mode("errorifexists").parquet(target)
         self._point_report(report, target)
-        scratch.cleanup()
         return target
 
     def version_history(self) -> DataFrame:

@@ -1,44 +1,30 @@
 """Reverse geocoding of requested coordinates into the places cache.
 
-Only distinct valid coordinates are sent, spread over a chosen number of
-partitions with one resolver per task.  A resolver is a callable
-``(latitude, longitude) -> city or None``.
+Each distinct valid coordinate is one request, answered with a JSON object
+whose ``address`` may name a ``city``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable, Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stratus.functions.geo import valid_coordinates
+from stratus.sources.requests import plain_decimal
+
+COORDINATE = ["request_latitude", "request_longitude"]
+DEFAULT_GEOCODER_URL = "https://geocoder.example/reverse?format=json"
+
+
+def geocode_requests(locations: DataFrame, base_url: str = DEFAULT_GEOCODER_URL) -> DataFrame:
+    """One request (coordinate and ``url``) for every distinct valid coordinate of ``locations``."""
+    latitude, longitude = (F.col(c) for c in COORDINATE)
+    url = F.concat(F.lit(f"{base_url}&lat="), plain_decimal(latitude), F.lit("&lon="), plain_decimal(longitude))
+    return locations.where(valid_coordinates(latitude, longitude)).select(*COORDINATE).distinct().withColumn("url", url)
+
 
-Resolver = Callable[[object, object], "str | None"]
-
-
-def reverse_geocode(locations: DataFrame, resolver_factory: Callable[[], Resolver], partitions: int) -> DataFrame:
-    """Places rows for every distinct valid requested coordinate of ``locations``."""
-    coords = locations.where(
-        valid_coordinates(F.col("request_latitude"), F.col("request_longitude"))
-    ).select("request_latitude", "request_longitude").distinct()
-    schema = T.StructType(coords.schema.fields + [
-        T.StructField("city", T.StringType()), T.StructField("resolved_at", T.TimestampNTZType()),
-    ])
-
-    def resolve(batches: Iterator) -> Iterator:
-        name = resolver_factory()
-        for pdf in batches:
-            cities, times = [], []
-            for lat, lon in zip(pdf["request_latitude"], pdf["request_longitude"]):
-                cities.append(name(lat, lon))
-                times.append(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-            yield pdf.assign(city=cities, resolved_at=times)
-
-    answered = coords.repartition(partitions).mapInPandas(resolve, schema)
-    return answered.select(
-        F.abs(F.xxhash64("request_latitude", "request_longitude", "resolved_at")).alias("place_id"),
-        "request_latitude", "request_longitude", "city", "resolved_at",
-    )
+def places_from_replies(replies: DataFrame) -> DataFrame:
+    """The places cache: the city of each landed reply, NULL where it names none."""
+    city = F.when(F.col("status") == 200, F.get_json_object("body", "$.address.city"))
+    return replies.select(
+        F.abs(F.xxhash64(*COORDINATE)).alias("place_id"), *COORDINATE, city.alias("city"), F.col("fetched_at").alias("resolved_at"))

@@ -3,12 +3,13 @@
 Requests are spread over a chosen number of partitions; each task opens one
 client session (the transport) and sends its requests in turn, so the
 partition count bounds how many requests run at once.  The result carries each
-request with its HTTP status, body and landing time, ready to be written as the
-landed-responses table before anything parses it: Spark may recompute a
-DataFrame, and landing first keeps the side effect to one run.
+request with its HTTP status, body and landing time.  Spark may recompute a
+DataFrame, and so send again; :class:`stratus.sources.replies.ReplyLog` lands
+the replies before anything reads them.
 
-A transport is a callable ``url -> (status, body)``; a factory builds one per
-task.  Credentials belong inside the transport, never in a column or a plan.
+A transport is a callable ``url -> (status, body)``, both None if no reply came;
+a factory builds one per task.  Credentials belong inside the transport, never
+in a column or a plan.
 """
 
 from __future__ import annotations
@@ -20,22 +21,22 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-Transport = Callable[[str], tuple[int, str]]
+Transport = Callable[[str], "tuple[int | None, str | None]"]
 
 
 def http_transport(api_key: str | None = None, key_param: str = "appid", timeout: float = 30.0,
                    retries: int = 3, backoff: float = 1.0) -> Transport:
     """A plain HTTP GET transport with a timeout and retries on 429 and 5xx."""
 
-    def send(url: str) -> tuple[int, str]:
+    def send(url: str) -> tuple[int | None, str | None]:
         full = url
         if api_key:
             full += ("&" if "?" in url else "?") + urllib.parse.urlencode({key_param: api_key})
-        status, body = 0, ""
+        status, body = None, None
         for attempt in range(retries + 1):
             try:
                 with urllib.request.urlopen(full, timeout=timeout) as resp:
@@ -44,8 +45,8 @@ def http_transport(api_key: str | None = None, key_param: str = "appid", timeout
                 status, body = err.code, err.read().decode("utf-8", errors="replace")
                 if status != 429 and status < 500:
                     return status, body
-            except (urllib.error.URLError, TimeoutError) as err:
-                status, body = 0, str(err)
+            except (urllib.error.URLError, TimeoutError):
+                status, body = None, None
             time.sleep(backoff * (2**attempt))
         return status, body
 
@@ -67,21 +68,15 @@ def fetch_payloads(requests: DataFrame, transport_factory: Callable[[], Transpor
             statuses, bodies, times = [], [], []
             for url in pdf["url"]:
                 status, body = send(url)
-                statuses.append(int(status))
+                statuses.append(status)
                 bodies.append(body)
                 times.append(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-            pdf = pdf.assign(status=statuses, body=bodies, fetched_at=times)
+            pdf = pdf.assign(status=pd.array(statuses, dtype="Int32"), body=bodies, fetched_at=times)
             yield pdf
 
     return requests.repartition(partitions).mapInPandas(fetch, schema)
 
 
-def landed_responses(fetched: DataFrame, run_key: str = "run_key") -> DataFrame:
-    """Shape fetched requests as landed responses, with ids derived from the run and day offset."""
-    run_id = F.abs(F.xxhash64(F.col(run_key), F.col("location_id")))
-    return fetched.withColumn("run_id", run_id).withColumn(
-        "response_id", F.abs(F.xxhash64(F.col("run_id"), F.col("days_back"), F.col("fetched_at")))
-    ).select(
-        "response_id", "run_id", "location_id", "request_latitude", "request_longitude",
-        "days_back", "dt", "url", "status", "body", "fetched_at",
-    )
+def http_service(transport_factory: Callable[[], Transport], partitions: int):
+    """A service that sends its requests over HTTP from ``partitions`` tasks at once."""
+    return lambda requests: fetch_payloads(requests, transport_factory, partitions)

@@ -50,3 +50,26 @@ def lookback_requests(locations: DataFrame, as_of, days: int = 5,
     return out.withColumn("url", url).select(
         "location_id", "request_latitude", "request_longitude", F.col("days_back").cast("int"), "dt", "url"
     )
+
+
+def run_responses(requests: DataFrame, replies: DataFrame, as_of, days: int = 5) -> DataFrame:
+    """The landed replies of planned requests as rows of ``raw_responses``, one run per location.
+
+    ``requests`` are those of :func:`lookback_requests`.  Locations that share
+    a URL share its reply.  The ids hold the planning time in minutes, the
+    location and the day offset, so they are the same in every attempt, and
+    the runs of one planning time follow each other in order of ``location_id``.
+    """
+    if days > 7:
+        raise ValueError("a response id has room for 7 days a run")
+    run = F.shiftleft(F.lit(_epoch(as_of) // 60).cast("bigint"), 34) + F.col("location_id")
+    return requests.join(replies.select("url", "status", "body", "fetched_at"), "url").withColumn("run_id", run).select(
+        (F.col("run_id") * 8 + F.col("days_back")).alias("response_id"), "run_id", "location_id", "request_latitude",
+        "request_longitude", "days_back", "dt", "url", "status", "body", "fetched_at",
+    )
+
+
+def complete_runs(responses: DataFrame, days: int = 5) -> DataFrame:
+    """Responses of the runs that have a reply for every day offset."""
+    partial = responses.groupBy("run_id").agg(F.count_distinct("days_back").alias("_days")).where(F.col("_days") < days)
+    return responses.join(partial.select("run_id"), "run_id", "left_anti")

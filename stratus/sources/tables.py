@@ -19,8 +19,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of the model from a folder of Parquet datasets."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def table_scan(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
-    """Read chosen columns of a table with no predicate."""
-    return load_table(spark, tables_dir, name).select(*columns)

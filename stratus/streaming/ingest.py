@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from stratus.operators.ingest import incoming_readings, staged_keys_for_batch
 from stratus.operators.keys import assign_ids, new_rows_anti_join, next_id_after
 from stratus.operators.payloads import with_payload_reasons
-from stratus.schemas import NATURAL_KEY, STAGING_COLUMNS
+from stratus.schemas import NATURAL_KEY
 from stratus.sinks.warehouse import audit_columns, Warehouse
-from stratus.session import materialize
+from stratus.session import ScratchTables
 from stratus.streaming.common import read_batches, run_to_end, write_batch
 
 DAYS_PER_RUN = 5
@@ -60,15 +60,16 @@ def routed(spark: SparkSession, accepted: str, rejected: str) -> DataFrame:
 
 
 def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: DataFrame, loaded_at) -> None:
-    """Load each run once it is complete, in order of completion.
+    """Load each run once it is complete, in order of completion, into the staging table of the batch jobs.
 
     Per micro-batch: new deliveries are added to the held responses of
     incomplete runs; a run completes at the earliest time by which every day
     offset has a response; responses arriving after that are ignored, as are
     deliveries for runs completed in earlier batches.  Complete runs whose
     responses are all valid are ingested, the earliest-completed run owning each
-    new natural key.  The appended rows, the held responses and the completed
-    runs are each written under the batch id, so a replayed batch replaces them.
+    new natural key.  The held responses and the completed runs are written
+    under the batch id, so a replayed batch replaces them; its readings, if
+    already appended, are found in staging and not appended again.
     """
     spark = stream.sparkSession
     held_root = f"{wh.root}/_stream_held"
@@ -93,34 +94,26 @@ def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: Dat
         members = first.join(runs, "run_id").where(F.col("fetched_at") <= F.col("completed_at")).persist()
         still_held = first.join(runs.select("run_id"), "run_id", "left_anti")
         write_batch(still_held, held_root, batch_id)
-        existing = wh.read_staging(before_batch=batch_id)
-        rows = materialize(incoming_readings(members.drop("completed_at"), places).join(
+        existing, scratch = wh.read_staging(), ScratchTables(spark)
+        rows = scratch(incoming_readings(members.drop("completed_at"), places).join(
             runs.select("run_id", "completed_at"), "run_id"
         ), "stream-batch")
         # Ids continue after the largest id recorded by earlier batches; only newer row
         # groups of staging are examined (their statistics skip the rest).
         hint = None if done is None else done.agg(F.max("max_id")).first()[0]
-        start = next_id_after(existing, hint)
-        fresh = new_rows_anti_join(rows, staged_keys_for_batch(existing, rows))
-        w = Window.partitionBy(*NATURAL_KEY)
-        order = F.struct("completed_at", "run_id")
-        fresh = materialize(fresh.withColumn("_o", order).withColumn("_first", F.min("_o").over(w)).where(
-            F.col("_o") == F.col("_first")).drop("_o", "_first"), "stream-new-rows")
-        numbered = audit_columns(assign_ids(fresh, ["response_id", "hourly_pos"], start), loaded_at)
-        out = materialize(numbered.select(*STAGING_COLUMNS).withColumn("reading_date", F.to_date("date_time")),
-                          "stream-appended")
-        write_batch(out, wh.streamed_path, batch_id)
-        top = out.agg(F.max("weather_dtl_id")).first()[0]
-        write_batch(runs.select("run_id", "completed_at").withColumn(
-            "max_id", F.lit(int(top if top is not None else start - 1)).cast("bigint")), done_root, batch_id)
+        top = next_id_after(existing, hint) - 1
+        if not rows.isEmpty():
+            fresh = new_rows_anti_join(rows, staged_keys_for_batch(existing, rows))
+            w = Window.partitionBy(*NATURAL_KEY)
+            order = F.struct("completed_at", "run_id")
+            fresh = scratch(fresh.withColumn("_o", order).withColumn("_first", F.min("_o").over(w)).where(
+                F.col("_o") == F.col("_first")).drop("_o", "_first"), "stream-new-rows")
+            wh.append_staging(audit_columns(assign_ids(fresh, ["response_id", "hourly_pos"], top + 1), loaded_at))
+            top += fresh.count()
+        write_batch(runs.select("run_id", "completed_at").withColumn("max_id", F.lit(top).cast("bigint")), done_root, batch_id)
         members.unpersist()
+        scratch.cleanup()
 
     q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
          .trigger(availableNow=True).start())
     run_to_end(q)
-
-
-def stream_appended(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Rows appended by :func:`ingest_stream`."""
-    out = read_batches(spark, wh.streamed_path)
-    return out.drop("batch") if out is not None else None

@@ -198,3 +198,22 @@ def ingest(tables_dir, with_history=True):
             staged.add((row["latitude"], row["longitude"], row["unixtimestamp"]))
         appended.extend(new)
     return appended, start
+
+
+def at_peak(readings, with_year=False):
+    """Readings (dicts) at the highest temperature of their grid point and month."""
+    def group(r):
+        time = r["date_time"]
+        return r["latitude"], r["longitude"], time and time.month, time and with_year and time.year
+
+    known = [r for r in readings if r["temperature"] is not None]
+    highest = {}
+    for r in known:
+        highest[group(r)] = max(highest.get(group(r), r["temperature"]), r["temperature"])
+    return [r for r in known if r["temperature"] == highest[group(r)]]
+
+
+def monthly_peaks(readings, with_year=False):
+    """The distinct rows of the monthly peak report."""
+    return {(r["latitude"], r["longitude"], r["location"], r["date_time"] and r["date_time"].date(), r["temperature"])
+            for r in at_peak(readings, with_year)}

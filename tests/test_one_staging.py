@@ -45,6 +45,7 @@ def test_batch_after_stream_loads_nothing_twice(spark, scratch):
     raw, places = (load_table(spark, tables("sf0.001"), name) for name in ("raw_responses", "places"))
     raw.write.parquet(f"{scratch}/landed")
     warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    warehouse.create_tables()
     streamed.ingest_stream(file_stream(spark, f"{scratch}/landed", raw.schema), f"{scratch}/checkpoint", warehouse, places, LOADED_AT)
     keys = ["latitude", "longitude", "unixtimestamp"]
     before = warehouse.read_staging()
@@ -53,6 +54,8 @@ def test_batch_after_stream_loads_nothing_twice(spark, scratch):
     appended = ingest_batch(spark, warehouse, raw, places, LOADED_AT)
     assert appended.join(known, keys).count() == 0
     after = warehouse.read_staging()
+    named = spark.table("staging.stg_weather_detail_info")
+    assert named.exceptAll(after).count() == after.exceptAll(named).count() == 0
     assert after.select("weather_dtl_id").distinct().count() == after.count() == loaded + appended.count()
 
 

@@ -65,7 +65,7 @@ class NeighbourModel:
 
 
 def fit_neighbours(docs: DataFrame, labels: DataFrame, label: str = "quality") -> NeighbourModel | None:
-    """Learn the latent directions and keep the vectors of at most ``SAMPLE_ROWS`` labelled documents.
+    """Learn the latent directions and keep the vectors of at most ``SAMPLE_ROWS`` labelled documents, as many of each label where there are enough.
 
     None without labelled documents.
     """
@@ -76,7 +76,7 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, label: str = "quality") -
         return pa.Array.from_buffers(pa.binary(), len(flat), [None, edges, pa.py_buffer(np.ascontiguousarray(flat))])
 
     vectorise.__annotations__ = {"text": pa.Array, "return": pa.Array}
-    sample = labelled_sample(docs, labels, label, SAMPLE_ROWS)
+    sample = labelled_sample(docs, labels, label, SAMPLE_ROWS, even=True)
     rows = sample.select("doc_id", "label", F.arrow_udf(vectorise, "binary")("text").alias("vector")).collect()  # 2 KB each
     if not rows:
         return None

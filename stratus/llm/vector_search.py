@@ -30,6 +30,15 @@ def quantised(vector: Column, scale: int) -> Column:
     return F.when(vector.isNotNull() & ~bad, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
+def integers(raw: pa.BinaryScalar, rows: int, width: int) -> np.ndarray:
+    """Packed rows of components, of 32 bits each if all fit and else of 64."""
+    return np.frombuffer(raw.as_buffer(), np.int32 if len(raw.as_buffer()) == 4 * rows * width else np.int64).reshape(rows, width)
+
+
+def packed_integers(data: np.ndarray) -> bytes:
+    return data.astype(np.int32 if np.abs(data).max(initial=0) < 2**31 else np.int64).tobytes()
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
@@ -50,10 +59,18 @@ def search_blocks(queries: np.ndarray, own: np.ndarray, floor: np.ndarray, rows:
     ``floor`` is a score that the k-th best one is known to reach.  Missing
     places have the id ``NO_ID``.
     """
+    whole_queries, whole_rows = queries, rows
+    queries, rows = queries.astype(np.float64), rows.astype(np.float64)
     blocks = -(-len(rows) // BLOCK_ROWS)
     starts = np.arange(blocks) * BLOCK_ROWS
     high, low = np.maximum.reduceat(rows, starts), np.minimum.reduceat(rows, starts)
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+    largest = np.abs(queries).max(axis=1, initial=0) * np.abs(rows).max(initial=0) * rows.shape[1]
+    exact = bool(largest.max(initial=0) < 2**53)  # else floating-point sums are rounded: the bounds are widened, the scores computed from integers
+    if not exact:
+        slack = largest[:, None] * 2.0**-40
+        bounds, floor = bounds + slack, floor - slack[:, 0]
+        rows = whole_rows
     order = np.argsort(-bounds, axis=1, kind="stable")
     pad = blocks * BLOCK_ROWS - len(rows)
     forward = np.concatenate([rows, np.zeros((pad, rows.shape[1]), rows.dtype)]).reshape(blocks, BLOCK_ROWS, -1)
@@ -66,7 +83,7 @@ def search_blocks(queries: np.ndarray, own: np.ndarray, floor: np.ndarray, rows:
         active, block = active[needed], block[needed]
         if not len(active):
             break
-        new = np.einsum("qrd,qd->qr", forward[block], queries[active], optimize=True).astype(np.int64)
+        new = np.einsum("qrd,qd->qr", forward[block], (queries if exact else whole_queries)[active], optimize=exact).astype(np.int64)
         new_ids = block_ids[block]
         skipped = (new_ids == own[active, None]) | (new_ids == NO_ID)
         new[skipped] = LOWEST
@@ -92,7 +109,8 @@ def top_k(vectors: DataFrame, queries: Column, k: int, scale: int = 256, id_colu
     widths = rows.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if widths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    rows = rows.filter(F.size("v") == widths["width"])
+    width = widths["width"]
+    rows = rows.filter(F.size("v") == width)
     seeds = rows.orderBy(F.xxhash64("id"), "id").select("id", "v").limit(SEEDS).collect()
     seeds_ = spark.sparkContext.broadcast((np.array([row["id"] for row in seeds]), np.array([row["v"] for row in seeds], np.float64)))
     shards = -(-widths["count"] // SHARD_ROWS)
@@ -107,8 +125,8 @@ def top_k(vectors: DataFrame, queries: Column, k: int, scale: int = 256, id_colu
         kind = pa.schema([("ids", pa.list_(pa.int64())), ("rows", pa.binary())])
 
         def packed(table: pa.Table) -> pa.RecordBatch:
-            data = matrix(table["v"].combine_chunks()).astype(np.int32)
-            return pa.RecordBatch.from_arrays([pa.array([table["id"].to_numpy()], kind[0].type), pa.array([data.tobytes()])], schema=kind)
+            data = packed_integers(matrix(table["v"].combine_chunks()))
+            return pa.RecordBatch.from_arrays([pa.array([table["id"].to_numpy()], kind[0].type), pa.array([data])], schema=kind)
 
         for batch in batches:
             held.append(batch)
@@ -125,19 +143,19 @@ def top_k(vectors: DataFrame, queries: Column, k: int, scale: int = 256, id_colu
         for batch in batches:
             for at in range(0, len(batch), GROUP_QUERIES):
                 part = batch.slice(at, GROUP_QUERIES)
-                own, data = part.column("id").to_numpy(), matrix(part.column("v")).astype(np.int32)
+                own, data = part.column("id").to_numpy(), matrix(part.column("v"))
                 scores = data @ seeds.T
                 scores[own[:, None] == ids] = -np.inf
                 floor = np.sort(scores, axis=1)[:, -k] if len(ids) >= k else np.full(len(own), -np.inf)
-                floor = np.maximum(floor, LOWEST).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([own]), pa.array([floor]), pa.array([data.tobytes()])], names=["own", "floor", "queries"])
+                floor = np.maximum(floor - np.abs(floor) * 2.0**-40, LOWEST).astype(np.int64)  # never above the exact score
+                yield pa.RecordBatch.from_arrays([pa.array([own]), pa.array([floor]), pa.array([packed_integers(data)])], names=["own", "floor", "queries"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 own, floor, ids = (batch.column(name)[i].values.to_numpy() for name in ("own", "floor", "ids"))
-                data, queries = (np.frombuffer(batch.column(name)[i].as_buffer(), np.int32).astype(np.float64) for name in ("rows", "queries"))
-                scores, found = search_blocks(queries.reshape(len(own), -1), own, floor, data.reshape(len(ids), -1), ids, k)
+                data, queries = integers(batch.column("rows")[i], len(ids), width), integers(batch.column("queries")[i], len(own), width)
+                scores, found = search_blocks(queries, own, floor, data, ids, k)
                 real = found != NO_ID
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own, k)[real.ravel()]), pa.array(found[real]), pa.array(scores[real])], names=["query_id", "vec_id", "score"])
 

@@ -29,8 +29,7 @@ from stratus.llm.arrays import filled, offsets, slices
 from stratus.llm.tokens import shared_encoder
 
 SHARD_IDS = 1 << 20
-FEWEST_USES = 12  # of a pair that becomes a rule
-LEAST_GAIN = 0.02  # a round that shortens a shard by less is the last
+FEWEST_USES = 4  # of a pair that becomes a rule: a rule takes three words in the file
 SLOTS = 1 << 18
 
 SHARD_SCHEMA = ("part long, start long, doc_ids array<long>, lengths array<int>, first_rule int, "
@@ -46,7 +45,8 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Symbols, rules, spans and the first rule's symbol of a grammar that stands for ``ids``.
 
     Every round counts all neighbouring pairs and replaces the frequent ones
-    together; where occurrences overlap, every second one is replaced.
+    together; where occurrences overlap, every second one is replaced.  The
+    last round finds no pair left that a rule would pay for.
     """
     first = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules, spans = ids.astype(WORD), [np.zeros((0, 2), WORD)], np.ones(first, WORD)
@@ -55,18 +55,20 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
         ordered = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
         frequent = ordered[edges[:-1][np.diff(edges) >= FEWEST_USES]]
-        if not len(frequent):
-            break
-        rule_in = np.full(SLOTS, -1, np.int32)  # pairs that share a slot take turns over the rounds
-        rule_in[slot_of(frequent)] = np.arange(len(frequent), dtype=np.int32)
-        rule = rule_in[slot_of(pairs)]
-        at = np.flatnonzero((rule >= 0) & (frequent[rule] == pairs))
-        fresh = np.concatenate([[True], np.diff(at) > 1])
-        run_start = at[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]
-        at = at[(at - run_start) % 2 == 0]
-        used = np.bincount(rule[at], minlength=len(frequent)) >= FEWEST_USES // 2
-        at = at[used[rule[at]]]
-        if len(at) < LEAST_GAIN * len(symbols):
+        at = np.zeros(0, np.int64)
+        while len(frequent) and not len(at):
+            rule_in = np.full(SLOTS, -1, np.int32)  # pairs that share a slot take turns over the rounds
+            rule_in[slot_of(frequent)] = np.arange(len(frequent), dtype=np.int32)
+            rule = rule_in[slot_of(pairs)]
+            at = np.flatnonzero((rule >= 0) & (frequent[rule] == pairs))
+            fresh = np.concatenate([[True], np.diff(at) > 1])
+            run_start = at[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]
+            at = at[(at - run_start) % 2 == 0]
+            used = np.bincount(rule[at], minlength=len(frequent)) >= FEWEST_USES // 2
+            at = at[used[rule[at]]]
+            if not len(at):  # all of them overlap; the pairs that shared their slots remain
+                frequent = np.delete(frequent, rule_in[rule_in >= 0])
+        if not len(at):
             break
         number = len(spans) + np.cumsum(used) - 1
         made = frequent[used]

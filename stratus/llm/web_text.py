@@ -9,7 +9,8 @@ is strongest together.
 The trees learn from the pages themselves.  Their long paragraphs and their
 other texts are laid out again in many kinds of pages, with menus, notices,
 comments and so on around and within the main text, so where the main text is
-is known and pages without telling tags are learned too.
+is known.  Half of the new pages name their parts as pages in English often do;
+the others have no telling names, so that pages in any language are learned too.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 TRAINING_PAGES = 600
 LAYOUTS = 3  # new pages made from each of them
-TREES, DEPTH = 12, 4
+TREES, DEPTH = 12, 5
 LONG_TEXT = 60  # characters of a paragraph that is taken for main text in training
 
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -130,6 +131,16 @@ class PageTree(HTMLParser):
             links[up] += links[i]
             stops[up] += stops[i]
             nodes[up] += nodes[i] + 1
+        # Parts that repeat side by side and have parts themselves, such as comments, and how much text stands before a node.
+        kinds: dict[tuple[int, str], int] = {}
+        for i in range(1, n):
+            if children[i] > 1:
+                kinds[parent[i], self.tag[i]] = kinds.get((parent[i], self.tag[i]), 0) + 1
+        alike, before, seen = [0] * n, [0] * n, 0
+        for i in range(1, n):
+            alike[i] = max(alike[parent[i]], kinds.get((parent[i], self.tag[i]), 0) if children[i] > 1 else 0)
+            before[i] = seen
+            seen += len(texts.get(i, ""))
         up = np.maximum(parent, 0)
         chars_, links_, stops_, nodes_, children_ = (np.array(x, np.float32) for x in (chars, links, stops, nodes, children))
         total = np.maximum(chars_, 1)
@@ -138,7 +149,8 @@ class PageTree(HTMLParser):
             np.log1p(chars_), links_ / total, stops_ / total, np.log1p(chars_ / (nodes_ + 1)), np.log1p(nodes_), np.array(depth),
             np.array(self.around), np.array(around), np.array(self.main), np.array(main), kind, kind[up],
             np.array(place) / np.maximum(children_[up], 1), np.log1p(children_[up]), np.log1p(chars_[up]), links_[up] / total[up],
-            np.log1p((chars_[up] - chars_) / np.maximum(children_[up] - 1, 1)), chars_ / max(total[0], 1)], axis=1).astype(np.float32)
+            np.log1p((chars_[up] - chars_) / np.maximum(children_[up] - 1, 1)), chars_ / max(total[0], 1),
+            np.array(alike), np.array(before) / max(total[0], 1)], axis=1).astype(np.float32)
 
     def holds_main(self) -> np.ndarray:
         """Whether a node holds marked text; known in training pages only."""
@@ -158,7 +170,10 @@ def lay_out(page: PageTree, texts: dict[int, str], own: random.Random) -> str:
     some = lambda: escape(" ".join(own.choice(other if own.random() < 0.6 else long)[:own.choice([20, 80, 300])].split(" ")))
     menu = lambda: "<ul>" + "".join(f'<li><a href="/">{some()[:30]}</a></li>' for _ in range(own.randint(2, 9))) + "</ul>"
     prose = lambda: own.choice(["<p>{}</p>", "<div>{}</div>", "{}"]).format(some())
-    part = lambda tag, names, inner: (f"<{tag}>{inner}</{tag}>" if tag and own.random() < 0.5 else f'<div {own.choice(["class", "id"])}="{own.choice(names)}">{inner}</div>')
+    named = own.random() < 0.5
+    name = lambda names: f' {own.choice(["class", "id"])}="{own.choice(names)}"' if named else ""
+    part = lambda tag, names, inner: f"<{tag}>{inner}</{tag}>" if tag and own.random() < 0.5 else f"<div{name(names)}>{inner}</div>"
+    remark = lambda: own.choice(["", f"<span>{some()[:15]}</span>", f"<h4>{some()[:15]}</h4>", f"<div>{some()[:15]}</div>"]) + "".join(f"<p>{some()}</p>" for _ in range(own.choice([1, 1, 2])))
     parts = {
         "nav": lambda: part("nav", ["menu", "main-nav", "navbar", "breadcrumbs"], menu()),
         "header": lambda: part("header", ["header", "site-header", "top-banner"], prose() + own.choice(["", menu()])),
@@ -167,16 +182,16 @@ def lay_out(page: PageTree, texts: dict[int, str], own: random.Random) -> str:
         "notice": lambda: part("", ["cookie-notice", "notice", "consent banner", "newsletter"], prose()),
         "ad": lambda: part("", ["ad", "advert", "sponsored", "promo"], prose()),
         "form": lambda: part("form", ["search", "login-form", "subscribe"], f"<label>{some()[:20]}</label><input>"),
-        "comments": lambda: part("", ["comments", "comment-list", "discussion", "replies"], "".join(f'<div class="comment"><p>{some()}</p></div>' for _ in range(own.randint(1, 5)))),
+        "comments": lambda: part("", ["comments", "comment-list", "discussion", "replies"], own.choice(["", "<h3>{}</h3>"]).format(some()[:20]) + "".join(f"<div{name(['comment', 'reply'])}>{remark()}</div>" for _ in range(own.randint(1, 8)))),
     }
     pick = lambda n: "".join(parts[own.choice(list(parts))]() for _ in range(own.randint(0, n)))
     body, title = "", own.random() < 0.7
     for i, text in enumerate(long[:own.choice([1, 3, 10, 40])]):
         tag = "h1" if title and not i else own.choice(["p"] * 8 + ["li", "blockquote", "h2", "div"])
-        shown = escape(text[:60] if tag[0] == "h" else text[:own.choice([30, 200, 5000, 5000])])
+        shown = escape(text[:60] if tag[0] == "h" else text[:own.choice([6, 15, 30, 60, 200, 5000, 5000, 5000])])
         body += f"<{tag} data-main>{shown}</{tag}>" + (parts[own.choice(["ad", "aside", "notice", "form"])]() if own.random() < 0.08 else "")
     body += own.choice(["", "", parts["comments"]()])
-    main = own.choice(["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>", '<div class="content">{}</div>', '<div class="post entry">{}</div>', "<div>{}</div>", "{}"])
+    main = own.choice(["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>", f"<div{name(['content', 'post entry'])}>{{}}</div>", "<div>{}</div>", "{}"])
     return f"<html><body>{parts['nav']()}{pick(3)}{main.format(body)}{pick(3)}{own.choice(['', parts['footer']()])}</body></html>"
 
 

@@ -17,7 +17,6 @@ from stratus.llm.arrays import filled, offsets, run_sums, slices
 from stratus.llm.samples import coded_words, labelled_sample
 
 SAMPLE_ROWS = 5_000
-WORDS, GRAMS = 50_000, 50_000  # most frequent ones kept, over all languages
 LONGEST_GRAM = 4
 FEWEST_USES = 5
 UNKNOWN = "und"
@@ -111,8 +110,7 @@ def fit_languages(docs: DataFrame, label: str = "lang") -> LanguageModel:
     by_term = (counts.groupBy("size", "term", "label").agg(F.sum("n").alias("n"))
                .groupBy("size", "term").agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("n"), F.sum("n").alias("all"))
                .filter(F.col("all") >= FEWEST_USES))
-    kept = [row for kind, most in (("size = 0", WORDS), ("size > 0", GRAMS))
-            for row in by_term.filter(kind).orderBy(F.desc("all"), "term", "size").limit(most).collect()]
+    kept = by_term.orderBy("size", F.desc("all"), "term").collect()  # bounded by the sample
     languages = sorted({language for row in kept for language in row["n"]})
     terms: list[dict[str, int]] = []
     logs: list[np.ndarray] = []

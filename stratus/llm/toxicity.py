@@ -25,7 +25,6 @@ from stratus.llm.simhash import fingerprint
 from stratus.session import materialize
 
 SAMPLE_ROWS = 10_000
-TERMS = 20_000  # the most telling ones are kept
 SHORTEST_STEM = 4
 SHINGLE_WORDS = 4  # of the fingerprints that copies share
 PRIOR_DOCS = 50.0  # weight of the Dirichlet prior
@@ -163,7 +162,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     log_odds = (F.log((toxic + prior) / (totals[DOCS]["toxic"] - toxic + PRIOR_DOCS - prior))
                 - F.log((other + prior) / (totals[DOCS]["other"] - other + PRIOR_DOCS - prior)))
     telling = (counts.filter(~F.col("term").isin(DOCS, ALL_WORDS)).select("term", log_odds.alias("weight"), F.sqrt(1 / (toxic + prior) + 1 / (other + prior)).alias("error"), (other + 0.5).alias("uses"))
-               .withColumn("z", F.col("weight") / F.col("error")).filter((F.col("z") >= LEAST_Z) & (F.col("weight") >= LEAST_WEIGHT)).orderBy(F.desc("z"), "term").limit(TERMS).collect())
+               .withColumn("z", F.col("weight") / F.col("error")).filter((F.col("z") >= LEAST_Z) & (F.col("weight") >= LEAST_WEIGHT)).orderBy(F.desc("z"), "term").collect())  # bounded by the sample
     model = ToxicityModel({row["term"]: (row["weight"], row["z"]) for row in telling}, frozenset(row["term"][:SHORTEST_STEM] for row in telling))
     chances = np.array([row["uses"] for row in telling]) / max(totals[ALL_WORDS]["other"], 1)
     model.decay = decay_of(np.array([row["weight"] for row in telling]), chances)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +17,18 @@ def filled(texts: pa.Array) -> pa.Array:
     return pc.fill_null(texts, "")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``limit`` bytes each, so that memory follows the slice, not the batch.
 
-    A single longer text forms its own slice.
+    A single longer text forms its own slice.  After the last one the memory
+    that the slices took goes back to the system, since Python workers live on.
     """
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
@@ -28,6 +37,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield texts.slice(at, stop - at)
         at = stop
+    release_memory()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

@@ -27,8 +27,8 @@ def release_memory() -> None:
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``limit`` bytes each, so that memory follows the slice, not the batch.
 
-    A single longer text forms its own slice.  After the last one the memory
-    that the slices took goes back to the system, since Python workers live on.
+    A single longer text forms its own slice.  After the last of several the
+    memory that they took goes back to the system, since Python workers live on.
     """
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
@@ -37,7 +37,8 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield texts.slice(at, stop - at)
         at = stop
-    release_memory()
+    if at and ends[-1] > limit:
+        release_memory()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from stratus.llm.arrays import filled, gather_runs, offsets, run_sums, slices
 from stratus.llm.byte_bpe import byte_table
 from stratus.llm.tokens import LONE_SPACE, SPACE_BESIDE_SPACE, TextEncoder, read_vocabulary
-from stratus.session import materialize
+from stratus.session import LARGE_ROWS, materialize
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 BLOCK_SCHEMA = ("block long, doc_ids array<long>, numbers binary, digests array<string>, codes binary, ends binary, "
                 "links binary, link_ends binary, pairs array<long>, docs array<int>")
@@ -243,7 +243,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, id_column: str =
                         ("codes", pa.binary()), ("ends", pa.binary()), ("links", pa.binary()), ("link_ends", pa.binary()),
                         ("pairs", pa.list_(pa.int64())), ("docs", pa.list_(pa.int32()))])
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    blocks = materialize(rows.mapInArrow(align, BLOCK_SCHEMA), "aligned-blocks")
+    blocks = materialize(rows.mapInArrow(align, BLOCK_SCHEMA), "aligned-blocks", LARGE_ROWS)
 
     held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "docs")).alias("at", "pair"))
     counts = held.groupBy(F.col("pair.pairs").alias("pair")).agg(F.sum("pair.docs").alias("n"))

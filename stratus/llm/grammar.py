@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm.arrays import filled, offsets, slices
 from stratus.llm.tokens import shared_encoder
+from stratus.session import LARGE_ROWS
 
 SHARD_IDS = 1 << 20
 FEWEST_USES = 4  # of a pair that becomes a rule: a rule takes three words in the file
@@ -138,7 +139,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
             yield shard(part, start, *held)
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(encode, SHARD_SCHEMA).write.parquet(path)
+    rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(encode, SHARD_SCHEMA).write.options(**LARGE_ROWS).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import sentencepiece
 from tokenizers import Tokenizer
 
 from stratus.llm import alignment
 from stratus.llm.byte_bpe import byte_table
 from stratus.llm.tokens import TextEncoder, read_vocabulary, tokenizer_file
+from stratus.session import materialize
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 TEXTS = ODD_TEXTS + ["a ▁ b", "  two  runs\n\n of   space  ", "<s> and <0x41> stay text", "naïve Ωmega 漢字かな 😀!"] + [prose(i, 60 * i) for i in range(8)]
@@ -69,3 +71,14 @@ def test_repeated_ids_and_empty_tables(spark):
     docs = documents(spark, ["one text", None]).selectExpr("CAST(NULL AS long) doc_id", "text")
     assert sorted(row["n_groups"] for row in aligned(docs.union(docs)).collect()) == [0, 0, 2, 2]
     assert aligned(documents(spark, [])).count() == 0
+
+
+def test_few_blocks_are_gathered_for_writing(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(alignment, "LARGE_ROWS", {**alignment.LARGE_ROWS, "parquet.block.size": "4096"})
+    written = []
+    monkeypatch.setattr(alignment, "materialize", lambda *args: written.append(materialize(*args)) or written[-1])
+    docs = documents(spark, [prose(i, 300) for i in range(30)]).coalesce(1)
+    alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    groups = pq.ParquetFile(written[0].inputFiles()[0].removeprefix("file://")).metadata
+    assert 10 < groups.num_rows < 100 and groups.num_row_groups > groups.num_rows / 4

@@ -8,8 +8,8 @@ split each point's series into time buckets (an hour or a day) and work inside
 * "previous row" joins a bucket's first row to the last row of the point's
   preceding non-empty bucket, found on a per-bucket summary table whose size is
   bounded by points x buckets (not by the number of readings);
-* trailing range windows copy each row into the following bucket as context (a
-  halo), so a window of one bucket's length never crosses a partition edge.
+* trailing totals copy each row into the following bucket, where it leaves the
+  window, so a window of one bucket's length never crosses a partition edge.
 """
 
 from __future__ import annotations
@@ -55,23 +55,28 @@ def previous_row(df: DataFrame, order: list[str], carry: list[str], bucket: Colu
     return out
 
 
-def trailing_window(df: DataFrame, time_col: str, length: int, aggs: dict[str, Column],
-                    partition: list[str] = POINT) -> DataFrame:
-    """Aggregate, for each row, the rows of its series with time in ``(t - length, t]``.
+def trailing_totals(df: DataFrame, time_col: str, length: int, value: str, partition: list[str] = POINT) -> DataFrame:
+    """Add ``_sum`` and ``_count`` of ``value`` over the rows of each row's series with time in ``(t - length, t]``.
 
-    Each row is also copied, as context, into the next bucket of ``length``
-    seconds, so every window lies inside one ``(series, bucket)`` partition.
-    ``aggs`` maps output names to aggregate expressions evaluated over the
-    window.  Rows at the same time all count.
+    Each row is also copied to ``length`` seconds later, where it leaves the
+    window.  All rows of a window then lie inside one ``(series, bucket)``
+    partition, and running totals give it, however many rows it has: what the
+    bucket before holds, plus the rows come so far, less those gone.  Rows at
+    the same time all count.  Sums are exact for decimals and integers.
     """
-    own = df.withColumn("_bucket", F.floor(F.col(time_col) / length)).withColumn("_ctx", F.lit(False))
-    ctx = own.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_ctx", F.lit(True))
-    both = own.unionByName(ctx)
-    w = (Window.partitionBy(*partition, "_bucket").orderBy(F.col(time_col))
-         .rangeBetween(-(length - 1), 0))
-    return both.select("*", *[expr.over(w).alias(name) for name, expr in aggs.items()]).where(
-        ~F.col("_ctx")
-    ).drop("_bucket", "_ctx")
+    amount, one = F.coalesce(value, F.lit(0)), F.col(value).isNotNull().cast("long")
+    own = df.withColumns({"_gone": F.lit(False), "_amount": amount, "_one": one})
+    gone = df.select(*partition, (F.col(time_col) + length).alias(time_col), F.lit(True).alias("_gone"), amount.alias("_amount"), one.alias("_one"))
+    both = own.unionByName(gone, allowMissingColumns=True).withColumn("_bucket", F.floor(F.col(time_col) / length))
+    whole = Window.partitionBy(*partition, "_bucket")
+    so_far = whole.orderBy(time_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def total(column: str) -> Column:
+        before = F.sum(F.when(F.col("_gone"), F.col(column)).otherwise(0)).over(whole)
+        return before + F.sum(F.when(F.col("_gone"), -F.col(column)).otherwise(F.col(column))).over(so_far)
+
+    totals = both.select("*", total("_amount").alias("_sum"), total("_one").alias("_count"))
+    return totals.where(~F.col("_gone")).drop("_gone", "_amount", "_one", "_bucket")
 
 
 def islands(df: DataFrame, day_col: str, partition: list[str] = POINT) -> DataFrame:
@@ -117,14 +122,11 @@ def missing_hour_gaps(readings: DataFrame) -> DataFrame:
 def moving_average_24h(readings: DataFrame) -> DataFrame:
     """Trailing 24-hour mean temperature at each reading over its grid point's readings."""
     base = readings.select("weather_dtl_id", *POINT, "unixtimestamp", "temperature")
-    out = trailing_window(
-        base, "unixtimestamp", 86400,
-        {"_sum": F.sum("temperature"), "readings_24h": F.count("temperature")},
-    )
+    out = trailing_totals(base, "unixtimestamp", 86400, "temperature")
     return out.select(
         "weather_dtl_id",
-        F.when(F.col("readings_24h") > 0, F.col("_sum").cast("double") / F.col("readings_24h")).alias("avg_temp_24h"),
-        "readings_24h",
+        F.when(F.col("_count") > 0, F.col("_sum").cast("double") / F.col("_count")).alias("avg_temp_24h"),
+        F.col("_count").alias("readings_24h"),
     )
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from stratus.operators.series import moving_average_24h
 from stratus.plans import climate as J
 from tests.conftest import tables
 from tests.oracle import compare
@@ -23,3 +24,18 @@ def test_matches_sql(spark, scale, name):
     job = getattr(J, name)
     sql = getattr(J, name.upper() + "_SQL")
     compare(job(spark, tables(scale)), sql, scale)
+
+
+def test_trailing_mean_of_a_busy_point_takes_running_totals(spark):
+    """A window that is summed anew for each of its rows takes the square of their number."""
+    rows = spark.range(20_000).selectExpr(
+        "id AS weather_dtl_id", "CAST(1 AS decimal(10,7)) AS latitude", "CAST(NULL AS decimal(10,7)) AS longitude",
+        "id DIV 2 * 10 AS unixtimestamp", "CAST(IF(id % 5 = 0, NULL, id % 7) AS decimal(18,2)) AS temperature")
+    found = moving_average_24h(rows)
+    assert "RangeFrame, -" not in found._jdf.queryExecution().optimizedPlan().toString()
+    means = {r["weather_dtl_id"]: (r["avg_temp_24h"], r["readings_24h"]) for r in found.collect()}
+    assert len(means) == 20_000
+    for at in (0, 1, 9_999, 17_279, 17_280, 19_998):
+        last = at // 2 * 2 + 1
+        held = [i % 7 for i in range(max(0, last + 1 - 17_280), last + 1) if i % 5]
+        assert means[at] == (sum(held) / len(held), len(held))

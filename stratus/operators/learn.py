@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.text import normalize_group
+from stratus.session import materialize
 
 POINT = ["latitude", "longitude"]
 SEED = 7
@@ -106,8 +107,12 @@ def forecast_examples(readings: DataFrame) -> DataFrame:
 
 
 def next_hour_forecast(readings: DataFrame) -> tuple[object, DataFrame, float]:
-    """Train on 2024 examples, score 2025 ones; returns model, predictions and test MAE."""
-    ex = forecast_examples(readings)
+    """Train on 2024 examples, score 2025 ones; returns model, predictions and test MAE.
+
+    The examples are written once, since training, the metric and the
+    predictions each read them and every reading goes through two joins.
+    """
+    ex = materialize(forecast_examples(readings), "forecast-examples")
     feats = [c for c in ex.columns if c.startswith("f_") or c.startswith("n_")]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="features"),

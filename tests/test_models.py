@@ -4,7 +4,9 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from stratus.operators import learn as L
 from stratus.plans import models as M
+from stratus.sources.tables import load_table
 from tests.conftest import tables
 
 
@@ -36,3 +38,8 @@ def test_clusters_and_anomalies(spark, scratch):
     n = scored.count()
     assert n == spark.read.parquet(f"{tables('sf0.01')}/weather_readings.parquet").count()
     assert scored.where("is_anomaly").count() < 0.05 * n
+
+
+def test_forecast_computes_its_examples_once(spark):
+    model, predictions, error = L.next_hour_forecast(load_table(spark, tables("sf0.001"), "weather_readings"))
+    assert "Join" not in predictions._jdf.queryExecution().optimizedPlan().toString()

@@ -17,6 +17,9 @@ from stratus.schemas import COORD, NATURAL_KEY, STAGING_COLUMNS
 
 # Number of id blocks; fixed so that assignments do not depend on cluster settings.
 ID_BLOCKS = 1024
+# Rows that a task gets when whole staging rows are spread by their key.
+ROWS_PER_TASK = 500_000
+SPREAD_KEY = ["_day", "_slice", *NATURAL_KEY]
 
 
 def new_rows_anti_join(incoming: DataFrame, existing: DataFrame, keys: list[str] = NATURAL_KEY) -> DataFrame:
@@ -127,13 +130,27 @@ def duplicate_key_audit(df: DataFrame) -> DataFrame:
     )
 
 
+def spread_by_key(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` out so that those of one natural key share a task, and most of a day's rows too.
+
+    Windows over ``SPREAD_KEY`` and a write by reading date then need no further
+    shuffle.  Days with many rows are cut into slices and the number of tasks
+    follows the number of rows, so a task's share stays the same.  ``rows`` are
+    read twice (their times are counted first), so callers pass stored tables.
+    """
+    days = rows.withColumn("_day", F.floor(F.col("unixtimestamp") / 86400))
+    slices = days.groupBy(F.col("_day").alias("_of")).agg(F.ceil(F.count("*") / F.lit(ROWS_PER_TASK)).alias("_slices"))
+    cut = days.join(F.broadcast(slices), F.col("_day").eqNullSafe(F.col("_of"))).withColumn(
+        "_slice", F.pmod(F.xxhash64(*NATURAL_KEY), F.col("_slices"))).drop("_of", "_slices")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + rows.count() // ROWS_PER_TASK
+    return cut.repartition(tasks, "_day", "_slice")
+
+
 def first_loaded_per_key(df: DataFrame) -> DataFrame:
     """For each natural key (NULL equal to NULL), the row with the smallest ``weather_dtl_id``.
 
-    Uses ``min_by`` over a struct, an aggregate with map-side partial
-    aggregation, so repeated keys are reduced before the shuffle.
+    Rows are sorted only once they are spread by key, so a task's memory
+    follows its share of them, not the size of the files that it reads.
     """
-    cols = [c for c in df.columns if c not in NATURAL_KEY]
-    return df.groupBy(*NATURAL_KEY).agg(
-        F.min_by(F.struct(*cols), F.col("weather_dtl_id")).alias("_row")
-    ).select(*NATURAL_KEY, "_row.*").select(*df.columns)
+    order = Window.partitionBy(*SPREAD_KEY).orderBy(F.col("weather_dtl_id").asc_nulls_last())
+    return spread_by_key(df).withColumn("_n", F.row_number().over(order)).where("_n = 1").select(*df.columns)

@@ -247,5 +247,5 @@ def staging_dedup_compaction(spark: SparkSession, tables_dir: str, warehouse_roo
     """
     history = load_table(spark, tables_dir, "weather_readings")
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"), history=history)
-    wh.replace_staging(first_loaded_per_key(wh.read_staging().select(*STAGING_COLUMNS)))
+    wh.replace_staging(first_loaded_per_key(wh.read_staging().select(*STAGING_COLUMNS)), spread=True)
     return wh.read_staging().select(*STAGING_COLUMNS)

@@ -61,30 +61,16 @@ def audit_columns(df: DataFrame, loaded_at) -> DataFrame:
     return df.withColumns({"is_active": F.lit(True), "created_at": F.lit(str(loaded_at)).cast("timestamp_ntz")})
 
 
-# Rows per output file a date is split into when it is large.
-ROWS_PER_FILE = 2_000_000
-
-
-def _by_date(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def _by_date(rows: DataFrame) -> DataFrame:
     """Staging rows with their partition column, laid out for a partitioned write.
 
-    Each date is cut into ``ceil(rows / rows_per_file)`` slices by a hash of
-    the row's key, and rows are repartitioned on (date, slice): a small date
-    is written as one file by one task, while a date holding a large share of
-    the batch is spread over many tasks.  The per-date counts are one row per
-    date, so they are broadcast.  ``rows`` should be materialised, since it is
-    read twice (for the counts and for the write).
+    Rows of a date go to one task, and Spark cuts or joins the tasks' shares by
+    the sizes that it measures: small dates are written together, while a date
+    holding a large share of the rows is spread over many tasks.  A task's
+    memory so stays the same however many rows there are, and ``rows`` are
+    computed once.
     """
-    dated = rows.select(*STAGING_COLUMNS).withColumn("reading_date", reading_date("date_time"))
-    slices = dated.groupBy("reading_date").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_slices")
-    )
-    same_date = F.col("reading_date").eqNullSafe(F.col("_date"))  # rows without a date are kept, too
-    salted = dated.join(F.broadcast(slices.withColumnRenamed("reading_date", "_date")), same_date).withColumn(
-        "_slice", F.pmod(F.xxhash64("latitude", "longitude", "unixtimestamp", "weather_dtl_id"), F.col("_slices"))
-    )
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return salted.repartition(parts, "reading_date", "_slice").drop("_date", "_slices", "_slice")
+    return rows.select(*STAGING_COLUMNS).withColumn("reading_date", reading_date("date_time")).hint("rebalance", "reading_date")
 
 
 def _version_name() -> str:
@@ -195,17 +181,17 @@ class Warehouse:
         )
         self._show_partitions()
 
-    def replace_staging(self, rows: DataFrame) -> None:
+    def replace_staging(self, rows: DataFrame, spread: bool = False) -> None:
         """Replace the whole staging table, attached history included, by ``rows``.
 
         Readers get the new folder once its write job has committed; after a
         failure they keep the old one.  Don't run it beside an ingest, whose
-        appends it could miss.
+        appends it could miss.  ``spread`` tells that most rows of a date share
+        a task already, which saves moving them again.
         """
-        scratch = ScratchTables(self.spark)
         target = f"{self.root}/{self.staging_db}/{STAGING_TABLE}-{_version_name()}"
-        _by_date(scratch(rows.select(*STAGING_COLUMNS), "new-staging")).write.partitionBy("reading_date").parquet(target)
-        scratch.cleanup()
+        dated = rows.select(*STAGING_COLUMNS).withColumn("reading_date", reading_date("date_time")) if spread else _by_date(rows)
+        dated.write.partitionBy("reading_date").parquet(target)
         if self.spark.catalog.tableExists(f"{self.staging_db}.{STAGING_TABLE}"):
             self._show_staging()
 

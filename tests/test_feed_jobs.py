@@ -9,6 +9,7 @@ import pytest
 from stratus.plans import estimates as E
 from stratus.plans import ingest as IG
 from stratus.plans import payloads as PP
+from stratus.schemas import NATURAL_KEY, STAGING_COLUMNS
 from tests import brute
 from tests.conftest import tables
 
@@ -129,11 +130,10 @@ def test_upsert_revised_readings(spark, scale, scratch):
 @pytest.mark.parametrize("scale", SCALES)
 def test_staging_dedup_compaction(spark, scale, scratch):
     rows = duckdb.connect().sql(
-        f"SELECT weather_dtl_id, latitude, longitude, location, unixtimestamp, date_time, temperature, created_at "
-        f"FROM read_parquet('{tables(scale)}/weather_readings.parquet')").fetchall()
+        f"SELECT {', '.join(STAGING_COLUMNS)} FROM read_parquet('{tables(scale)}/weather_readings.parquet')").fetchall()
     first = {}
     for r in rows:
-        key = (r[1], r[2], r[4])
+        key = tuple(r[STAGING_COLUMNS.index(name)] for name in NATURAL_KEY)
         if key not in first or r[0] < first[key][0]:
             first[key] = r
     got = sorted(tuple(r) for r in IG.staging_dedup_compaction(spark, tables(scale), warehouse_root=scratch).collect())

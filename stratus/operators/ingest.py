@@ -16,14 +16,17 @@ Order of work for a batch of landed responses:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.time import epoch_to_utc
-from stratus.operators.keys import assign_ids, new_rows_anti_join
+from stratus.operators.keys import SPREAD_KEY, assign_ids, new_rows_anti_join, spread_by_key
 from stratus.operators.payloads import flatten_hourly, valid_responses
 from stratus.operators.places import name_by_request
 from stratus.schemas import NATURAL_KEY, READING_COLUMNS, STAGING_COLUMNS
+from stratus.session import materialize
 from stratus.sinks.warehouse import audit_columns
 
 RESPONSE_COLUMNS = ["response_id", "run_id", "location_id", "request_latitude", "request_longitude", "fetched_at", "doc"]
@@ -92,8 +95,6 @@ def new_staging_rows(rows: DataFrame, existing: DataFrame, start, loaded_at,
     ``run_id``); ``existing_keys`` may be a pruned slice of staging that holds
     every key the batch could collide with.
     """
-    from stratus.session import materialize
-
     keys = existing if existing_keys is None else existing_keys
     fresh = materialize(first_run_rows(new_rows_anti_join(rows, keys), one_per_key=one_per_key), "ingest-new-rows")
     numbered = assign_ids(fresh, order=["response_id", "hourly_pos"], start=start)
@@ -109,13 +110,17 @@ def merge_revisions(existing: DataFrame, incoming: DataFrame, start, loaded_at)
     last, then the largest response id, then the later hourly position; it
     replaces every stored row of that key, under a new id after the largest
     stored one.  Staging rows of other keys are kept unchanged.  The winner is
-    chosen with ``max_by``, whose partial aggregation runs before the shuffle.
+    chosen with ``max_by``, whose partial aggregation runs before the shuffle;
+    the winners are written once, since they are read three times.
     """
     order = F.struct("fetched_at", "response_id", "hourly_pos")
     payload = [c for c in READING_COLUMNS if c not in NATURAL_KEY]
     winners = incoming.groupBy(*NATURAL_KEY).agg(
         F.max_by(F.struct(*payload, "response_id", "hourly_pos"), order).alias("_w")
     ).select(*NATURAL_KEY, "_w.*")
-    kept = existing.join(winners.select(*NATURAL_KEY), NATURAL_KEY, "left_anti")
+    winners = materialize(winners, "revised-readings")
     inserted = audit_columns(assign_ids(winners, order=["response_id", "hourly_pos"], start=start), loaded_at)
-    return kept.select(*STAGING_COLUMNS).unionByName(inserted.select(*STAGING_COLUMNS))
+    both = existing.select(*STAGING_COLUMNS, F.lit(False).alias("_new")).unionByName(inserted.select(*STAGING_COLUMNS, F.lit(True).alias("_new")))
+    revised = F.max("_new").over(Window.partitionBy(*SPREAD_KEY))
+    unmatched = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in NATURAL_KEY])  # a missing key part matches nothing
+    return spread_by_key(both).withColumn("_revised", revised).where(F.col("_new") | ~F.col("_revised") | unmatched).select(*STAGING_COLUMNS)

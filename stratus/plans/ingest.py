@@ -233,7 +233,7 @@ def upsert_revised_readings(spark: SparkSession, tables_dir: str, loaded_at=DEFA
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"), history=history)
     scratch = ScratchTables(spark)
     incoming, existing = scratch(I.incoming_readings(raw, places), "revisions"), wh.read_staging()
-    wh.replace_staging(I.merge_revisions(existing, incoming, next_id(existing), loaded_at))
+    wh.replace_staging(I.merge_revisions(existing, incoming, next_id(existing), loaded_at), spread=True)
     scratch.cleanup()
     return wh.read_staging().select(
         "latitude", "longitude", "location", "unixtimestamp", "temperature", "wind_gust", "rain_volume_mm", "condition_id"

@@ -1,6 +1,10 @@
 """Rewrites of the whole staging table keep each task's share of it small."""
 
 from stratus.operators import keys
+from stratus.operators.ingest import incoming_readings, merge_revisions
+from stratus.schemas import STAGING_COLUMNS
+from stratus.sources.tables import load_table
+from tests.conftest import tables
 
 
 def test_compaction_gives_more_rows_to_more_tasks(spark, monkeypatch):
@@ -11,3 +15,12 @@ def test_compaction_gives_more_rows_to_more_tasks(spark, monkeypatch):
     shares = found.rdd.glom().map(len).collect()
     assert sum(shares) == 1000 and len(shares) >= 40 and max(shares) < 250
     assert sorted(r[0] for r in found.collect()) == list(range(1000))
+
+
+def test_merge_moves_stored_rows_once(spark):
+    """Joining stored rows with revised ones and then writing them by date would move them twice."""
+    stored = load_table(spark, tables("sf0.001"), "weather_readings")
+    incoming = incoming_readings(load_table(spark, tables("sf0.001"), "raw_responses"), None)
+    merged = merge_revisions(stored, incoming, keys.next_id(stored), "2026-01-01 00:00:00")
+    assert merged.columns == STAGING_COLUMNS
+    assert "LeftAnti" not in merged._jdf.queryExecution().optimizedPlan().toString()

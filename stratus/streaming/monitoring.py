@@ -61,10 +61,9 @@ def first_seen(stream: DataFrame, keys: list[str], order: list[str], columns: li
     run_to_end(q)
 
 
-def passed_rows(spark: SparkSession, sink: str, keys: list[str], order: list[str]) -> DataFrame:
-    """The first row per key among everything :func:`first_seen` emitted."""
-    out = read_batches(spark, sink).drop("batch")
-    return out.groupBy(*keys).agg(F.min_by(F.struct(*out.columns), F.struct(*order)).alias("_r")).select("_r.*")
+def passed_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows that :func:`first_seen` emitted: the first one per key, each emitted once, so they are only read."""
+    return read_batches(spark, sink).drop("batch")
 
 
 DEDUP_COLUMNS = ["weather_dtl_id", "latitude", "longitude", "unixtimestamp", "temperature", "created_at"]

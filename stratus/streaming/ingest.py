@@ -84,17 +84,20 @@ def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: Dat
             arrivals = arrivals.unionByName(held.where(F.col("batch") == latest).drop("batch"))
         if done is not None:
             arrivals = arrivals.join(done.select("run_id"), "run_id", "left_anti")
-        first = arrivals.groupBy("response_id").agg(
+        # Responses are stored once per batch, since they are read several times: their bodies, which make up
+        # nearly all of the bytes, then cross one exchange, and the state of the runs comes from small columns.
+        scratch = ScratchTables(spark)
+        first = scratch(arrivals.groupBy("response_id").agg(
             F.min_by(F.struct(*batch.columns), F.col("fetched_at")).alias("_r")
-        ).select("_r.*")
+        ).select("_r.*"), "stream-responses")
         per_day = first.groupBy("run_id", "days_back").agg(F.min("fetched_at").alias("_arrived"))
-        runs = per_day.where(F.col("days_back").between(1, DAYS_PER_RUN)).groupBy("run_id").agg(
+        runs = scratch(per_day.where(F.col("days_back").between(1, DAYS_PER_RUN)).groupBy("run_id").agg(
             F.count_distinct("days_back").alias("_days"), F.max("_arrived").alias("completed_at")
-        ).where(F.col("_days") == DAYS_PER_RUN).drop("_days")
-        members = first.join(runs, "run_id").where(F.col("fetched_at") <= F.col("completed_at")).persist()
+        ).where(F.col("_days") == DAYS_PER_RUN).drop("_days"), "stream-complete-runs")
+        members = first.join(runs, "run_id").where(F.col("fetched_at") <= F.col("completed_at"))
         still_held = first.join(runs.select("run_id"), "run_id", "left_anti")
         write_batch(still_held, held_root, batch_id)
-        existing, scratch = wh.read_staging(), ScratchTables(spark)
+        existing = wh.read_staging()
         rows = scratch(incoming_readings(members.drop("completed_at"), places).join(
             runs.select("run_id", "completed_at"), "run_id"
         ), "stream-batch")
@@ -111,7 +114,6 @@ def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: Dat
             wh.append_staging(audit_columns(assign_ids(fresh, ["response_id", "hourly_pos"], top + 1), loaded_at))
             top += fresh.count()
         write_batch(runs.select("run_id", "completed_at").withColumn("max_id", F.lit(top).cast("bigint")), done_root, batch_id)
-        members.unpersist()
         scratch.cleanup()
 
     q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)

@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stratus.schemas import STAGING_SCHEMA
+from stratus.sinks.warehouse import Warehouse
+from stratus.streaming import ingest as SI
 from stratus.streaming import monitoring as SM
 from stratus.streaming.common import file_stream
 
@@ -53,3 +55,23 @@ def test_late_window_means_drop_late_readings(spark, scratch):
     # Days closed by the watermark are emitted once; the late reading for July 1 never counts.
     assert got.get("2024-07-01") == (290.0, 1)
     assert all(v == (290.0, 1) for v in got.values())
+
+
+def test_bodies_of_a_batch_are_read_once(spark, scratch):
+    # Made-up responses of two complete runs; what their bodies hold does not matter here.
+    spark.range(10).selectExpr(
+        "id AS response_id", "id DIV 5 AS run_id", "1L AS location_id", "CAST(1 AS DECIMAL(10,7)) AS request_latitude",
+        "CAST(2 AS DECIMAL(10,7)) AS request_longitude", "CAST(id % 5 + 1 AS INT) AS days_back", "0L AS dt", "'' AS url", "200 AS status",
+        "TIMESTAMP_NTZ'2025-01-01 00:00:00' + make_dt_interval(0, 0, CAST(id AS INT)) AS fetched_at", "'{}' AS body").write.parquet(f"{scratch}/in")
+    places = spark.sql("SELECT 1L AS place_id, CAST(1 AS DECIMAL(10,7)) AS request_latitude, CAST(2 AS DECIMAL(10,7)) AS request_longitude, "
+                       "'Alpha' AS city, TIMESTAMP_NTZ'2025-01-01 00:00:00' AS resolved_at")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(body):
+        read.add(1)
+        return body
+
+    stream = file_stream(spark, f"{scratch}/in", spark.read.parquet(f"{scratch}/in").schema).withColumn("body", F.udf(counted, "string")("body"))
+    SI.ingest_stream(stream, f"{scratch}/ck", Warehouse(spark, f"{scratch}/wh"), places, "2026-01-01 06:30:00")
+    assert read.value == 10
+    assert spark.read.parquet(f"{scratch}/wh/_stream_completed").count() == 2

@@ -19,7 +19,7 @@ def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop documents that fail the quality rules or that the isolation forest finds odd; null texts go too."""
     counts = materialize(docs.select("doc_id", rules.rule_counts("text").alias("counts")), "rule-counts")
     model = rules.fit_rules(counts, table(spark, sf_dir, "labels"))
-    return docs.withColumn("__counts", rules.rule_counts("text")).filter(model.kept("__counts")).select(docs.columns)
+    return docs.filter(model.kept_texts("text"))
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

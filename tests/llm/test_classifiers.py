@@ -58,6 +58,12 @@ def test_rare_labels_are_sampled(spark):
     assert math.isclose(sum(row["weight"] for row in rows), 500)
 
 
+def test_label_sizes_need_no_python_workers(spark):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, toxic int")
+    sample = labelled_sample(documents(spark, ["a"] * 50), labels, "toxic", 10, even=True)
+    assert "LocalTableScan [label" in sample._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rare_language_is_learned(spark, monkeypatch):
     monkeypatch.setattr(language, "SAMPLE_ROWS", 60)
     # Made-up sentences in three languages.

@@ -23,6 +23,13 @@ def test_stages_keep_clean_documents_once(spark, scratch):
     assert {row["doc_id"] for row in packed.select("doc_id").collect()} == ids
 
 
+def test_quality_rules_hold_one_python_worker_a_task(spark, scratch):
+    documents(spark, [prose(i, 80) for i in range(20)]).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    kept = corpus_pipeline.keep_well_formed(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_empty_tables(spark, scratch):
     documents(spark, []).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")

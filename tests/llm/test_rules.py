@@ -54,6 +54,17 @@ def test_rare_junk_of_another_kind_is_rejected(spark, monkeypatch):
     assert not kept & set(range(600, 664))
 
 
+def test_texts_are_judged_like_their_counts_by_one_function(spark):
+    good = [prose(i, 120) for i in range(300)]
+    junk = [" ".join(word + "***" for word in prose(1000 + i, 120).split()) for i in range(20)]
+    docs = documents(spark, good + junk + ODD_TEXTS)
+    counts = docs.select("doc_id", rules.rule_counts("text").alias("counts"))
+    model = rules.fit_rules(counts, spark.createDataFrame([(i, int(i < 300)) for i in range(320)], "doc_id long, quality int"))
+    kept = docs.filter(model.kept_texts("text"))
+    assert {row["doc_id"] for row in kept.collect()} == {row["doc_id"] for row in counts.filter(model.kept("counts")).collect()}
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_without_rows_or_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     for texts in ([], ODD_TEXTS, [prose(1, 80)] * 5):

@@ -109,3 +109,12 @@ def test_token_files_round_trip(spark, scratch):
 def test_empty_table_gives_empty_files(spark, scratch):
     grammar.write_token_files(documents(spark, []), f"{scratch}/none", tokenizer_file("word_bpe_49k.json"), end_id=2)
     assert grammar.read_token_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_rare_pairs_are_counted_once(monkeypatch):
+    sort, counted = np.sort, []
+    monkeypatch.setattr(grammar.np, "sort", lambda values: counted.append(len(values)) or sort(values))
+    ids = np.concatenate([np.arange(5000), np.tile([1, 2, 3, 4, 5, 6, 7, 8], 20)]).astype(np.uint32)
+    symbols, rules, _, first = grammar.compress(ids)
+    assert np.array_equal(grammar.expand(symbols, rules, first), ids)
+    assert len(rules) > 5 and sum(counted[1:]) < len(ids) / 5

@@ -25,13 +25,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.arrays import filled, offsets, slices
+from stratus.llm.arrays import filled, gather_runs, offsets, slices
 from stratus.llm.tokens import shared_encoder
 from stratus.session import LARGE_ROWS
 
 SHARD_IDS = 1 << 20
 FEWEST_USES = 4  # of a pair that becomes a rule: a rule takes three words in the file
 SLOTS = 1 << 18
+TEXT_BYTES = 12 << 20  # encoded at once: each distinct word of them is looked up once
 
 SHARD_SCHEMA = ("part long, start long, doc_ids array<long>, lengths array<int>, first_rule int, "
                 "symbols binary, rules binary, spans binary")
@@ -106,6 +107,13 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
     return symbols
 
 
+def expand_shard(symbols: np.ndarray, rules: np.ndarray, spans: np.ndarray, first: int) -> np.ndarray:
+    """As :func:`expand`, for many symbols: each rule is expanded once and copied to wherever it is used."""
+    lengths = np.concatenate([np.ones(first, np.int64), spans])
+    flat = expand(np.arange(first + len(rules), dtype=WORD), rules, first)
+    return gather_runs(flat, offsets(lengths)[symbols], lengths[symbols])
+
+
 def expand_range(symbols: np.ndarray, rules: np.ndarray, spans: np.ndarray, first: int, start: int, stop: int) -> np.ndarray:
     """The ids from ``start`` to ``stop`` alone: only the symbols that cover them are expanded."""
     ends = offsets(np.where(symbols < first, 1, np.append(spans, 1)[np.maximum(symbols.astype(np.int64) - first, -1)]))
@@ -133,18 +141,24 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
         return pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, schema.types)], schema=schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts, part, start, held = encoder(), TaskContext.get().partitionId(), 0, ([], [], [])
+        encode_texts, part, start, size, held = encoder(), TaskContext.get().partitionId(), 0, 0, ([], [], [])
         for batch in batches:
-            row = 0
-            for texts in slices(filled(batch.column("text"))):
+            doc_ids = batch.column("id")
+            for texts in slices(filled(batch.column("text")), TEXT_BYTES):
                 ids, ends = encode_texts(texts)
                 ids = np.insert(ids, ends[1:], end_id)
-                for kept, new in zip(held, (batch.column("id").slice(row, len(texts)), np.diff(ends) + 1, ids)):
-                    kept.append(new)
-                row += len(texts)
-                if (size := sum(map(len, held[2]))) >= SHARD_IDS:
-                    yield shard(part, start, *held)
-                    start, held = start + size, ([], [], [])
+                ends += np.arange(len(ends))
+                at = 0
+                while at < len(texts):  # documents that fill the shard
+                    stop = min(int(np.searchsorted(ends, ends[at] + SHARD_IDS - size)), len(texts))
+                    for kept, new in zip(held, (doc_ids.slice(at, stop - at), np.diff(ends[at:stop + 1]), ids[ends[at]:ends[stop]])):
+                        kept.append(new)
+                    size += ends[stop] - ends[at]
+                    at = stop
+                    if size >= SHARD_IDS:
+                        yield shard(part, start, *held)
+                        start, size, held = start + size, 0, ([], [], [])
+                doc_ids = doc_ids.slice(len(texts))
         if held[0]:
             yield shard(part, start, *held)
 
@@ -164,8 +178,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(len(batch)):
                 part = {name: batch.column(name)[row] for name in batch.schema.names}
-                symbols, rules = (np.frombuffer(part[name].as_buffer(), WORD) for name in ("symbols", "rules"))
-                ids = expand(symbols, rules.reshape(-1, 2), part["first_rule"].as_py())
+                symbols, rules, spans = (np.frombuffer(part[name].as_buffer(), WORD) for name in ("symbols", "rules", "spans"))
+                ids = expand_shard(symbols, rules.reshape(-1, 2), spans, part["first_rule"].as_py())
                 ends = offsets(part["lengths"].values.to_numpy())
                 edges = pa.py_buffer((4 * ends).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
@@ -173,7 +187,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, edges, pa.py_buffer(ids)])],
                     names=["doc_id", "start", "ids"])
 
-    columns = [(F.col("before") + F.col("start")).alias("base"), "doc_ids", "lengths", "first_rule", "symbols", "rules"]
+    columns = [(F.col("before") + F.col("start")).alias("base"), "doc_ids", "lengths", "first_rule", "symbols", "rules", "spans"]
     return shards.select(*columns).mapInArrow(decode, "doc_id long, start long, ids binary")
 
 

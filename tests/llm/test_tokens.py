@@ -118,3 +118,22 @@ def test_rare_pairs_are_counted_once(monkeypatch):
     symbols, rules, _, first = grammar.compress(ids)
     assert np.array_equal(grammar.expand(symbols, rules, first), ids)
     assert len(rules) > 5 and sum(counted[1:]) < len(ids) / 5
+
+
+def test_shards_expand_each_rule_once(monkeypatch):
+    expand, expanded = grammar.expand, []
+    monkeypatch.setattr(grammar, "expand", lambda *args: expanded.append(expand(*args)) or expanded[-1])
+    random = np.random.default_rng(2)
+    phrases = random.integers(0, 90, (40, 12)).astype(np.uint32)
+    for ids in (np.zeros(0, np.uint32), np.full(5000, 7, np.uint32), phrases[random.integers(0, 40, 2000)].ravel()):
+        expanded.clear()
+        assert np.array_equal(grammar.expand_shard(*grammar.compress(ids)), ids)
+    assert sum(map(len, expanded)) < len(ids) / 2
+
+
+def test_long_documents_do_not_swell_a_shard(spark, scratch):
+    texts = ["word " * 300_000] * 7
+    grammar.write_token_files(documents(spark, texts).coalesce(1), f"{scratch}/long", tokenizer_file("word_bpe_49k.json"), end_id=2)
+    lengths = [sum(row["lengths"]) for row in spark.read.parquet(f"{scratch}/long").collect()]
+    assert sum(lengths) == 7 * 300_001 and max(lengths) < grammar.SHARD_IDS + 300_001
+    assert {len(row["ids"]) for row in grammar.read_token_files(spark, f"{scratch}/long").select("ids").collect()} == {4 * 300_001}

missing_hour_gaps: shuffle each reading time once

Symptom: missing_hour_gaps shuffled 230 MB (260 MB read) for 2.8 million readings, which take 80 MB as files.
Evidence: Reading times crossed an exchange to remove repeats, another to look at the previous row of the hour, two more for a summary with a row for nearly every reading, and both sides of a join by point and hour.
Fix: previous_row looks at the previous row within a bucket and shuffles only a bucket's first and last rows again, by point; there is no join or summary. The gaps use days as buckets and keep repeated times, between which there is no gap.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 544 -> 228 s, shuffle 2.90 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 2149 -> 696 s, shuffle 17.95 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 571 -> 212 s, shuffle 2.90 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -5,16 +5,16 @@ task; one busy station can hold a large share of the rows.  These operators
 split each point's series into time buckets (an hour or a day) and work inside
 ``(point, bucket)`` partitions:
 
-* "previous row" joins a bucket's first row to the last row of the point's
-  preceding non-empty bucket, found on a per-bucket summary table whose size is
-  bounded by points x buckets (not by the number of readings);
+* "previous row" looks within the bucket; only a bucket's first row needs the
+  last row of the point's preceding non-empty bucket, found among the first and
+  last rows, at most two for each point and bucket however many readings it has;
 * trailing totals copy each row into the following bucket, where it leaves the
   window, so a window of one bucket's length never crosses a partition edge.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 POINT = ["latitude", "longitude"]
@@ -35,24 +35,23 @@ def previous_row(df: DataFrame, order: list[str], carry: list[str], bucket: Colu
     """Add ``prev_<c>`` for each column in ``carry``: its value on the row just before, per series.
 
     Rows are ordered by ``order`` within each ``partition`` series.  ``bucket``
-    must be non-decreasing in that order (for example the hour of the reading
-    time).  NULL partition values form their own series.
+    must be non-decreasing in that order (for example the day of the reading
+    time), and should hold many rows: only the first and last row of each are
+    shuffled a second time.  NULL partition values form their own series.
     """
-    b = df.withColumn("_bucket", bucket)
-    keys = partition + ["_bucket"]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    lagged = b.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carry],
-                      (F.row_number().over(w) == 1).alias("_first"))
-    # Last row of every bucket, then the previous bucket's last row per series.
-    last = b.groupBy(*keys).agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
-    wp = Window.partitionBy(*partition).orderBy("_bucket")
-    carried = last.select(*keys, F.lag("_last").over(wp).alias("_carry"))
-    joined = _null_safe_join(lagged, carried, keys, "left")
-    out = joined.select(
-        *[c for c in joined.columns if c not in [prefix + x for x in carry] + ["_carry", "_first", "_bucket"]],
-        *[F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(prefix + c)).alias(prefix + c) for c in carry],
-    )
-    return out
+    # Rows are sorted once for each half of the union; the other columns settle ties alike in both.
+    order = order + [c for c in df.columns if c not in partition + order]
+    within = Window.partitionBy(*partition, "_bucket").orderBy(*order)
+    across = Window.partitionBy(*partition).orderBy(*order)
+
+    def previous(w: WindowSpec) -> list[Column]:
+        return [F.lag(c).over(w).alias(prefix + c) for c in carry]
+
+    rows = df.withColumn("_bucket", bucket).select(
+        *df.columns, *previous(within),
+        (F.row_number().over(within) == 1).alias("_first"), F.lead(F.lit(True)).over(within).isNull().alias("_last"))
+    ends = rows.where("_first OR _last").select(*df.columns, "_first", *previous(across))
+    return rows.where("NOT _first").drop("_first", "_last").unionByName(ends.where("_first").drop("_first"))
 
 
 def trailing_totals(df: DataFrame, time_col: str, length: int, value: str, partition: list[str] = POINT) -> DataFrame:
@@ -89,6 +88,10 @@ def _hour_bucket() -> Column:
     return F.floor(F.col("unixtimestamp") / 3600)
 
 
+def _day_bucket() -> Column:
+    return F.floor(F.col("unixtimestamp") / 86400)
+
+
 def temperature_change_between_readings(readings: DataFrame) -> DataFrame:
     """For each reading, the previous reading of its grid point, the time since it and the temperature change."""
     prev = previous_row(
@@ -106,9 +109,12 @@ def temperature_change_between_readings(readings: DataFrame) -> DataFrame:
 
 
 def missing_hour_gaps(readings: DataFrame) -> DataFrame:
-    """Gaps longer than one hour between consecutive distinct reading times of each grid point."""
-    times = readings.select(*POINT, "unixtimestamp").distinct()
-    prev = previous_row(times, order=["unixtimestamp"], carry=["unixtimestamp"], bucket=_hour_bucket())
+    """Gaps longer than one hour between consecutive distinct reading times of each grid point.
+
+    Repeated times need not be removed first, since between them there is no gap.
+    """
+    times = readings.select(*POINT, "unixtimestamp")
+    prev = previous_row(times, order=["unixtimestamp"], carry=["unixtimestamp"], bucket=_day_bucket())
     gap = F.col("unixtimestamp") - F.col("prev_unixtimestamp")
     return prev.where(gap > 3600).select(
         *POINT,

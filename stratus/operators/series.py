condition_transition_counts: shuffle only the ends of a day twice

Symptom: condition_transition_counts shuffled 207 MB for 2.8 million readings, which take 80 MB as files, and read them twice.
Evidence: The previous reading was looked up by hour. With about a reading an hour, nearly every reading is the first and last of its hour, so all of them went on to the step that links hours.
Fix: Look the previous reading up by day, so that only the first and last reading of a day are shuffled again. temperature_change_between_readings does the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 601 -> 268 s, shuffle 2.70 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 403 -> 269 MB; at 6 GB of input CPU 2029 -> 906 s, shuffle 16.76 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 0.90 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 519 -> 278 s, shuffle 2.70 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 269 MB.

@@ -2,7 +2,7 @@
 
 A plain ``Window.partitionBy(point)`` sends all of a point's readings to one
 task; one busy station can hold a large share of the rows.  These operators
-split each point's series into time buckets (an hour or a day) and work inside
+split each point's series into time buckets (a day) and work inside
 ``(point, bucket)`` partitions:
 
 * "previous row" looks within the bucket; only a bucket's first row needs the
@@ -84,10 +84,6 @@ def islands(df: DataFrame, day_col: str, partition: list[str] = POINT) -> DataFr
     return df.withColumn("_island", F.date_sub(F.col(day_col), F.row_number().over(w).cast("int")))
 
 
-def _hour_bucket() -> Column:
-    return F.floor(F.col("unixtimestamp") / 3600)
-
-
 def _day_bucket() -> Column:
     return F.floor(F.col("unixtimestamp") / 86400)
 
@@ -98,7 +94,7 @@ def temperature_change_between_readings(readings: DataFrame) -> DataFrame:
         readings.select("weather_dtl_id", *POINT, "unixtimestamp", "temperature"),
         order=["unixtimestamp", "weather_dtl_id"],
         carry=["weather_dtl_id", "unixtimestamp", "temperature"],
-        bucket=_hour_bucket(),
+        bucket=_day_bucket(),
     )
     return prev.select(
         "weather_dtl_id",
@@ -166,7 +162,7 @@ def condition_transition_counts(readings: DataFrame) -> DataFrame:
     from stratus.functions.text import normalize_group
 
     base = readings.select("weather_dtl_id", *POINT, "unixtimestamp", normalize_group("weather_group").alias("grp"))
-    prev = previous_row(base, order=["unixtimestamp", "weather_dtl_id"], carry=["grp"], bucket=_hour_bucket())
+    prev = previous_row(base, order=["unixtimestamp", "weather_dtl_id"], carry=["grp"], bucket=_day_bucket())
     return prev.where(F.col("prev_grp").isNotNull()).groupBy(
         F.col("prev_grp").alias("from_group"), F.col("grp").alias("to_group")
     ).agg(F.count(F.lit(1)).alias("transitions"))

@@ -25,6 +25,8 @@ from stratus.schemas import NATURAL_KEY, STAGING_COLUMNS
 from stratus.session import ScratchTables, scratch_path, shared_dir
 from stratus.sinks.warehouse import DAILY_SUMMARY_TABLE, MONTHLY_PEAK_TABLE, Warehouse
 from stratus.sources.tables import load_table
+from stratus.streaming.common import read_batches
+from stratus.streaming.ingest import COMPLETED_RUNS
 
 LEDGER = "_ingest_ledger"
 
@@ -53,15 +55,15 @@ def committed_runs(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
 def next_staging_id(spark: SparkSession, wh: Warehouse, existing: DataFrame) -> int:
     """The first id for new rows: one more than the largest stored id.
 
-    The ledger keeps the largest id each batch appended (written after the
-    append, so it never exceeds the true maximum).  Only staging rows at or
-    above that hint are examined; the predicate reaches the Parquet scan, whose
-    row-group statistics skip every older file, so this does not scan the whole
-    id column once a ledger exists.
+    The ledger and the stream's completed runs keep the largest id each batch
+    appended (written after the append, so it never exceeds the true maximum).
+    Only staging rows at or above that hint are examined; the predicate reaches
+    the Parquet scan, whose row-group statistics skip every older file, so this
+    does not scan the whole id column once either has loaded a batch.
     """
-    ledger = _ledger(spark, wh)
-    hint = None if ledger is None else ledger.agg(F.max("max_id")).first()[0]
-    return next_id_after(existing, hint)
+    records = [_ledger(spark, wh), read_batches(spark, f"{wh.root}/{COMPLETED_RUNS}")]
+    largest = [r.agg(F.max("max_id")).first()[0] for r in records if r is not None]
+    return next_id_after(existing, max((i for i in largest if i is not None), default=None))
 
 
 def ingest_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, places: DataFrame, loaded_at,

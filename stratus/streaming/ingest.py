@@ -20,6 +20,7 @@ from stratus.session import ScratchTables
 from stratus.streaming.common import read_batches, run_to_end, write_batch
 
 DAYS_PER_RUN = 5
+COMPLETED_RUNS = "_stream_completed"
 
 
 def route_payloads(stream: DataFrame, checkpoint: str, accepted: str, rejected: str) -> None:
@@ -69,13 +70,17 @@ def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: Dat
     responses are all valid are ingested, the earliest-completed run owning each
     new natural key.  The held responses and the completed runs are written
     under the batch id, so a replayed batch replaces them; its readings, if
-    already appended, are found in staging and not appended again.
+    already appended, are found in staging and not appended again.  The largest
+    staged id is looked up in the first micro-batch only, which may open every
+    file of staging: nothing else appends to it while this job runs.
     """
     spark = stream.sparkSession
     held_root = f"{wh.root}/_stream_held"
-    done_root = f"{wh.root}/_stream_completed"
+    done_root = f"{wh.root}/{COMPLETED_RUNS}"
+    top = None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal top
         done = read_batches(spark, done_root, before=batch_id)
         held = read_batches(spark, held_root, before=batch_id)
         arrivals = batch
@@ -101,10 +106,11 @@ def ingest_stream(stream: DataFrame, checkpoint: str, wh: Warehouse, places: Dat
         rows = scratch(incoming_readings(members.drop("completed_at"), places).join(
             runs.select("run_id", "completed_at"), "run_id"
         ), "stream-batch")
-        # Ids continue after the largest id recorded by earlier batches; only newer row
-        # groups of staging are examined (their statistics skip the rest).
-        hint = None if done is None else done.agg(F.max("max_id")).first()[0]
-        top = next_id_after(existing, hint) - 1
+        if top is None:
+            # Ids continue after the largest id recorded by earlier batches; only newer row
+            # groups of staging are examined (their statistics skip the rest).
+            hint = None if done is None else done.agg(F.max("max_id")).first()[0]
+            top = next_id_after(existing, hint) - 1
         if not rows.isEmpty():
             fresh = new_rows_anti_join(rows, staged_keys_for_batch(existing, rows))
             w = Window.partitionBy(*NATURAL_KEY)

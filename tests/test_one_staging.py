@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratus.functions.text import normalize_group
 from stratus.operators.learn import reading_anomalies
 from stratus.operators.spatial import proximity_components
+from stratus.plans import ingest
 from stratus.plans.ingest import ingest_batch
 from stratus.schemas import STAGING_COLUMNS
 from stratus.session import shared_dir
@@ -59,6 +60,27 @@ def test_batch_after_stream_loads_nothing_twice(spark, scratch):
     assert after.select("weather_dtl_id").distinct().count() == after.count() == loaded + appended.count()
 
 
+def test_stream_looks_for_the_largest_id_once(spark, scratch, monkeypatch):
+    raw, places, history = (load_table(spark, tables("sf0.001"), name) for name in ("raw_responses", "places", "weather_readings"))
+    raw.repartitionByRange(3, "fetched_at").write.parquet(f"{scratch}/landed")
+    warehouse = Warehouse(spark, f"{scratch}/warehouse", history=history)
+    lookups, look = [], streamed.next_id_after
+    monkeypatch.setattr(streamed, "next_id_after", lambda *a: lookups.append(a) or look(*a))
+    stream = file_stream(spark, f"{scratch}/landed", raw.schema, files_per_trigger=1)
+    streamed.ingest_stream(stream, f"{scratch}/checkpoint", warehouse, places, LOADED_AT)
+    assert len(lookups) == 1
+    completed = read_batches(spark, f"{warehouse.root}/{streamed.COMPLETED_RUNS}")
+    assert completed.select("batch").distinct().count() > 1
+    stored, appended = history.agg(F.max("weather_dtl_id")).first()[0], warehouse.read_appended()
+    ids = sorted(r[0] for r in appended.select("weather_dtl_id").collect())
+    assert ids == list(range(stored + 1, stored + 1 + len(ids)))
+    # A batch job afterwards reads only ids from the largest one that the stream recorded.
+    hints = []
+    monkeypatch.setattr(ingest, "next_id_after", lambda existing, hint: hints.append(hint) or look(existing, hint))
+    assert ingest.next_staging_id(spark, warehouse, warehouse.read_staging()) == ids[-1] + 1
+    assert hints == [ids[-1]]
+
+
 def test_first_seen_rows_reach_the_sink_once(spark, scratch, readings):
     row = readings.filter("temperature IS NOT NULL").limit(1).withColumn("temperature", F.lit(310).cast("decimal(18,2)"))
     for batch in range(3):  # the same point and day again and again, with a restart in between

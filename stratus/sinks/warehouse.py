@@ -30,6 +30,9 @@ from stratus.schemas import (
 )
 from stratus.session import ScratchTables, complete_folders, path_exists
 
+# Shares that the dates of a staging write are dealt out to, at least.
+DATE_SHARES = 200
+
 STAGING_TABLE = "stg_weather_detail_info"
 MONTHLY_PEAK_TABLE = "agg_max_temp_location"
 DAILY_SUMMARY_TABLE = "agg_weather_details"
@@ -68,9 +71,12 @@ def _by_date(rows: DataFrame) -> DataFrame:
     the sizes that it measures: small dates are written together, while a date
     holding a large share of the rows is spread over many tasks.  A task's
     memory so stays the same however many rows there are, and ``rows`` are
-    computed once.
+    computed once.  A share that is cut spreads each of its dates over several
+    tasks, which all write a file for it; with many shares, few dates are in one
+    and only large ones are cut.
     """
-    return rows.select(*STAGING_COLUMNS).withColumn("reading_date", reading_date("date_time")).hint("rebalance", "reading_date")
+    shares = max(DATE_SHARES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.select(*STAGING_COLUMNS).withColumn("reading_date", reading_date("date_time")).hint("rebalance", shares, "reading_date")
 
 
 def _version_name() -> str:

@@ -3,6 +3,7 @@
 from stratus.operators import keys
 from stratus.operators.ingest import incoming_readings, merge_revisions
 from stratus.schemas import STAGING_COLUMNS
+from stratus.sinks.warehouse import Warehouse
 from stratus.sources.tables import load_table
 from tests.conftest import tables
 
@@ -24,3 +25,18 @@ def test_merge_moves_stored_rows_once(spark):
     merged = merge_revisions(stored, incoming, keys.next_id(stored), "2026-01-01 00:00:00")
     assert merged.columns == STAGING_COLUMNS
     assert "LeftAnti" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_small_dates_are_written_as_one_file(spark, scratch):
+    """Also if the session shuffles to few partitions, each larger than what a task should get."""
+    rows = load_table(spark, tables("sf0.01"), "weather_readings")
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    size = spark.conf.get(name)
+    spark.conf.set(name, "128k")
+    try:
+        warehouse = Warehouse(spark, scratch)
+        warehouse.append_staging(rows.repartition(8))
+    finally:
+        spark.conf.set(name, size)
+    health = warehouse.partition_health().selectExpr("sum(row_count)", "max(file_count)").first()
+    assert tuple(health) == (rows.count(), 1)
